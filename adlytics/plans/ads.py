@@ -224,7 +224,8 @@ def partition_select_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- SQL statements of the results -----------------------------------------
 
-def _clicks_sql(table: str, column: str, to_ms: str) -> str:
+def clicks_sql(table: str, column: str, to_ms: str) -> str:
+    """CTEs ``tokens``, ``clicks`` and ``typed`` parsing click records in SQL."""
     return f"""
 tokens AS (SELECT *, {duck_split(column, ' ')} AS t FROM {table}),
 clicks AS (
@@ -234,8 +235,8 @@ clicks AS (
 typed AS (SELECT *, epoch_ms(epoch_ms) AS ts, strftime(epoch_ms(epoch_ms), '%Y-%m-%d') AS dt FROM clicks)"""
 
 
-_FILE_CLICKS_SQL = _clicks_sql("ad_click_file", "line", " * 1000")
-_FEED_CLICKS_SQL = _clicks_sql("ad_click_feed", "value", "")
+_FILE_CLICKS_SQL = clicks_sql("ad_click_file", "line", " * 1000")
+FEED_CLICKS_SQL = clicks_sql("ad_click_feed", "value", "")
 
 PARSE_AD_CLICKS_SQL = f"WITH {_FILE_CLICKS_SQL} SELECT ts, area, city, user_id, ad_id FROM typed"
 
@@ -255,10 +256,10 @@ daily AS (SELECT dt, user_id, ad_id, count(*)::BIGINT AS n FROM typed GROUP BY 1
 SELECT user_id AS userid, min(dt) AS first_dt, max(n)::BIGINT AS max_clicks
 FROM daily WHERE n >= 30 GROUP BY 1"""
 
-USER_AD_DAILY_COUNTS_SQL = f"""WITH {_FEED_CLICKS_SQL}
+USER_AD_DAILY_COUNTS_SQL = f"""WITH {FEED_CLICKS_SQL}
 SELECT dt, user_id AS userid, ad_id AS adid, count(*)::BIGINT AS count FROM typed GROUP BY 1, 2, 3"""
 
-LOOKUP_STORED_COUNTS_SQL = f"""WITH {_FEED_CLICKS_SQL},
+LOOKUP_STORED_COUNTS_SQL = f"""WITH {FEED_CLICKS_SQL},
 groups AS (SELECT dt, area, city, ad_id AS adid, count(*)::BIGINT AS new_clicks FROM typed GROUP BY 1, 2, 3, 4)
 SELECT g.dt, g.area, g.city, g.adid, g.new_clicks, s.count IS NOT NULL AS stored,
        coalesce(s.count, 0)::BIGINT AS stored_count

@@ -170,7 +170,3 @@ PROJECT_EXPR_SQL = "SELECT State, Color, (Count * 2)::INTEGER AS Count FROM cand
 FILTER_ROWS_SQL = "SELECT State, Color, Count FROM candy_counts WHERE State = 'CA'"
 
 OBSERVE_SUM_SQL = "SELECT State, Color, Count FROM candy_counts"
-
-SINK_TEXT_LINES_SQL = """
-SELECT '(' || coalesce(State, 'null') || ',' || coalesce(Color, 'null') || ','
-       || coalesce(Count::VARCHAR, 'null') || ')' AS value FROM candy_counts"""
