@@ -109,7 +109,7 @@ def sum_of_partition_max(df: DataFrame, key: str, value: str, bucket: Column | N
     return per_bucket.groupBy(key).agg(F.sum("_m").alias("total"))
 
 
-def number_rows(df: DataFrame, order: list[str], position: str = "position") -> DataFrame:
+def number_rows(df: DataFrame, order: list[str | Column], position: str = "position") -> DataFrame:
     """Numbers rows 0..n-1 by ``order`` (which must be unique) without one-task windows.
 
     Rows are range-partitioned and sorted by ``order``; each row's number is its
@@ -137,8 +137,8 @@ def number_rows(df: DataFrame, order: list[str], position: str = "position") ->
     )
 
 
-def zip_by_position(left: DataFrame, left_order: list[str], right: DataFrame,
-                    right_order: list[str]) -> DataFrame:
+def zip_by_position(left: DataFrame, left_order: list[str | Column], right: DataFrame,
+                    right_order: list[str | Column]) -> DataFrame:
     """Pairs the i-th row of ``left`` with the i-th row of ``right``.
 
     Both sides are numbered by their unique order columns and joined on the

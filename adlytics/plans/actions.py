@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adlytics.functions.text import split_tokens
 from adlytics.operators.quality import QuarantineResult, write_with_quarantine
 from adlytics.operators.ranking import top_k, top_n_per_group
+from adlytics.operators.reshape import flatten_mixed, mixed_value
 from adlytics.plans.sqlparts import duck_split
 from adlytics.session import checkpoint_root, new_work_dir
 from adlytics.tables import read_table
@@ -149,6 +150,19 @@ def top_sessions(lines: DataFrame, n_categories: int = 10, n_sessions: int = 10)
     return ranked.select("category", "rank", "session_id", "clicks")
 
 
+def line_categories(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """The categories each action line touches, held as one mixed value per line
+    (the clicked category as a scalar, else the order or payment list) and
+    flattened one level."""
+    raw = action_fields(lines, line_col).where("valid")
+    listed = F.when(F.col("f8") != NO_LIST, split_tokens(F.col("f8"), ",")).when(
+        F.col("f10") != NO_LIST, split_tokens(F.col("f10"), ",")
+    )
+    clicked = F.when(F.col("f6") != NO_CLICK, F.col("f6"))
+    mixed = raw.select("session_id", mixed_value(clicked, listed).alias("categories"))
+    return flatten_mixed(mixed, "categories", out="category", keep=["session_id"])
+
+
 def search_text(lines: DataFrame, query: str = "café", line_col: str = "line") -> DataFrame:
     """Lines containing ``query`` literally (case-sensitive; pushed into the scan)."""
     return lines.where(F.col(line_col).contains(query)).select(F.col(line_col).alias("line"))
@@ -201,6 +215,10 @@ def parse_user_actions_job(spark: SparkSession, folder: str) -> DataFrame:
     return result.accepted
 
 
+def flatten_mixed_job(spark: SparkSession, folder: str) -> DataFrame:
+    return line_categories(_log(spark, folder))
+
+
 def search_text_job(spark: SparkSession, folder: str) -> DataFrame:
     return search_text(_log(spark, folder))
 
@@ -272,6 +290,8 @@ SELECT session_id,
        CASE WHEN f10 <> 'null' THEN {duck_split('f10', ',')} END AS pay_categories
 FROM acts"""
 
+FLATTEN_MIXED_SQL = f"WITH {_FIELDS_SQL}, {_ELSE_IF_EVENTS_SQL} SELECT session_id, category FROM events"
+
 SEARCH_TEXT_SQL = "SELECT line FROM visit_log WHERE contains(line, 'café')"
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT line FROM visit_log"

@@ -19,6 +19,7 @@ from adlytics.functions.time import (
     epoch_day_string,
     is_integer_text,
 )
+from adlytics.operators.keyed import sum_of_partition_max
 from adlytics.operators.quality import QuarantineResult, write_with_quarantine
 from adlytics.operators.ranking import top_n_per_group
 from adlytics.plans.sqlparts import duck_is_integer, duck_split
@@ -164,6 +165,16 @@ def partition_max(feed: DataFrame) -> DataFrame:
     )
 
 
+def worst_delay_by_ad(feed: DataFrame) -> DataFrame:
+    """Per ad: the worst delivery delay (arrival minus event time, in ms) within
+    each topic partition, floored at 0, summed over the partitions."""
+    clicks = feed_clicks(feed).select(
+        "ad_id", "kafka_partition", (F.unix_millis("record_ts") - F.col("epoch_ms")).alias("delay_ms")
+    )
+    out = sum_of_partition_max(clicks, "ad_id", "delay_ms", F.col("kafka_partition"))
+    return out.withColumnRenamed("total", "total_delay_ms")
+
+
 def partition_select(feed: DataFrame, p: int = 0) -> DataFrame:
     """All records of one topic partition (the filter reaches the Parquet scan)."""
     return feed.where(F.col("kafka_partition") == F.lit(p)).select(
@@ -218,6 +229,10 @@ def partition_max_job(spark: SparkSession, folder: str) -> DataFrame:
     return partition_max(_feed(spark, folder))
 
 
+def sum_of_partition_max_job(spark: SparkSession, folder: str) -> DataFrame:
+    return worst_delay_by_ad(_feed(spark, folder))
+
+
 def partition_select_job(spark: SparkSession, folder: str) -> DataFrame:
     return partition_select(_feed(spark, folder))
 
@@ -281,3 +296,8 @@ WHERE {duck_is_integer('t0')} GROUP BY 1"""
 
 PARTITION_SELECT_SQL = """
 SELECT topic, kafka_partition, record_offset, record_ts, value FROM ad_click_feed WHERE kafka_partition = 0"""
+
+SUM_OF_PARTITION_MAX_SQL = f"""WITH {FEED_CLICKS_SQL},
+m AS (SELECT ad_id, kafka_partition, greatest(max(epoch_ms(record_ts) - epoch_ms), 0) AS worst
+      FROM typed GROUP BY 1, 2)
+SELECT ad_id, sum(worst)::BIGINT AS total_delay_ms FROM m GROUP BY 1"""

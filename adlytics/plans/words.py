@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.functions.text import first_char, split_tokens
+from adlytics.operators.keyed import zip_by_position
 from adlytics.plans.sqlparts import duck_split
 from adlytics.tables import read_table
 
@@ -78,6 +79,14 @@ def drop_header_lines(text: DataFrame) -> DataFrame:
     return joined.where(keep).select("path", "line_no", "line")
 
 
+def pair_with_reverse(text: DataFrame) -> DataFrame:
+    """Pairs the i-th line in file order with the i-th line from the end."""
+    order = [F.asc("path"), F.asc("line_no")]
+    reverse = [F.desc("path"), F.desc("line_no")]
+    return zip_by_position(text.select("path", "line_no", "line"), order,
+                           text.select("path", "line_no", "line"), reverse)
+
+
 # ---- runners over a folder of tables ---------------------------------------
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +113,10 @@ def whole_files_job(spark: SparkSession, folder: str) -> DataFrame:
     return whole_files(_text(spark, folder))
 
 
+def zip_by_position_job(spark: SparkSession, folder: str) -> DataFrame:
+    return pair_with_reverse(_text(spark, folder))
+
+
 def drop_header_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return drop_header_lines(_text(spark, folder))
 
@@ -132,3 +145,10 @@ DROP_HEADER_LINES_SQL = """
 SELECT t.path, t.line_no, t.line FROM text_lines t
 LEFT JOIN (SELECT path, line AS header FROM text_lines WHERE line_no = 1) h ON t.path = h.path
 WHERE h.header IS NULL OR t.line <> h.header"""
+
+ZIP_BY_POSITION_SQL = """
+WITH a AS (SELECT row_number() OVER (ORDER BY path, line_no) - 1 AS position, * FROM text_lines),
+     b AS (SELECT row_number() OVER (ORDER BY path DESC, line_no DESC) - 1 AS position, * FROM text_lines)
+SELECT a.position::BIGINT AS position, a.path AS left_path, a.line_no AS left_line_no, a.line AS left_line,
+       b.path AS right_path, b.line_no AS right_line_no, b.line AS right_line
+FROM a JOIN b ON a.position = b.position"""
