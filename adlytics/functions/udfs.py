@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from adlytics.session import ship_package
+
 NAME_PREFIX_FUNCTION = "add_name_prefix"
 MEAN_OF_PARTIALS = "mean_of_partials"
 
@@ -32,4 +34,5 @@ def _mean_of_partials(sums: pd.Series, counts: pd.Series) -> float | None:
 
 def register_mean_of_partials(spark: SparkSession, name: str = MEAN_OF_PARTIALS) -> None:
     """``name(sum, count)`` merges partial states into a mean; NULL when count is 0."""
+    ship_package(spark)
     spark.udf.register(name, F.pandas_udf(_mean_of_partials, DoubleType()))

@@ -66,3 +66,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in executor Python workers.
+
+    Jobs that run Python inside tasks (pandas aggregates, stateful stream
+    steps, the custom stream reader) call this once per application; the
+    package is zipped on the driver and distributed with ``addPyFile``, as
+    ``--py-files`` would do.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="adlytics-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "adlytics"), "zip", os.path.dirname(package_dir), os.path.basename(package_dir)
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -20,6 +20,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from adlytics.session import ship_package
+
 FORMAT = "record_file_feed"
 SCHEMA = "topic STRING, kafka_partition INT, record_offset BIGINT, record_ts TIMESTAMP, value STRING"
 _ARROW_SCHEMA = pa.schema([
@@ -92,6 +94,7 @@ class RecordFileFeed(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    ship_package(spark)
     spark.dataSource.register(RecordFileFeed)
 
 

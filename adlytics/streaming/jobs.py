@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from adlytics.functions.text import split_tokens
 from adlytics.functions.time import floor_to_multiple, utc_datetime_string
 from adlytics.plans.ads import MILLIS, tag_clicks
+from adlytics.session import ship_package
 from adlytics.sources.fs import exists
 from adlytics.streaming.changelog import SEED_BATCH, BATCH, ChangelogTable
 
@@ -327,6 +328,7 @@ def ad_blacklist(records: DataFrame, stored: DataFrame, tables: BlacklistTables,
     earlier batches, and ``load_stored`` when given), drops listed users, upserts
     the running counts into ``user_ad_count`` and inserts new bans once.
     """
+    ship_package(records.sparkSession)
     tables.black_list.seed(stored.select("userid", F.lit("stored").alias("origin")).distinct())
     clicks = stream_clicks(records).select("user_id", "dt", "ad_id")
     updates = clicks.groupBy("user_id").applyInPandasWithState(
