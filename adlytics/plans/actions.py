@@ -17,7 +17,7 @@ from adlytics.operators.quality import QuarantineResult, write_with_quarantine
 from adlytics.operators.ranking import top_k, top_n_per_group
 from adlytics.operators.reshape import flatten_mixed, mixed_value
 from adlytics.plans.sqlparts import duck_split
-from adlytics.session import checkpoint_root, new_work_dir
+from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
 MIN_FIELDS = 11
@@ -124,18 +124,22 @@ def top_categories(lines: DataFrame, n: int = 10, independent: bool = False) ->
     return ranked.select("rank", "category", "clicks", "orders", "pays")
 
 
-def top_sessions(lines: DataFrame, n_categories: int = 10, n_sessions: int = 10) -> DataFrame:
+def top_sessions(lines: DataFrame, n_categories: int = 10, n_sessions: int = 10,
+                 work_dir: str | None = None) -> DataFrame:
     """In each top category, the sessions with the most clicks on it.
 
     The log is parsed once: per (category, session) action counts, far fewer
-    rows than log lines, are checkpointed to the shared checkpoint folder and
-    feed both the category ranking and the session ranking.  The top
-    categories (at most ``n_categories`` rows) are broadcast into a semi-join,
-    and the per-category cut keeps at most ``n_sessions`` rows per category
-    inside each task before the final shuffle.
+    rows than log lines, are written as Parquet to ``work_dir`` (a new folder
+    below the shared checkpoint folder by default) and feed both the category
+    ranking and the session ranking.  The top categories (at most
+    ``n_categories`` rows) are broadcast into a semi-join, and the per-category
+    cut keeps at most ``n_sessions`` rows per category inside each task before
+    the final shuffle.
     """
-    checkpoint_root(lines.sparkSession)
-    per_session = _action_counts(action_events(lines), ["category", "session_id"]).checkpoint(eager=True)
+    spark = lines.sparkSession
+    path = work_dir or new_work_dir(spark, "session-counts")
+    _action_counts(action_events(lines), ["category", "session_id"]).write.parquet(path)
+    per_session = spark.read.parquet(path)
     per_category = per_session.groupBy("category").agg(
         F.sum("clicks").alias("clicks"), F.sum("orders").alias("orders"), F.sum("pays").alias("pays")
     )

@@ -13,19 +13,16 @@ when a batch is retried, or through the exactly-once Parquet file sink.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from adlytics.functions.text import split_tokens
 from adlytics.functions.time import floor_to_multiple, utc_datetime_string
 from adlytics.plans.ads import MILLIS, tag_clicks
-from adlytics.session import ship_package
 from adlytics.sources.fs import exists
 from adlytics.streaming.changelog import SEED_BATCH, BATCH, ChangelogTable
 
@@ -263,8 +260,6 @@ def read_trend(spark: SparkSession, snapshot: str) -> DataFrame:
 USER_AD_KEYS = ["dt", "userid", "adid"]
 USER_AD_SCHEMA = "dt STRING, userid STRING, adid STRING, count BIGINT"
 BLACK_LIST_SCHEMA = "userid STRING, origin STRING"
-_BAN_OUTPUT = "userid STRING, dt STRING, adid STRING, count BIGINT, banned BOOLEAN"
-_BAN_STATE = "banned BOOLEAN, dts ARRAY<STRING>, ads ARRAY<STRING>, counts ARRAY<BIGINT>"
 
 
 @dataclass
@@ -284,55 +279,26 @@ class BlacklistTables:
         return self.black_list.first_seen(spark)
 
 
-def _ban_step(threshold: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (user,) = key
-        banned, dts, ads, counts = state.get if state.exists else (False, [], [], [])
-        if banned:
-            for _ in batches:
-                pass
-            return
-        new = None
-        for pdf in batches:
-            part = pdf.groupby(["dt", "ad_id"]).size()
-            new = part if new is None else new.add(part, fill_value=0)
-        if new is None:
-            return
-        totals = {(d, a): int(n) for d, a, n in zip(dts, ads, counts)}
-        for (d, a), n in new.items():
-            totals[(d, a)] = totals.get((d, a), 0) + int(n)
-        now_banned = any(v >= threshold for v in totals.values())
-        keys = list(totals)
-        state.update((now_banned, [k[0] for k in keys], [k[1] for k in keys], [totals[k] for k in keys]))
-        changed = list(new.index)
-        yield pd.DataFrame({
-            "userid": [user] * len(changed),
-            "dt": [k[0] for k in changed],
-            "adid": [k[1] for k in changed],
-            "count": [totals[k] for k in changed],
-            "banned": [now_banned] * len(changed),
-        })
-    return step
-
-
 def ad_blacklist(records: DataFrame, stored: DataFrame, tables: BlacklistTables, checkpoint: str,
                  threshold: int = 30, load_stored: Callable[[SparkSession], DataFrame] | None = None,
                  trigger: Trigger | None = None) -> StreamingQuery:
     """Bans, for good, a user who reaches ``threshold`` clicks on one ad in one day.
 
-    Per user, the state store keeps a banned flag and running (day, ad)
-    counts; a user's clicks are counted through the whole batch in which a
-    total reaches the threshold and ignored afterwards, so the banned set does
-    not depend on how the stream is batched.  Each batch re-reads the black
-    list as it stood before the batch (the stored users seeded once, bans of
-    earlier batches, and ``load_stored`` when given), drops listed users, upserts
-    the running counts into ``user_ad_count`` and inserts new bans once.
+    The state store keeps running (day, user, ad) totals with a built-in
+    streaming aggregation, combined map-side, so a user with a third of all
+    clicks costs one row per task.  Each batch re-reads the black list as it
+    stood before the batch (the stored users, seeded once, the bans of earlier
+    batches, and ``load_stored`` when given) and drops its users' updated
+    totals.  The remaining totals are upserted into ``user_ad_count`` and any
+    user with a total at the threshold is inserted into ``black_list`` once.
+    So a banned user's totals stop at the batch of the ban (whose clicks all
+    count), stored users are never counted, and the banned set is the same
+    however the stream is batched.
     """
-    ship_package(records.sparkSession)
     tables.black_list.seed(stored.select("userid", F.lit("stored").alias("origin")).distinct())
-    clicks = stream_clicks(records).select("user_id", "dt", "ad_id")
-    updates = clicks.groupBy("user_id").applyInPandasWithState(
-        _ban_step(threshold), _BAN_OUTPUT, _BAN_STATE, "update", GroupStateTimeout.NoTimeout
+    clicks = stream_clicks(records)
+    totals = clicks.groupBy("dt", F.col("user_id").alias("userid"), F.col("ad_id").alias("adid")).agg(
+        F.count(F.lit(1)).alias("count")
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -343,12 +309,14 @@ def ad_blacklist(records: DataFrame, stored: DataFrame, tables: BlacklistTables,
         rows = batch.join(listed.distinct(), "userid", "left_anti").persist()
         try:
             tables.user_ad_count.write_batch(rows, batch_id)
-            bans = rows.where("banned").select("userid", F.lit("stream").alias("origin")).distinct()
+            bans = rows.where(F.col("count") >= threshold).select(
+                "userid", F.lit("stream").alias("origin")
+            ).distinct()
             tables.black_list.write_batch(bans, batch_id)
         finally:
             rows.unpersist()
 
-    return _start(updates, checkpoint, trigger, each_batch=each)
+    return _start(totals, checkpoint, trigger, each_batch=each)
 
 
 # ---- joins and per-batch transforms ------------------------------------------------------

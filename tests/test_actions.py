@@ -78,7 +78,7 @@ def test_top_sessions_parses_the_log_once(spark, medium):
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    # The log was read by the checkpoint job; the result reads only the checkpoint.
+    # The log was read once, by the job that wrote the per-session counts.
     assert "visit_log" not in plan
 
 
