@@ -18,7 +18,9 @@ from tests.oracle import assert_same
         (actions.distinct_rows_job, actions.DISTINCT_ROWS_SQL),
     ],
 )
-def test_matches_sql(spark, medium, job, sql):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, which, job, sql):
+    medium = f"{data_root}/{which}"
     assert assert_same(job(spark, medium), medium, sql) > 0
 
 

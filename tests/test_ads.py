@@ -22,7 +22,9 @@ from tests.oracle import assert_same
         (ads.partition_select_job, ads.PARTITION_SELECT_SQL),
     ],
 )
-def test_matches_sql(spark, medium, job, sql):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_matches_sql(spark, data_root, which, job, sql):
+    medium = f"{data_root}/{which}"
     assert_same(job(spark, medium), medium, sql)
 
 
