@@ -23,3 +23,15 @@ def flatten_mixed(df: DataFrame, col: str, element_type: str = "string", out: st
     as_scalar = F.try_variant_get(v, "$", element_type)
     items = F.when(v.isNotNull(), F.coalesce(as_list, F.array(as_scalar)))
     return df.select(*(keep or []), F.explode(items).alias(out))
+
+
+def union_padded(*frames: DataFrame, fill: int = 0) -> DataFrame:
+    """Concatenates frames of different shapes by column name, keeping duplicates;
+    numeric columns missing from a frame are filled with ``fill``."""
+    if not frames:
+        raise ValueError("need at least one frame")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    numeric = [f.name for f in out.schema.fields if f.dataType.typeName() in ("integer", "long", "short", "byte", "double", "float", "decimal")]
+    return out.fillna(fill, subset=numeric)

@@ -69,9 +69,9 @@ def tumbling_ad_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliding_ad_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "sliding")
-    out = ChangelogTable(f"{root}/counts", ["window_start", "ad_id"], _WINDOW_SCHEMA)
-    jobs.finish(jobs.sliding_ad_count(_records(spark, folder), out, f"{root}/checkpoint"))
-    return out.current(spark)
+    panes = ChangelogTable(f"{root}/panes", ["window_start", "ad_id"], _WINDOW_SCHEMA)
+    jobs.finish(jobs.sliding_ad_count(_records(spark, folder), panes, f"{root}/checkpoint"))
+    return jobs.sliding_windows(panes.current(spark))
 
 
 def topic_batch_word_count_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,12 +156,36 @@ def tumbling_ad_count(records: DataFrame, out: ChangelogTable, checkpoint: str,
     return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(out))
 
 
-def sliding_ad_count(records: DataFrame, out: ChangelogTable, checkpoint: str, width: str = "60 seconds",
-                     slide: str = "10 seconds", watermark: str | None = None,
-                     trigger: Trigger | None = None) -> StreamingQuery:
-    """Clicks per ad over sliding event-time windows; late clicks count in their windows."""
-    counts = windowed_counts(stream_clicks(records), "ts", "ad_id", width, slide, watermark=watermark)
-    return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(out))
+def sliding_ad_count(records: DataFrame, panes: ChangelogTable, checkpoint: str, slide_ms: int = 10_000,
+                     watermark: str | None = None, trigger: Trigger | None = None) -> StreamingQuery:
+    """Clicks per ad per event-time pane of ``slide_ms``; late clicks count in their panes.
+
+    Sliding windows are sums of consecutive panes (``sliding_windows``), so the
+    state store holds one key per (pane, ad) instead of one per window the
+    click falls in.
+    """
+    counts = windowed_counts(stream_clicks(records), "ts", "ad_id", f"{slide_ms} milliseconds",
+                             watermark=watermark)
+    return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(panes))
+
+
+def sliding_windows(panes: DataFrame, width_ms: int = 60_000, slide_ms: int = 10_000) -> DataFrame:
+    """Per (window, ad): windows ``[s, s + width_ms)`` for every ``s`` that is a
+    multiple of ``slide_ms``, summed from the pane counts they cover."""
+    if width_ms % slide_ms:
+        raise ValueError("the window width must be a multiple of the slide")
+    offsets = F.array(*[F.lit(i * slide_ms) for i in range(width_ms // slide_ms)])
+    start = F.unix_millis(F.col("window_start")) - F.col("_offset")
+    per_window = panes.select(F.explode(offsets).alias("_offset"), "window_start", "ad_id", "clicks").select(
+        F.timestamp_millis(start).alias("window_start"), "ad_id", "clicks"
+    )
+    summed = per_window.groupBy("window_start", "ad_id").agg(F.sum("clicks").alias("clicks"))
+    return summed.select(
+        "window_start",
+        F.timestamp_millis(F.unix_millis("window_start") + F.lit(width_ms)).alias("window_end"),
+        "ad_id",
+        "clicks",
+    )
 
 
 def batch_word_count(records: DataFrame, out: ChangelogTable, checkpoint: str, width: str = "3 seconds",

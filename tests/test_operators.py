@@ -80,3 +80,10 @@ def test_layout_operators(spark):
     routed = layout.route_by_rule(fruit, "k", {"apple": 0, "pear": 1}, 2)
     got = sorted((r.k, r.partition, r.pid) for r in layout.tag_partition(routed).collect())
     assert got == [("apple", 0, 0), ("apple", 0, 0), ("orange", 2, 2), ("pear", 1, 1)]
+
+
+def test_union_padded_keeps_duplicates_and_fills_zero(spark):
+    clicks = spark.createDataFrame([("7", 1), ("7", 1)], "category string, clicks bigint")
+    orders = spark.createDataFrame([("8", 2)], "category string, orders bigint")
+    out = reshape.union_padded(clicks, orders)
+    assert sorted(tuple(r) for r in out.collect()) == [("7", 1, 0), ("7", 1, 0), ("8", 0, 2)]

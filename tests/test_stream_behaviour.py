@@ -124,3 +124,18 @@ def test_ingest_restart_has_no_repeats(spark, scratch):
     assert got.count() == 5
     assert got.select("kafka_partition", "record_offset").distinct().count() == 5
     assert jobs.ingested(spark, path, accepted=False).count() == 2
+
+
+def test_sliding_windows_from_panes_match_direct_windows(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(clicks(3, "u", "A", ms=0) + clicks(2, "u", "B", ms=15_000))
+    feed.add(clicks(1, "u", "A", ms=59_999) + clicks(4, "u", "A", ms=-3_000))  # the last ones arrive late
+    panes = ChangelogTable(f"{scratch}/p", ["window_start", "ad_id"],
+                           "window_start TIMESTAMP, window_end TIMESTAMP, ad_id STRING, clicks BIGINT")
+    jobs.finish(jobs.sliding_ad_count(_stream(spark, feed), panes, f"{scratch}/ck"))
+    got = {(r.window_start, r.ad_id): (r.window_end, r.clicks)
+           for r in jobs.sliding_windows(panes.current(spark)).collect()}
+    direct = jobs.stream_clicks(spark.read.parquet(feed.folder)).groupBy(
+        F.window("ts", "60 seconds", "10 seconds").alias("w"), "ad_id").count()
+    want = {(r.w.start, r.ad_id): (r.w.end, r["count"]) for r in direct.collect()}
+    assert got == want and len(got) > 6
