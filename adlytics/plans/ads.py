@@ -287,7 +287,8 @@ SELECT NULL::VARCHAR AS key,
 
 PARTITION_PROFILE_SQL = """
 SELECT topic, kafka_partition, count(*)::BIGINT AS records, min(record_offset) AS min_offset,
-       max(record_offset) AS max_offset, min(record_ts) AS first_ts, max(record_ts) AS last_ts
+       max(record_offset) AS max_offset, min(record_ts) AT TIME ZONE 'UTC' AS first_ts,
+       max(record_ts) AT TIME ZONE 'UTC' AS last_ts
 FROM ad_click_feed GROUP BY 1, 2"""
 
 PARTITION_MAX_SQL = f"""WITH tokens AS (SELECT kafka_partition, {duck_split('value', ' ')}[1] AS t0 FROM ad_click_feed)
@@ -295,7 +296,8 @@ SELECT kafka_partition, max(CAST(t0 AS BIGINT)) AS max_event_ms FROM tokens
 WHERE {duck_is_integer('t0')} GROUP BY 1"""
 
 PARTITION_SELECT_SQL = """
-SELECT topic, kafka_partition, record_offset, record_ts, value FROM ad_click_feed WHERE kafka_partition = 0"""
+SELECT topic, kafka_partition, record_offset, record_ts AT TIME ZONE 'UTC' AS record_ts, value
+FROM ad_click_feed WHERE kafka_partition = 0"""
 
 SUM_OF_PARTITION_MAX_SQL = f"""WITH {FEED_CLICKS_SQL},
 m AS (SELECT ad_id, kafka_partition, greatest(max(epoch_ms(record_ts) - epoch_ms), 0) AS worst

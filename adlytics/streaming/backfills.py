@@ -140,12 +140,13 @@ def stream_replay_job(spark: SparkSession, folder: str) -> DataFrame:
 # ---- SQL statements of the results -----------------------------------------
 
 AD_CLICK_INGEST_SQL = f"""WITH {FEED_CLICKS_SQL}
-SELECT kafka_partition, record_offset, record_ts, ts,
+SELECT kafka_partition, record_offset, record_ts AT TIME ZONE 'UTC' AS record_ts, ts,
        (DATE '1970-01-01' + (epoch_ms // 86400000)::INTEGER) AS dt, area, city, user_id, ad_id
 FROM typed"""
 
 STREAM_KAFKA_SOURCE_SQL = """
-SELECT topic, kafka_partition, record_offset, record_ts, value FROM ad_click_feed WHERE topic = 'ad-clicks'"""
+SELECT topic, kafka_partition, record_offset, record_ts AT TIME ZONE 'UTC' AS record_ts, value
+FROM ad_click_feed WHERE topic = 'ad-clicks'"""
 
 EXCLUDE_LISTED_CLICKS_SQL = f"""WITH {FEED_CLICKS_SQL}
 SELECT kafka_partition, record_offset, ts, area, city, user_id, ad_id FROM typed t
