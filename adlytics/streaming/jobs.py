@@ -336,7 +336,10 @@ def ad_blacklist(records: DataFrame, stored: DataFrame, tables: BlacklistTables,
             bans = rows.where(F.col("count") >= threshold).select(
                 "userid", F.lit("stream").alias("origin")
             ).distinct()
-            tables.black_list.write_batch(bans, batch_id)
+            # Most batches ban nobody; writing only non-empty ban sets keeps the
+            # black list, which every batch re-reads, to a few folders.
+            if bans.limit(1).count() > 0:
+                tables.black_list.write_batch(bans, batch_id)
         finally:
             rows.unpersist()
 

@@ -139,3 +139,22 @@ def test_sliding_windows_from_panes_match_direct_windows(spark, scratch):
         F.window("ts", "60 seconds", "10 seconds").alias("w"), "ad_id").count()
     want = {(r.w.start, r.ad_id): (r.w.end, r["count"]) for r in direct.collect()}
     assert got == want and len(got) > 6
+
+
+def test_transform_runs_per_batch(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(clicks(3, "u", "A") + clicks(1, "u", "B"))
+    feed.add(clicks(2, "u", "A") + ["junk"])
+    out = ChangelogTable(f"{scratch}/out", ["batch_id", "ad_id"], "batch_id BIGINT, ad_id STRING, clicks BIGINT")
+
+    def per_batch(batch):
+        return jobs.stream_clicks(batch).groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+
+    jobs.finish(jobs.transform_batches(_stream(spark, feed), per_batch, out, f"{scratch}/ck"))
+    got = sorted(tuple(r) for r in out.all_rows(spark).collect())
+    # The same transform applied to each file on its own.
+    want = []
+    for i, name in enumerate(sorted(os.listdir(feed.folder))):
+        for r in per_batch(spark.read.parquet(os.path.join(feed.folder, name))).collect():
+            want.append((i, r.ad_id, r.clicks))
+    assert got == sorted(want)
