@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adlytics.session import checkpoint_root
+
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Marks ``df`` for broadcast only when it holds at most ``max_rows`` rows.
@@ -118,6 +120,7 @@ def number_rows(df: DataFrame, order: list[str | Column], position: str = "posit
     materialization even if a stage is recomputed.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ranged = (
         df.repartitionByRange(n_parts, *order)

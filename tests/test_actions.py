@@ -66,13 +66,30 @@ def test_trailing_empty_fields_are_dropped(spark):
 
 
 def test_sample_is_layout_independent(spark, medium):
-    lines = spark.read.parquet(f"{medium}/visit_log.parquet")
-    a = sorted(r.line for r in actions.sample_rows(lines.repartition(1)).collect())
-    b = sorted(r.line for r in actions.sample_rows(lines.repartition(7)).collect())
-    assert a == b
-    n = lines.count()
+    path = f"{medium}/visit_log.parquet"
+    runs = []
+    for split_bytes in ("128m", "64k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        lines = spark.read.parquet(path)
+        runs.append(sorted(r.line for r in actions.sample_rows_job(spark, medium).collect()))
+        text_keyed = actions.sample_rows(lines.repartition(7))
+        runs.append(sorted(r.line for r in text_keyed.collect()))
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert runs[0] == runs[2] and runs[1] == runs[3]
+    n = spark.read.parquet(path).count()
     sd = (n * 0.4 * 0.6) ** 0.5
-    assert abs(len(a) - 0.4 * n) <= 4 * sd
+    assert abs(len(runs[0]) - 0.4 * n) <= 4 * sd
+
+
+def test_sample_splits_a_large_group_of_copies(spark, scratch):
+    rows = [("same line",)] * 3000 + [(f"line {i}",) for i in range(6000)]
+    spark.createDataFrame(rows, "line string").repartition(3).write.parquet(f"{scratch}/log")
+    lines = spark.read.parquet(f"{scratch}/log")
+    sample = actions.sample_rows(lines, row_key=actions.source_row_key()).collect()
+    n, f = len(rows), 0.4
+    assert abs(len(sample) - f * n) <= 4 * (n * f * (1 - f)) ** 0.5
+    copies = sum(1 for r in sample if r.line == "same line")
+    assert abs(copies - f * 3000) <= 4 * (3000 * f * (1 - f)) ** 0.5
 
 
 def test_top_sessions_parses_the_log_once(spark, medium):
