@@ -4,6 +4,8 @@ SQL-callable functions and mean/total aggregates."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,10 +73,15 @@ def broadcast_lookup(people: DataFrame, salaries: DataFrame, max_broadcast_rows:
     return out.select("name", "salary", "age")
 
 
-def udf_prefix(people: DataFrame, view: str = "people") -> DataFrame:
+def _private_view(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def udf_prefix(people: DataFrame, view: str | None = None) -> DataFrame:
     """Labels every person with the SQL function that prefixes ``Name: ``."""
     spark = people.sparkSession
     register_name_prefix(spark)
+    view = view or _private_view("people")
     people.createOrReplaceTempView(view)
     return spark.sql(f"SELECT id, {NAME_PREFIX_FUNCTION}(username) AS label FROM `{view}`")
 
@@ -97,7 +104,7 @@ def salary_totals(salaries: DataFrame) -> DataFrame:
     )
 
 
-def salary_mean_by_name(salaries: DataFrame, view: str = "salaries", buckets: int = 64) -> DataFrame:
+def salary_mean_by_name(salaries: DataFrame, view: str | None = None, buckets: int = 64) -> DataFrame:
     """Mean salary per name through an aggregate registered for SQL.
 
     Built-in ``sum``/``count`` first fold each (name, bucket) into a partial
@@ -107,6 +114,7 @@ def salary_mean_by_name(salaries: DataFrame, view: str = "salaries", buckets: in
     """
     spark = salaries.sparkSession
     register_mean_of_partials(spark)
+    view = view or _private_view("salaries")
     salaries.createOrReplaceTempView(view)
     return spark.sql(
         f"""
