@@ -92,8 +92,8 @@ def ad_daily_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def ad_click_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "trend")
-    buckets = ChangelogTable(f"{root}/buckets", ["bucket_ms"], "bucket_ms BIGINT, clicks BIGINT")
-    jobs.finish(jobs.ad_click_trend(_records(spark, folder), buckets, f"{root}/snapshot", f"{root}/checkpoint"))
+    recent = ChangelogTable(f"{root}/recent", ["bucket_ms"], "bucket_ms BIGINT, clicks BIGINT")
+    jobs.finish(jobs.ad_click_trend(_records(spark, folder), recent, f"{root}/snapshot", f"{root}/checkpoint"))
     return jobs.read_trend(spark, f"{root}/snapshot")
 
 

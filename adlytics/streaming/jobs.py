@@ -240,12 +240,19 @@ def ad_daily_counts(records: DataFrame, stored: DataFrame, table: ChangelogTable
 TREND_SCHEMA = "array<struct<time:string,clicks:bigint>>"
 
 
-def ad_click_trend(records: DataFrame, buckets: ChangelogTable, snapshot: str, checkpoint: str,
+def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, checkpoint: str,
                    horizon_ms: int = 60_000, step_ms: int = 10_000, watermark: str | None = None,
                    trigger: Trigger | None = None) -> StreamingQuery:
     """Clicks per ``step_ms`` bucket of event time; after each batch the JSON file
     at ``snapshot`` is replaced by the buckets of the last ``horizon_ms`` before
-    the end of the newest bucket, in time order."""
+    the end of the newest bucket, in time order.
+
+    The state store keeps the running count of every bucket.  ``recent`` keeps,
+    per batch, only the buckets inside the horizon: a bucket in the next
+    horizon is either in the previous one or updated by the batch, because the
+    horizon only moves forward.  So a batch reads at most ``horizon_ms /
+    step_ms`` stored rows, however long the stream has run.
+    """
     clicks = stream_clicks(records)
     if watermark:
         clicks = clicks.withWatermark("ts", watermark)
@@ -254,18 +261,23 @@ def ad_click_trend(records: DataFrame, buckets: ChangelogTable, snapshot: str, c
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        buckets.write_batch(batch, batch_id)
-        render_trend(buckets.current(batch.sparkSession), snapshot, horizon_ms, step_ms)
+        spark = batch.sparkSession
+        previous = recent.read_batch(spark, batch_id - 1).withColumnRenamed("clicks", "_before")
+        merged = previous.join(batch, "bucket_ms", "full_outer").select(
+            "bucket_ms", F.coalesce(F.col("clicks"), F.col("_before")).alias("clicks")
+        )
+        newest = merged.agg(F.max("bucket_ms")).first()[0]
+        horizon = merged.where(F.lit(False)) if newest is None else merged.where(
+            F.col("bucket_ms") >= F.lit(newest + step_ms - horizon_ms)
+        )
+        recent.write_batch(horizon, batch_id)
+        render_trend(recent.read_batch(spark, batch_id), snapshot)
 
     return _start(counts, checkpoint, trigger, each_batch=each)
 
 
-def render_trend(counts: DataFrame, snapshot: str, horizon_ms: int = 60_000, step_ms: int = 10_000) -> None:
-    """Writes the JSON array of the last ``horizon_ms`` of buckets to ``snapshot``."""
-    newest = counts.agg(F.max("bucket_ms")).first()[0]
-    recent = counts.where(F.lit(False)) if newest is None else counts.where(
-        F.col("bucket_ms") >= F.lit(newest + step_ms - horizon_ms)
-    )
+def render_trend(recent: DataFrame, snapshot: str) -> None:
+    """Replaces ``snapshot`` with a JSON array of the (few) recent bucket counts."""
     items = F.struct(utc_datetime_string(F.col("bucket_ms")).alias("time"), F.col("clicks"))
     rendered = recent.agg(F.to_json(F.sort_array(F.collect_list(items))).alias("value"))
     rendered.coalesce(1).write.mode("overwrite").text(snapshot)

@@ -111,6 +111,12 @@ def test_trend_snapshot(spark, scratch):
     rows = [(r.time, r.clicks) for r in jobs.read_trend(spark, f"{scratch}/snap").collect()]
     # Newest bucket starts at +70 s, so the horizon is [+20 s, +80 s): only that bucket.
     assert rows == [("2024-10-04 00:01:10", 4)]
+    # Later batches: an update inside the horizon, a late click outside it, a new bucket.
+    feed.add(clicks(1, "u", "A", ms=71_000) + clicks(5, "u", "A", ms=1_000))
+    feed.add(clicks(2, "u", "C", ms=95_000))
+    jobs.finish(jobs.ad_click_trend(_stream(spark, feed), buckets, f"{scratch}/snap", f"{scratch}/ck"))
+    rows = [(r.time, r.clicks) for r in jobs.read_trend(spark, f"{scratch}/snap").collect()]
+    assert rows == [("2024-10-04 00:01:10", 5), ("2024-10-04 00:01:30", 2)]
 
 
 def test_ingest_restart_has_no_repeats(spark, scratch):
