@@ -42,3 +42,12 @@ from tests.oracle import assert_same
 def test_matches_sql(spark, data_root, which, job, sql):
     folder = f"{data_root}/sf0.01" if which == "medium" else f"{data_root}/odd"
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_conform_people_rejects_out_of_range_ages(spark):
+    rows = [(1, "a", 240), (2, "b", None), (3, "c", 2**40), (4, "d", -(2**31))]
+    users, rejects = people.conform_people(spark.createDataFrame(rows, "id bigint, username string, age bigint"))
+    assert sorted((tuple(r) for r in users.collect()), key=lambda t: t[0]) == \
+        [(1, "a", 240), (2, "b", None), (4, "d", -(2**31))]
+    assert [r.id for r in rejects.collect()] == [3]
+    assert dict(users.dtypes)["age"] == "int"

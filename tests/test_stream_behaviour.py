@@ -164,3 +164,15 @@ def test_transform_runs_per_batch(spark, scratch):
         for r in per_batch(spark.read.parquet(os.path.join(feed.folder, name))).collect():
             want.append((i, r.ad_id, r.clicks))
     assert got == sorted(want)
+
+
+def test_join_pairs_values_across_batches_in_one_window(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    base = 1_700_000_001_000  # a multiple of 3 s: a window starts here
+    feed.add(["dup value", "single"], arrival_ms=base)
+    feed.add(["dup value"], arrival_ms=base + 1_000)   # same 3 s window, next batch
+    feed.add(["dup value"], arrival_ms=base + 3_500)   # next window: no pair with the first two
+    left, right = _stream(spark, feed), _stream(spark, feed)
+    jobs.finish(jobs.repeated_deliveries(left, right, f"{scratch}/pairs", f"{scratch}/ck"))
+    pairs = sorted((r.first_offset, r.second_offset) for r in spark.read.parquet(f"{scratch}/pairs").collect())
+    assert pairs == [(0, 2)]
