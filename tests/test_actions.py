@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from adlytics.plans import actions
 from tests.oracle import assert_same
