@@ -62,14 +62,14 @@ def cogroup(people: DataFrame, salaries: DataFrame) -> DataFrame:
     return cogroup_lists(people, "username", "age", salaries, "name", "salary", "name", "ages", "salaries")
 
 
-def broadcast_lookup(people: DataFrame, salaries: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def broadcast_lookup(people: DataFrame, salaries: DataFrame, max_broadcast_bytes: int = 8 << 20) -> DataFrame:
     """Each salary row with the age of the last (largest id) person of that name, else 0.
 
     The lookup is reduced to one row per name before the join, so salary rows
     never multiply; it is broadcast only when that reduced table is small.
     """
     lookup = last_match_lookup(people, "username", "age", "id")
-    out = lookup_or_zero(salaries, "name", lookup, "username", "age", "age", max_broadcast_rows)
+    out = lookup_or_zero(salaries, "name", lookup, "username", "age", "age", max_broadcast_bytes)
     return out.select("name", "salary", "age")
 
 

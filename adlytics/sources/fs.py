@@ -48,3 +48,9 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
 def set_modification_time(spark: SparkSession, path: str, epoch_ms: int) -> None:
     fs, p = _fs(spark, path)
     fs.setTimes(p, int(epoch_ms), -1)
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """Bytes stored below ``path``."""
+    fs, p = _fs(spark, path)
+    return int(fs.getContentSummary(p).getLength())
