@@ -56,9 +56,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     visible to the executors.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_CONF, None)
-    if root:
-        return root.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise ValueError(
             f"set {CHECKPOINT_CONF} to a folder shared by the cluster before running this job"
