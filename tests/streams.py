@@ -1,4 +1,7 @@
-"""Writing small topic-record files for stream tests, one file per batch."""
+"""Writing small topic-record files for stream tests, one file per batch.
+
+All records are invented for the tests.
+"""
 
 from __future__ import annotations
 

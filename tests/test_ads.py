@@ -41,6 +41,7 @@ def _lines(spark, rows):
 
 
 def test_literal_parsing_cases(spark):
+    # Click lines made up for the test, several deliberately malformed.
     rows = ads.parse_ad_clicks(_lines(spark, [
         "86400 North Town u1 A",        # valid, one day after the epoch
         "86400 North Town u1 A extra",  # extra tokens are ignored

@@ -12,6 +12,7 @@ from tests.oracle import assert_same
 
 
 def test_fire_calls_csv_round_trip(spark, scratch):
+    # Dispatch rows made up for the test, the second with missing values.
     header = [c.split()[0] for c in loads.FIRE_CALLS_SCHEMA.split(", ")]
     row1 = ["1", "E33", "5000001", "Medical Incident", "03/04/2026", "03/04/2026", "Fire",
             "03/04/2026 07:15:07 PM", "1000 Block of X ST", "Town", "97115", "B10", "16", "7728",
@@ -52,7 +53,7 @@ def test_blog_not_null_enforced(spark, scratch):
         fh.write(json.dumps(good) + "\n")
         fh.write(json.dumps({**good, "Id": 2, "Campaigns": ["x", None]}) + "\n")
         fh.write(json.dumps({**good, "Id": 3, "Hits": None}) + "\n")
-        fh.write(json.dumps({**good, "Id": 4, "Published": "2026-13-40"}) + "\n")
+        fh.write(json.dumps({**good, "Id": 4, "Published": "2026-13-40"}) + "\n")  # made-up impossible date
         fh.write(json.dumps({k: v for k, v in good.items() if k != "First"} | {"Id": 5}) + "\n")
     result = loads.blog_load_declared(spark, f"{scratch}/blogs", f"{scratch}/q")
     assert sorted(r.Id for r in result.accepted.collect()) == [1, 2, 4]

@@ -63,7 +63,7 @@ def test_banned_set_does_not_depend_on_batching(spark, scratch):
 
 def test_daily_counts_merge_and_continue_after_restart(spark, scratch):
     feed = RecordFiles(f"{scratch}/feed")
-    feed.add(clicks(3, "u", "A") + ["bad record", None])
+    feed.add(clicks(3, "u", "A") + ["bad record", None])  # invalid records made up for the test
     table = jobs.daily_counts_table(f"{scratch}/daily")
     day = "2024-10-04"
     stored = spark.createDataFrame([(day, "North", "Town", "A", 10), (day, "South", "Port", "B", 4)],
@@ -83,7 +83,7 @@ def test_changelog_batches_are_idempotent(spark, scratch):
     rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint")
     table.write_batch(rows, 0)
     table.write_batch(rows.withColumn("n", F.col("n") + 10), 1)
-    table.write_batch(rows.withColumn("n", F.col("n") + 10), 1)
+    table.write_batch(rows.withColumn("n", F.col("n") + 10), 1)  # a retried batch
     assert sorted(tuple(r) for r in table.current(spark).collect()) == [("a", 11), ("b", 12)]
     assert table.log(spark).count() == 4
 
@@ -100,7 +100,7 @@ def test_running_value_count_resumes(spark, scratch):
 
 def test_trend_snapshot(spark, scratch):
     feed = RecordFiles(f"{scratch}/feed")
-    feed.add(["not a click"])
+    feed.add(["not a click"])  # a made-up record that does not parse
     buckets = ChangelogTable(f"{scratch}/b", ["bucket_ms"], "bucket_ms BIGINT, clicks BIGINT")
     jobs.finish(jobs.ad_click_trend(_stream(spark, feed), buckets, f"{scratch}/snap", f"{scratch}/ck"))
     text = "".join(open(os.path.join(f"{scratch}/snap", f)).read()
@@ -121,7 +121,7 @@ def test_trend_snapshot(spark, scratch):
 
 def test_ingest_restart_has_no_repeats(spark, scratch):
     feed = RecordFiles(f"{scratch}/feed")
-    feed.add(clicks(3, "u", "A") + ["1 2 3", None])
+    feed.add(clicks(3, "u", "A") + ["1 2 3", None])  # made-up records too short to parse
     path = f"{scratch}/clicks"
     jobs.finish(jobs.ingest_clicks(_stream(spark, feed), path, f"{scratch}/ck"))
     feed.add(clicks(2, "u", "B"))
@@ -150,7 +150,7 @@ def test_sliding_windows_from_panes_match_direct_windows(spark, scratch):
 def test_transform_runs_per_batch(spark, scratch):
     feed = RecordFiles(f"{scratch}/feed")
     feed.add(clicks(3, "u", "A") + clicks(1, "u", "B"))
-    feed.add(clicks(2, "u", "A") + ["junk"])
+    feed.add(clicks(2, "u", "A") + ["junk"])  # "junk" is a made-up invalid record
     out = ChangelogTable(f"{scratch}/out", ["batch_id", "ad_id"], "batch_id BIGINT, ad_id STRING, clicks BIGINT")
 
     def per_batch(batch):
