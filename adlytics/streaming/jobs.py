@@ -135,7 +135,9 @@ def windowed_counts(rows: DataFrame, time_col: str, key_col: str, width: str, sl
     """Rows per (window, key) over tumbling or sliding windows aligned to the epoch.
 
     Without ``watermark`` every late row still counts and window state is kept
-    forever; with it, state older than the watermark is dropped.
+    forever.  With one, Spark evicts old windows but does not promise to drop
+    rows later than the watermark: such a row re-creates its window with a
+    partial count.  Jobs that store absolute totals therefore run without one.
     """
     if watermark:
         rows = rows.withWatermark(time_col, watermark)
@@ -150,22 +152,21 @@ def windowed_counts(rows: DataFrame, time_col: str, key_col: str, width: str, sl
 
 
 def tumbling_ad_count(records: DataFrame, out: ChangelogTable, checkpoint: str, width: str = "6 seconds",
-                      watermark: str | None = None, trigger: Trigger | None = None) -> StreamingQuery:
+                      trigger: Trigger | None = None) -> StreamingQuery:
     """Clicks per ad in consecutive windows of arrival time."""
-    counts = windowed_counts(stream_clicks(records), "record_ts", "ad_id", width, watermark=watermark)
+    counts = windowed_counts(stream_clicks(records), "record_ts", "ad_id", width)
     return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(out))
 
 
 def sliding_ad_count(records: DataFrame, panes: ChangelogTable, checkpoint: str, slide_ms: int = 10_000,
-                     watermark: str | None = None, trigger: Trigger | None = None) -> StreamingQuery:
+                     trigger: Trigger | None = None) -> StreamingQuery:
     """Clicks per ad per event-time pane of ``slide_ms``; late clicks count in their panes.
 
     Sliding windows are sums of consecutive panes (``sliding_windows``), so the
     state store holds one key per (pane, ad) instead of one per window the
     click falls in.
     """
-    counts = windowed_counts(stream_clicks(records), "ts", "ad_id", f"{slide_ms} milliseconds",
-                             watermark=watermark)
+    counts = windowed_counts(stream_clicks(records), "ts", "ad_id", f"{slide_ms} milliseconds")
     return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(panes))
 
 
@@ -189,12 +190,12 @@ def sliding_windows(panes: DataFrame, width_ms: int = 60_000, slide_ms: int = 10
 
 
 def batch_word_count(records: DataFrame, out: ChangelogTable, checkpoint: str, width: str = "3 seconds",
-                     watermark: str | None = None, trigger: Trigger | None = None) -> StreamingQuery:
+                     trigger: Trigger | None = None) -> StreamingQuery:
     """Word counts within each arrival-time interval of ``width``; nothing carries over."""
     words = records.where(F.col("value").isNotNull()).select(
         "record_ts", F.explode(split_tokens(F.col("value"), " ")).alias("word")
     )
-    counts = windowed_counts(words, "record_ts", "word", width, watermark=watermark,
+    counts = windowed_counts(words, "record_ts", "word", width,
                              count_out="count", start_out="batch_start", end_out=None)
     return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(out))
 
@@ -210,7 +211,7 @@ def daily_counts_table(path: str) -> ChangelogTable:
 
 
 def ad_daily_counts(records: DataFrame, stored: DataFrame, table: ChangelogTable, checkpoint: str,
-                    watermark: str | None = None, trigger: Trigger | None = None) -> StreamingQuery:
+                    trigger: Trigger | None = None) -> StreamingQuery:
     """Running clicks per (dt, area, city, ad) merged into the stored daily totals.
 
     The stored table seeds the changelog once.  Each batch writes, for the keys
@@ -219,8 +220,6 @@ def ad_daily_counts(records: DataFrame, stored: DataFrame, table: ChangelogTable
     """
     table.seed(stored.select(*DAILY_KEYS, F.col("count").cast("bigint")))
     clicks = stream_clicks(records)
-    if watermark:
-        clicks = clicks.withWatermark("ts", watermark)
     totals = clicks.groupBy("dt", "area", "city", F.col("ad_id").alias("adid")).agg(
         F.count(F.lit(1)).alias("_stream")
     )
@@ -241,7 +240,7 @@ TREND_SCHEMA = "array<struct<time:string,clicks:bigint>>"
 
 
 def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, checkpoint: str,
-                   horizon_ms: int = 60_000, step_ms: int = 10_000, watermark: str | None = None,
+                   horizon_ms: int = 60_000, step_ms: int = 10_000,
                    trigger: Trigger | None = None) -> StreamingQuery:
     """Clicks per ``step_ms`` bucket of event time; after each batch the JSON file
     at ``snapshot`` is replaced by the buckets of the last ``horizon_ms`` before
@@ -251,14 +250,12 @@ def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, ch
     per batch, only the buckets inside the horizon: a bucket in the next
     horizon is either in the previous one or updated by the batch, because the
     horizon only moves forward.  So a batch reads at most ``horizon_ms /
-    step_ms`` stored rows, however long the stream has run.
+    step_ms`` stored rows, however long the stream has run.  Late clicks count
+    in their buckets, so bucket state is kept (one small row per bucket).
     """
-    clicks = stream_clicks(records)
-    if watermark:
-        clicks = clicks.withWatermark("ts", watermark)
-    counts = clicks.groupBy(floor_to_multiple(F.col("epoch_ms"), step_ms).alias("bucket_ms")).agg(
-        F.count(F.lit(1)).alias("clicks")
-    )
+    counts = stream_clicks(records).groupBy(
+        floor_to_multiple(F.col("epoch_ms"), step_ms).alias("bucket_ms")
+    ).agg(F.count(F.lit(1)).alias("clicks"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
