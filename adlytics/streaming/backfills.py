@@ -64,14 +64,14 @@ def tumbling_ad_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "tumbling")
     out = ChangelogTable(f"{root}/counts", ["window_start", "ad_id"], _WINDOW_SCHEMA)
     jobs.finish(jobs.tumbling_ad_count(_records(spark, folder), out, f"{root}/checkpoint"))
-    return out.current(spark)
+    return out.totals(spark)
 
 
 def sliding_ad_count_job(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "sliding")
     panes = ChangelogTable(f"{root}/panes", ["window_start", "ad_id"], _WINDOW_SCHEMA)
     jobs.finish(jobs.sliding_ad_count(_records(spark, folder), panes, f"{root}/checkpoint"))
-    return jobs.sliding_windows(panes.current(spark))
+    return jobs.sliding_windows(panes.totals(spark))
 
 
 def topic_batch_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def topic_batch_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
     out = ChangelogTable(f"{root}/counts", ["batch_start", "word"],
                          "batch_start TIMESTAMP, word STRING, count BIGINT")
     jobs.finish(jobs.batch_word_count(_records(spark, folder), out, f"{root}/checkpoint"))
-    return out.current(spark)
+    return out.totals(spark)
 
 
 def ad_daily_counts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def ad_daily_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     table = jobs.daily_counts_table(f"{root}/area_city_ad_count")
     stored = read_table(spark, folder, "ad_count_snapshot")
     jobs.finish(jobs.ad_daily_counts(_records(spark, folder), stored, table, f"{root}/checkpoint"))
-    return table.current(spark)
+    return table.totals(spark)
 
 
 def ad_click_trend_job(spark: SparkSession, folder: str) -> DataFrame:

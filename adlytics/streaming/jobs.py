@@ -24,7 +24,7 @@ from adlytics.functions.text import split_tokens
 from adlytics.functions.time import floor_to_multiple, utc_datetime_string
 from adlytics.plans.ads import MILLIS, tag_clicks
 from adlytics.sources.fs import exists
-from adlytics.streaming.changelog import SEED_BATCH, BATCH, ChangelogTable
+from adlytics.streaming.changelog import BATCH, ChangelogTable
 
 AVAILABLE_NOW = {"availableNow": True}
 Trigger = dict
@@ -151,23 +151,40 @@ def windowed_counts(rows: DataFrame, time_col: str, key_col: str, width: str, sl
     return counts.select(*cols, key_out or key_col, count_out)
 
 
+def _delta_sink(table: ChangelogTable, aggregate: Callable[[DataFrame], DataFrame]):
+    def each(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(aggregate(batch), batch_id)
+    return each
+
+
 def tumbling_ad_count(records: DataFrame, out: ChangelogTable, checkpoint: str, width: str = "6 seconds",
                       trigger: Trigger | None = None) -> StreamingQuery:
-    """Clicks per ad in consecutive windows of arrival time."""
-    counts = windowed_counts(stream_clicks(records), "record_ts", "ad_id", width)
-    return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(out))
+    """Clicks per ad in consecutive windows of arrival time.
+
+    Each micro-batch counts its own clicks per (window, ad) and stores them
+    as deltas; ``out.totals`` sums them.  No state is kept between batches, so
+    a late record simply adds to its window.
+    """
+    def aggregate(batch: DataFrame) -> DataFrame:
+        return windowed_counts(batch, "record_ts", "ad_id", width)
+
+    return _start(stream_clicks(records), checkpoint, trigger, output_mode="append",
+                  each_batch=_delta_sink(out, aggregate))
 
 
 def sliding_ad_count(records: DataFrame, panes: ChangelogTable, checkpoint: str, slide_ms: int = 10_000,
                      trigger: Trigger | None = None) -> StreamingQuery:
-    """Clicks per ad per event-time pane of ``slide_ms``; late clicks count in their panes.
+    """Clicks per ad per event-time pane of ``slide_ms``, stored as per-batch deltas.
 
-    Sliding windows are sums of consecutive panes (``sliding_windows``), so the
-    state store holds one key per (pane, ad) instead of one per window the
-    click falls in.
+    Sliding windows are sums of consecutive panes (``sliding_windows`` over
+    ``panes.totals``), so a click is counted once, not once per window, and
+    no state is kept between batches: late clicks add to their panes.
     """
-    counts = windowed_counts(stream_clicks(records), "ts", "ad_id", f"{slide_ms} milliseconds")
-    return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(panes))
+    def aggregate(batch: DataFrame) -> DataFrame:
+        return windowed_counts(batch, "ts", "ad_id", f"{slide_ms} milliseconds")
+
+    return _start(stream_clicks(records), checkpoint, trigger, output_mode="append",
+                  each_batch=_delta_sink(panes, aggregate))
 
 
 def sliding_windows(panes: DataFrame, width_ms: int = 60_000, slide_ms: int = 10_000) -> DataFrame:
@@ -191,13 +208,16 @@ def sliding_windows(panes: DataFrame, width_ms: int = 60_000, slide_ms: int = 10
 
 def batch_word_count(records: DataFrame, out: ChangelogTable, checkpoint: str, width: str = "3 seconds",
                      trigger: Trigger | None = None) -> StreamingQuery:
-    """Word counts within each arrival-time interval of ``width``; nothing carries over."""
-    words = records.where(F.col("value").isNotNull()).select(
-        "record_ts", F.explode(split_tokens(F.col("value"), " ")).alias("word")
-    )
-    counts = windowed_counts(words, "record_ts", "word", width,
-                             count_out="count", start_out="batch_start", end_out=None)
-    return _start(counts, checkpoint, trigger, each_batch=_changelog_sink(out))
+    """Word counts within each arrival-time interval of ``width``; nothing carries
+    over between intervals.  Stored as per-batch deltas (``out.totals``)."""
+    def aggregate(batch: DataFrame) -> DataFrame:
+        words = batch.where(F.col("value").isNotNull()).select(
+            "record_ts", F.explode(split_tokens(F.col("value"), " ")).alias("word")
+        )
+        return windowed_counts(words, "record_ts", "word", width,
+                               count_out="count", start_out="batch_start", end_out=None)
+
+    return _start(records, checkpoint, trigger, output_mode="append", each_batch=_delta_sink(out, aggregate))
 
 
 # ---- daily totals merged into a stored table ----------------------------------------
@@ -212,26 +232,23 @@ def daily_counts_table(path: str) -> ChangelogTable:
 
 def ad_daily_counts(records: DataFrame, stored: DataFrame, table: ChangelogTable, checkpoint: str,
                     trigger: Trigger | None = None) -> StreamingQuery:
-    """Running clicks per (dt, area, city, ad) merged into the stored daily totals.
+    """Clicks per (dt, area, city, ad) merged into the stored daily totals.
 
-    The stored table seeds the changelog once.  Each batch writes, for the keys
-    it changed, stored count plus the stream's running total (an absolute
-    value), so a retried batch rewrites the same figures.
+    The stored table seeds the changelog once; each micro-batch adds its own
+    click counts per key as deltas, written once per batch id, so a retried or
+    replayed batch never counts twice.  ``table.totals`` is the merged table:
+    stored count plus every batch's clicks.  No state is kept between batches,
+    so late clicks still add to their own day and nothing grows but the log.
     """
     table.seed(stored.select(*DAILY_KEYS, F.col("count").cast("bigint")))
-    clicks = stream_clicks(records)
-    totals = clicks.groupBy("dt", "area", "city", F.col("ad_id").alias("adid")).agg(
-        F.count(F.lit(1)).alias("_stream")
-    )
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        seed = table.read_batch(batch.sparkSession, SEED_BATCH).withColumnRenamed("count", "_stored")
-        merged = batch.join(seed, DAILY_KEYS, "left").select(
-            *DAILY_KEYS, (F.coalesce(F.col("_stored"), F.lit(0)) + F.col("_stream")).alias("count")
+    def aggregate(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("dt", "area", "city", F.col("ad_id").alias("adid")).agg(
+            F.count(F.lit(1)).alias("count")
         )
-        table.write_batch(merged, batch_id)
 
-    return _start(totals, checkpoint, trigger, each_batch=each)
+    return _start(stream_clicks(records), checkpoint, trigger, output_mode="append",
+                  each_batch=_delta_sink(table, aggregate))
 
 
 # ---- recent-click trend ---------------------------------------------------------------
@@ -246,22 +263,22 @@ def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, ch
     at ``snapshot`` is replaced by the buckets of the last ``horizon_ms`` before
     the end of the newest bucket, in time order.
 
-    The state store keeps the running count of every bucket.  ``recent`` keeps,
-    per batch, only the buckets inside the horizon: a bucket in the next
-    horizon is either in the previous one or updated by the batch, because the
-    horizon only moves forward.  So a batch reads at most ``horizon_ms /
-    step_ms`` stored rows, however long the stream has run.  Late clicks count
-    in their buckets, so bucket state is kept (one small row per bucket).
+    ``recent`` keeps, per batch, the bucket totals inside the horizon.  The
+    next horizon's totals are the previous ones plus the batch's own bucket
+    counts: the horizon only moves forward, so any bucket in it is either in
+    the previous horizon or new in this batch.  A batch therefore reads at most
+    ``horizon_ms / step_ms`` stored rows and no state is kept; late clicks
+    count in their buckets while those are in the horizon.
     """
-    counts = stream_clicks(records).groupBy(
-        floor_to_multiple(F.col("epoch_ms"), step_ms).alias("bucket_ms")
-    ).agg(F.count(F.lit(1)).alias("clicks"))
-
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        added = batch.groupBy(floor_to_multiple(F.col("epoch_ms"), step_ms).alias("bucket_ms")).agg(
+            F.count(F.lit(1)).alias("_added")
+        )
         previous = recent.read_batch(spark, batch_id - 1).withColumnRenamed("clicks", "_before")
-        merged = previous.join(batch, "bucket_ms", "full_outer").select(
-            "bucket_ms", F.coalesce(F.col("clicks"), F.col("_before")).alias("clicks")
+        merged = previous.join(added, "bucket_ms", "full_outer").select(
+            "bucket_ms",
+            (F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).alias("clicks"),
         )
         newest = merged.agg(F.max("bucket_ms")).first()[0]
         horizon = merged.where(F.lit(False)) if newest is None else merged.where(
@@ -270,7 +287,7 @@ def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, ch
         recent.write_batch(horizon, batch_id)
         render_trend(recent.read_batch(spark, batch_id), snapshot)
 
-    return _start(counts, checkpoint, trigger, each_batch=each)
+    return _start(stream_clicks(records), checkpoint, trigger, output_mode="append", each_batch=each)
 
 
 def render_trend(recent: DataFrame, snapshot: str) -> None:

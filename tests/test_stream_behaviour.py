@@ -71,7 +71,7 @@ def test_daily_counts_merge_and_continue_after_restart(spark, scratch):
 
     def run():
         jobs.finish(jobs.ad_daily_counts(_stream(spark, feed), stored, table, f"{scratch}/ck"))
-        return {(r.area, r.adid): r["count"] for r in table.current(spark).collect()}
+        return {(r.area, r.adid): r["count"] for r in table.totals(spark).collect()}
 
     assert run() == {("North", "A"): 13, ("South", "B"): 4}
     feed.add(clicks(2, "v", "A", ms=5))
@@ -140,7 +140,7 @@ def test_sliding_windows_from_panes_match_direct_windows(spark, scratch):
                            "window_start TIMESTAMP, window_end TIMESTAMP, ad_id STRING, clicks BIGINT")
     jobs.finish(jobs.sliding_ad_count(_stream(spark, feed), panes, f"{scratch}/ck"))
     got = {(r.window_start, r.ad_id): (r.window_end, r.clicks)
-           for r in jobs.sliding_windows(panes.current(spark)).collect()}
+           for r in jobs.sliding_windows(panes.totals(spark)).collect()}
     direct = jobs.stream_clicks(spark.read.parquet(feed.folder)).groupBy(
         F.window("ts", "60 seconds", "10 seconds").alias("w"), "ad_id").count()
     want = {(r.w.start, r.ad_id): (r.w.end, r["count"]) for r in direct.collect()}
@@ -176,3 +176,24 @@ def test_join_pairs_values_across_batches_in_one_window(spark, scratch):
     jobs.finish(jobs.repeated_deliveries(left, right, f"{scratch}/pairs", f"{scratch}/ck"))
     pairs = sorted((r.first_offset, r.second_offset) for r in spark.read.parquet(f"{scratch}/pairs").collect())
     assert pairs == [(0, 2)]
+
+
+def test_tumbling_counts_add_late_records_across_batches(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(clicks(2, "u", "A"), arrival_ms=1_700_000_000_000)
+    feed.add(clicks(3, "u", "A"), arrival_ms=1_700_000_100_000)
+    feed.add(clicks(1, "u", "A"), arrival_ms=1_700_000_000_500)  # arrives in an earlier window, after it
+    out = ChangelogTable(f"{scratch}/t", ["window_start", "ad_id"],
+                         "window_start TIMESTAMP, window_end TIMESTAMP, ad_id STRING, clicks BIGINT")
+    jobs.finish(jobs.tumbling_ad_count(_stream(spark, feed), out, f"{scratch}/ck"))
+    got = sorted(r.clicks for r in out.totals(spark).collect())
+    assert got == [3, 3]
+
+
+def test_compaction_keeps_totals(spark, scratch):
+    table = ChangelogTable(f"{scratch}/t", ["k"], "k STRING, n BIGINT")
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n bigint"), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, n bigint"), 1)
+    table.compact_into(spark, f"{scratch}/c", summed=True)
+    compacted = ChangelogTable(f"{scratch}/c", ["k"], "k STRING, n BIGINT")
+    assert sorted(tuple(r) for r in compacted.totals(spark).collect()) == [("a", 6), ("b", 2)]
