@@ -276,15 +276,19 @@ def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, ch
             F.count(F.lit(1)).alias("_added")
         )
         previous = recent.read_batch(spark, batch_id - 1).withColumnRenamed("clicks", "_before")
+        # One row per bucket touched: small, and used twice below.
         merged = previous.join(added, "bucket_ms", "full_outer").select(
             "bucket_ms",
             (F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).alias("clicks"),
-        )
-        newest = merged.agg(F.max("bucket_ms")).first()[0]
-        horizon = merged.where(F.lit(False)) if newest is None else merged.where(
-            F.col("bucket_ms") >= F.lit(newest + step_ms - horizon_ms)
-        )
-        recent.write_batch(horizon, batch_id)
+        ).persist()
+        try:
+            newest = merged.agg(F.max("bucket_ms")).first()[0]
+            horizon = merged.where(F.lit(False)) if newest is None else merged.where(
+                F.col("bucket_ms") >= F.lit(newest + step_ms - horizon_ms)
+            )
+            recent.write_batch(horizon, batch_id)
+        finally:
+            merged.unpersist()
         render_trend(recent.read_batch(spark, batch_id), snapshot)
 
     return _start(stream_clicks(records), checkpoint, trigger, output_mode="append", each_batch=each)
