@@ -10,6 +10,7 @@ do not inflate the counts.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ACCEPTED = "accepted"
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -53,6 +55,7 @@ def write_with_quarantine(
     )
     observed.write.partitionBy(ACCEPTED).mode("errorifexists").parquet(path)
     metrics = obs.get
+    log.info("wrote %s accepted and %s rejected rows to %s", metrics.get("accepted"), metrics.get("rejected"), path)
     spark = parsed.sparkSession
     schema = tagged.schema
     table = spark.read.schema(schema).parquet(path)

@@ -6,15 +6,19 @@ repeated rows count again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.functions.text import tuple_text
 from adlytics.operators.keyed import sorted_value_lists
 from adlytics.operators.ranking import top_n_per_group
+from adlytics.session import checkpoint_root
 from adlytics.tables import read_table
 
 COLUMNS = ["State", "Color", "Count"]
+log = logging.getLogger(__name__)
 
 
 def top_colors_by_state(candy: DataFrame, n: int = 3) -> DataFrame:
@@ -37,10 +41,13 @@ def color_count_report(candy: DataFrame, state: str | None = None) -> DataFrame:
 
 def report_with_group_count(report: DataFrame) -> tuple[DataFrame, int]:
     """The report and its number of groups, counted during one materialization."""
+    checkpoint_root(report.sparkSession)
     obs = Observation("groups")
     observed = report.observe(obs, F.count(F.lit(1)).alias("groups"))
     rows = observed.checkpoint(eager=True)
-    return rows, int(obs.get["groups"])
+    groups = int(obs.get["groups"])
+    log.info("colour count report: %s groups", groups)
+    return rows, groups
 
 
 def sum_by_key(candy: DataFrame) -> DataFrame:
@@ -102,11 +109,11 @@ def top_colors_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def color_count_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    return color_count_report(_candy(spark, folder))
+    return report_with_group_count(color_count_report(_candy(spark, folder)))[0]
 
 
 def color_count_report_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    return color_count_report(_candy(spark, folder), state="CA")
+    return report_with_group_count(color_count_report(_candy(spark, folder), state="CA"))[0]
 
 
 def sum_by_key_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ text and partitioned sinks, and SQL over files by path."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -35,6 +36,7 @@ BLOG_SCHEMA = (
 BLOG_COLUMNS = ["Id", "First", "Last", "Url", "Published", "Hits", "Campaigns"]
 
 PEOPLE_COLUMNS = ["id", "username", "age"]
+log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -50,7 +52,9 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, schema: str, target: str)
     obs = Observation("rows")
     rows = read_csv(spark, csv_path, schema).observe(obs, F.count(F.lit(1)).alias("rows"))
     write_parquet(rows, target)
-    return LoadResult(spark.read.parquet(target), int(obs.get["rows"]), target)
+    count = int(obs.get["rows"])
+    log.info("loaded %s rows from %s into %s", count, csv_path, target)
+    return LoadResult(spark.read.parquet(target), count, target)
 
 
 def fire_calls_to_parquet(spark: SparkSession, csv_path: str, target: str) -> LoadResult:

@@ -51,3 +51,11 @@ def test_conform_people_rejects_out_of_range_ages(spark):
         [(1, "a", 240), (2, "b", None), (4, "d", -(2**31))]
     assert [r.id for r in rejects.collect()] == [3]
     assert dict(users.dtypes)["age"] == "int"
+
+
+def test_report_counts_its_groups(spark, medium):
+    report = candy.color_count_report(spark.read.parquet(f"{medium}/candy_counts.parquet"))
+    rows, groups = candy.report_with_group_count(report)
+    assert groups == rows.count() == report.count() > 0
+    totals = [r.Total for r in rows.collect()]
+    assert totals == sorted(totals, reverse=True)
