@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from adlytics.plans import ads
 from tests.oracle import assert_same
@@ -78,3 +79,13 @@ def test_click_records_round_trip(spark):
     rec = ads.click_records(clicks).collect()[0]
     assert rec.key is None
     assert rec.value.split(" ") == ["1700000000000", "Área", "Köln", "42", "7"]
+
+
+def test_published_records_parse_back_to_the_same_clicks(spark, medium):
+    lines = spark.read.parquet(f"{medium}/ad_click_file.parquet")
+    clicks = ads.parse_ad_clicks(lines)
+    records = ads.click_records(clicks)
+    back = ads.tag_clicks(records, "value", ads.MILLIS).where("valid").select(*ads.CLICK_COLUMNS)
+    spaced = clicks.where(F.concat_ws("", *[F.col(c) for c in ads.CLICK_COLUMNS[1:]]).contains(" "))
+    assert spaced.count() == 0
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, clicks.collect()))

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from adlytics.functions.text import first_char, split_tokens
@@ -87,3 +89,18 @@ def test_union_padded_keeps_duplicates_and_fills_zero(spark):
     orders = spark.createDataFrame([("8", 2)], "category string, orders bigint")
     out = reshape.union_padded(clicks, orders)
     assert sorted(tuple(r) for r in out.collect()) == [("7", 1, 0), ("7", 1, 0), ("8", 0, 2)]
+
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-3, 3))),
+                max_size=40))
+def test_sorted_value_lists_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = {r.k: r.vs for r in keyed.sorted_value_lists(df, ["k"], "v", "vs").collect()}
+    want: dict = {}
+    for k, v in rows:
+        want.setdefault(k, [])
+        if v is not None:
+            want[k].append(v)
+    assert got == {k: sorted(vs) for k, vs in want.items()}

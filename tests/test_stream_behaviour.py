@@ -197,3 +197,19 @@ def test_compaction_keeps_totals(spark, scratch):
     table.compact_into(spark, f"{scratch}/c", summed=True)
     compacted = ChangelogTable(f"{scratch}/c", ["k"], "k STRING, n BIGINT")
     assert sorted(tuple(r) for r in compacted.totals(spark).collect()) == [("a", 6), ("b", 2)]
+
+
+def test_subscriber_reads_only_its_topic(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from adlytics.streaming.sources import subscribe
+
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(["a", "b"])
+    other = pq.read_table(os.path.join(feed.folder, "part-00000.parquet"))
+    other = other.set_column(0, "topic", pa.array(["other-topic"] * other.num_rows))
+    pq.write_table(other, os.path.join(feed.folder, "part-00001.parquet"))
+    records = subscribe(spark, "ad-clicks", path=feed.folder)
+    jobs.finish(jobs.capture_records(records, f"{scratch}/out", f"{scratch}/ck"))
+    got = spark.read.parquet(f"{scratch}/out")
+    assert sorted(r.value for r in got.collect()) == ["a", "b"]
