@@ -6,9 +6,12 @@ default trigger processes everything available and stops (a backfill); pass
 ``{"processingTime": "3 seconds"}`` for a live run.  Restarting with the same
 checkpoint resumes after the last committed batch.
 
-Running totals live in Spark's state store.  Outputs go through
-``foreachBatch`` into ``ChangelogTable``s, whose per-batch folders are replaced
-when a batch is retried, or through the exactly-once Parquet file sink.
+Counting jobs keep no state: each micro-batch aggregates its own rows and
+writes per-key deltas.  Jobs whose decisions need running totals (the
+blacklist, the running value count) keep them in Spark's state store.  Outputs
+go through ``foreachBatch`` into ``ChangelogTable``s, written once per batch id
+so retried batches never count twice, or through the exactly-once Parquet file
+sink.
 """
 
 from __future__ import annotations
@@ -129,18 +132,9 @@ def running_value_count(records: DataFrame, out: ChangelogTable, checkpoint: str
 
 
 def windowed_counts(rows: DataFrame, time_col: str, key_col: str, width: str, slide: str | None = None,
-                    watermark: str | None = None, key_out: str | None = None,
-                    count_out: str = "clicks", start_out: str = "window_start",
+                    key_out: str | None = None, count_out: str = "clicks", start_out: str = "window_start",
                     end_out: str | None = "window_end") -> DataFrame:
-    """Rows per (window, key) over tumbling or sliding windows aligned to the epoch.
-
-    Without ``watermark`` every late row still counts and window state is kept
-    forever.  With one, Spark evicts old windows but does not promise to drop
-    rows later than the watermark: such a row re-creates its window with a
-    partial count.  Jobs that store absolute totals therefore run without one.
-    """
-    if watermark:
-        rows = rows.withWatermark(time_col, watermark)
+    """Rows per (window, key) over tumbling or sliding windows aligned to the epoch."""
     window = F.window(time_col, width, slide) if slide else F.window(time_col, width)
     counts = rows.groupBy(window.alias("w"), F.col(key_col).alias(key_out or key_col)).agg(
         F.count(F.lit(1)).alias(count_out)
