@@ -213,3 +213,19 @@ def test_subscriber_reads_only_its_topic(spark, scratch):
     jobs.finish(jobs.capture_records(records, f"{scratch}/out", f"{scratch}/ck"))
     got = spark.read.parquet(f"{scratch}/out")
     assert sorted(r.value for r in got.collect()) == ["a", "b"]
+
+
+def test_live_trigger_processes_new_files_until_stopped(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(clicks(2, "u", "A"))
+    table = jobs.daily_counts_table(f"{scratch}/daily")
+    stored = spark.createDataFrame([], "dt string, area string, city string, adid string, count bigint")
+    query = jobs.ad_daily_counts(_stream(spark, feed), stored, table, f"{scratch}/ck",
+                                 trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        feed.add(clicks(3, "u", "A", ms=10))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [r["count"] for r in table.totals(spark).collect()] == [5]
