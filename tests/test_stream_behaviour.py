@@ -229,3 +229,42 @@ def test_live_trigger_processes_new_files_until_stopped(spark, scratch):
     finally:
         query.stop()
     assert [r["count"] for r in table.totals(spark).collect()] == [5]
+
+
+def _forget_last_commit(checkpoint: str) -> int:
+    """Makes the stream re-run its last batch, as after a crash between the sink
+    write and the commit record."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    checksum = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(checksum):
+        os.remove(checksum)
+    return last
+
+
+def test_rerun_of_a_written_batch_counts_once(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(clicks(2, "u", "A"))
+    feed.add(clicks(3, "u", "A", ms=10) + clicks(1, "v", "B"))
+    table = jobs.daily_counts_table(f"{scratch}/daily")
+    stored = spark.createDataFrame([], "dt string, area string, city string, adid string, count bigint")
+
+    def run():
+        jobs.finish(jobs.ad_daily_counts(_stream(spark, feed), stored, table, f"{scratch}/ck"))
+        return sorted((r.adid, r["count"]) for r in table.totals(spark).collect())
+
+    first = run()
+    assert _forget_last_commit(f"{scratch}/ck") == 1
+    assert run() == first == [("A", 5), ("B", 1)]
+
+
+def test_blacklist_rerun_of_a_written_batch_counts_once(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(clicks(20, "u1", "A"))
+    feed.add(clicks(10, "u1", "A", ms=100) + clicks(4, "u2", "A"))
+    first = _blacklist_run(spark, scratch, feed)
+    _forget_last_commit(f"{scratch}/ck")
+    again = _blacklist_run(spark, scratch, feed)
+    assert again == first
+    assert first[0] == {"999": "stored", "u1": "stream"}
