@@ -31,6 +31,32 @@ def split_tokens(c: str | Column, sep: str) -> Column:
     )
 
 
+def split_plain(c: str | Column, sep: str) -> Column:
+    """Splits on one literal character, keeping every token (trailing empty ones too)."""
+    if len(sep) != 1:
+        raise ValueError("the separator must be a single character")
+    return F.split(_col(c), re.escape(sep), -1)
+
+
+def holds_fields(parts: Column, n: int) -> Column:
+    """Whether a line split plainly into ``parts`` has at least ``n`` fields under
+    the trailing-drop rule, i.e. some field at position ``n`` or later is not empty.
+
+    When it does, its first ``n`` fields are the same under both rules, so
+    field extraction can use the plain split.  That split is a plain
+    expression Spark evaluates once per row however many fields are read,
+    which the conditional form of ``split_tokens`` is not.
+    """
+    if n <= 0:
+        return F.lit(True)
+    tail = F.array_join(F.slice(parts, n, F.size(parts)), "")
+    enough = (F.size(parts) >= n) & (tail != F.lit(""))
+    if n == 1:
+        # The empty line is one empty field.
+        enough = enough | ((F.size(parts) == 1) & (F.get(parts, 0) == F.lit("")))
+    return F.coalesce(enough, F.lit(False))
+
+
 def first_char(c: str | Column) -> Column:
     """First Unicode code point of a string; NULL for NULL or the empty string."""
     value = _col(c)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.functions.text import split_tokens
+from adlytics.functions.text import holds_fields, split_plain, split_tokens
 from adlytics.operators.quality import QuarantineResult, write_with_quarantine
 from adlytics.operators.ranking import top_k, top_n_per_group
 from adlytics.operators.reshape import flatten_mixed, mixed_value
@@ -25,16 +25,12 @@ NO_CLICK = "-1"
 NO_LIST = "null"
 
 
-def _fields(line: Column) -> Column:
-    return split_tokens(line, "_")
-
-
 def action_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Raw fields of every line: ``valid`` plus the four fields the jobs read."""
-    f = _fields(F.col(line_col))
+    f = split_plain(F.col(line_col), "_")
     return lines.select(
         F.col(line_col).alias("line"),
-        (F.size(f) >= MIN_FIELDS).alias("valid"),
+        holds_fields(f, MIN_FIELDS).alias("valid"),
         F.get(f, 2).alias("session_id"),
         F.get(f, 6).alias("f6"),
         F.get(f, 8).alias("f8"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.functions.text import split_tokens
+from adlytics.functions.text import holds_fields, split_plain
 from adlytics.functions.time import (
     MAX_EPOCH_MILLIS,
     MAX_EPOCH_SECONDS,
@@ -33,12 +33,12 @@ CLICK_COLUMNS = ["ts", "area", "city", "user_id", "ad_id"]
 
 def click_columns(value: Column, unit: str) -> list[Column]:
     """``valid``, ``epoch_ms``, ``ts``, ``dt`` and the four text fields of a record."""
-    tokens = split_tokens(value, " ")
+    tokens = split_plain(value, " ")
     first = F.get(tokens, 0)
     number = first.try_cast("bigint")
     limit = MAX_EPOCH_SECONDS if unit == SECONDS else MAX_EPOCH_MILLIS
     valid = F.coalesce(
-        (F.size(tokens) >= 5) & is_integer_text(first) & number.isNotNull() & (F.abs(number) <= limit),
+        holds_fields(tokens, 5) & is_integer_text(first) & number.isNotNull() & (F.abs(number) <= limit),
         F.lit(False),
     )
     epoch_ms = number * F.lit(1000) if unit == SECONDS else number
@@ -84,8 +84,8 @@ def parse_ad_clicks_with_rejects(lines: DataFrame, path: str, line_col: str = "l
 
 def top_ads_by_area(lines: DataFrame, n: int = 3, line_col: str = "line") -> DataFrame:
     """The ``n`` most-clicked ads per area (any line with five or more tokens)."""
-    tokens = split_tokens(F.col(line_col), " ")
-    clicks = lines.select(tokens.alias("t")).where(F.size("t") >= 5).select(
+    tokens = split_plain(F.col(line_col), " ")
+    clicks = lines.select(tokens.alias("t")).where(holds_fields(F.col("t"), 5)).select(
         F.get("t", 1).alias("area"), F.get("t", 4).alias("ad_id")
     )
     counts = clicks.groupBy("area", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
@@ -155,7 +155,9 @@ def partition_profile(feed: DataFrame) -> DataFrame:
 
 def partition_max(feed: DataFrame) -> DataFrame:
     """Per topic partition, the latest event time (epoch ms) its records carry."""
-    first = F.get(split_tokens(F.col("value"), " "), 0)
+    # Token 0 of the plain split is "" wherever the trailing-drop rule has none,
+    # and "" is not an integer.
+    first = F.get(split_plain(F.col("value"), " "), 0)
     ms = F.when(is_integer_text(first), first.try_cast("bigint"))
     return (
         feed.select("kafka_partition", ms.alias("ms"))
