@@ -208,18 +208,22 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_categories_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` categories ranked by clicks, orders, payments, then id, over ``visit_log``."""
     return top_categories(_log(spark, folder))
 
 
 def top_categories_independent_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The top categories when a line counts under every action it carries, over ``visit_log``."""
     return top_categories(_log(spark, folder), independent=True)
 
 
 def top_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """In each top category, the sessions with the most clicks on it, over ``visit_log``."""
     return top_sessions(_log(spark, folder))
 
 
 def category_action_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Click, order and payment counts for every category that had an action, over ``visit_log``."""
     return category_action_counts(_log(spark, folder))
 
 
@@ -230,18 +234,22 @@ def parse_user_actions_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_mixed_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The categories each action line touches, held as one mixed value per line, over ``visit_log``."""
     return line_categories(_log(spark, folder))
 
 
 def search_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines containing ``query`` literally (case-sensitive; pushed into the scan), over ``visit_log``."""
     return search_text(_log(spark, folder))
 
 
 def sample_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A Bernoulli sample that does not depend on the partitioning, over ``visit_log``."""
     return sample_rows(_log(spark, folder), row_key=source_row_key())
 
 
 def distinct_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct line (exact comparison), over ``visit_log``."""
     return distinct_rows(_log(spark, folder))
 
 

@@ -195,6 +195,7 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_ads_by_area_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` most-clicked ads per area (any line with five or more tokens), over ``ad_click_file``."""
     return top_ads_by_area(_file(spark, folder))
 
 
@@ -204,38 +205,47 @@ def parse_ad_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_daily_counts_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per (dt, area, city, ad_id), over ``ad_click_file``."""
     return daily_counts(file_clicks(_file(spark, folder)))
 
 
 def ad_blacklist_batch_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Users with at least ``threshold`` clicks on one ad in one day, over ``ad_click_file``."""
     return ad_blacklist_batch(file_clicks(_file(spark, folder)))
 
 
 def user_ad_daily_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per (dt, user, ad): the figures the blacklist rule compares, over ``ad_click_feed``."""
     return user_ad_daily_counts(feed_clicks(_feed(spark, folder)))
 
 
 def lookup_stored_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed group's new clicks and its stored total or 0, over ``ad_click_feed`` and ``ad_count_snapshot``."""
     return lookup_stored_counts(feed_clicks(_feed(spark, folder)), read_table(spark, folder, "ad_count_snapshot"))
 
 
 def click_publish_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks of the batch log encoded as topic records (NULL key, epoch-ms value), over ``ad_click_file``."""
     return click_records(parse_ad_clicks(_file(spark, folder)))
 
 
 def partition_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: record count, offset range and arrival-time range, over ``ad_click_feed``."""
     return partition_profile(_feed(spark, folder))
 
 
 def partition_max_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, the latest event time (epoch ms) its records carry, over ``ad_click_feed``."""
     return partition_max(_feed(spark, folder))
 
 
 def sum_of_partition_max_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ad, the worst delivery delay of each topic partition summed over partitions, over ``ad_click_feed``."""
     return worst_delay_by_ad(_feed(spark, folder))
 
 
 def partition_select_job(spark: SparkSession, folder: str) -> DataFrame:
+    """All records of one topic partition (the filter reaches the Parquet scan), over ``ad_click_feed``."""
     return partition_select(_feed(spark, folder))
 
 

@@ -105,42 +105,52 @@ def _candy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_colors_by_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, the ``n`` colours with the largest summed count, over ``candy_counts``."""
     return top_colors_by_state(_candy(spark, folder))
 
 
 def color_count_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows carrying a count per (state, colour), largest first; logs the group count."""
     return report_with_group_count(color_count_report(_candy(spark, folder)))[0]
 
 
 def color_count_report_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The colour count report for the state CA; logs the group count."""
     return report_with_group_count(color_count_report(_candy(spark, folder), state="CA"))[0]
 
 
 def sum_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total count per colour; 0 for a colour whose counts are all missing, over ``candy_counts``."""
     return sum_by_key(_candy(spark, folder))
 
 
 def sum_count_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum (NULL when none) and number of counts per state, without dividing, over ``candy_counts``."""
     return sum_count_by_key(_candy(spark, folder))
 
 
 def int_mean_by_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean count per state, truncated toward zero; NULL when a state has no count, over ``candy_counts``."""
     return int_mean_by_key(_candy(spark, folder))
 
 
 def group_values_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-NULL count of each (state, colour), sorted ascending, over ``candy_counts``."""
     return group_values(_candy(spark, folder))
 
 
 def project_expr_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row with its count doubled, over ``candy_counts``."""
     return project_expr(_candy(spark, folder))
 
 
 def filter_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of one state (exact match; the filter reaches the Parquet scan), over ``candy_counts``."""
     return filter_rows(_candy(spark, folder))
 
 
 def observe_sum_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Candy rows passed through with their total count observed on the way."""
     return observe_total(_candy(spark, folder))[0]
 
 

@@ -106,10 +106,12 @@ def partition_by_rule(candy: DataFrame, path: str, rule: Mapping[str, int] | Non
 # ---- runners over a folder of tables ---------------------------------------
 
 def sink_text_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes ``(State,Color,Count)`` lines as a text folder and reads them back, over ``candy_counts``."""
     return sink_text_lines(read_table(spark, folder, "candy_counts"), new_work_dir(spark, "candy-text"))
 
 
 def partition_by_rule_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes candy rows into one folder per assigned partition and reads them back, over ``candy_counts``."""
     return partition_by_rule(read_table(spark, folder, "candy_counts"), new_work_dir(spark, "candy-parts"))
 
 

@@ -137,46 +137,57 @@ def _salaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_people_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed user records (id, name, age INT) of the ``people`` table."""
     return conform_people(_people(spark, folder))[0]
 
 
 def people_sql_view_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Registers the people as a temporary view and selects name and age in SQL, over ``people``."""
     return people_sql_view(_people(spark, folder))
 
 
 def take_first_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``n`` people with the smallest ids, ranked 1..n, over ``people``."""
     return take_first(_people(spark, folder))
 
 
 def join_inner_job(spark: SparkSession, folder: str) -> DataFrame:
+    """People paired with salaries of the same name, over ``people`` and ``salaries``."""
     return join_inner(_people(spark, folder), _salaries(spark, folder))
 
 
 def join_left_job(spark: SparkSession, folder: str) -> DataFrame:
+    """People with their salaries, keeping those without one, over ``people`` and ``salaries``."""
     return join_left(_people(spark, folder), _salaries(spark, folder))
 
 
 def cogroup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per name on either side: sorted ages and salaries, over ``people`` and ``salaries``."""
     return cogroup(_people(spark, folder), _salaries(spark, folder))
 
 
 def broadcast_lookup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each salary row with the age of the last person of that name, else 0, over ``people`` and ``salaries``."""
     return broadcast_lookup(_people(spark, folder), _salaries(spark, folder))
 
 
 def udf_prefix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels every person with the SQL function that prefixes ``Name: ``, over ``people``."""
     return udf_prefix(_people(spark, folder))
 
 
 def salary_mean_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of the non-NULL salaries as a double; NULL when there is none, over ``salaries``."""
     return salary_mean(_salaries(spark, folder))
 
 
 def salary_totals_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Total (0 when none), row count, value count and the truncated mean, over ``salaries``."""
     return salary_totals(_salaries(spark, folder))
 
 
 def salary_mean_by_name_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean salary per name through an aggregate registered for SQL, over ``salaries``."""
     return salary_mean_by_name(_salaries(spark, folder))
 
 

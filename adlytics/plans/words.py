@@ -94,30 +94,37 @@ def _text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_tokens_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each line with its tokens, over ``text_lines``."""
     return split_lines(_text(spark, folder))
 
 
 def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences per distinct word; map-side combining absorbs frequent words, over ``text_lines``."""
     return word_count(_text(spark, folder))
 
 
 def word_frequency_map_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, a map from each of its words to its count in the file, over ``text_lines``."""
     return word_frequency_map(_text(spark, folder))
 
 
 def group_by_initial_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per first character: word occurrences and number of distinct words, over ``text_lines``."""
     return group_by_initial(_text(spark, folder))
 
 
 def whole_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file: its lines in line order joined by newlines, over ``text_lines``."""
     return whole_files(_text(spark, folder))
 
 
 def zip_by_position_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs the i-th line in file order with the i-th line from the end, over ``text_lines``."""
     return pair_with_reverse(_text(spark, folder))
 
 
 def drop_header_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of each file except those equal to the file's first line, over ``text_lines``."""
     return drop_header_lines(_text(spark, folder))
 
 

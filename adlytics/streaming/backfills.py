@@ -26,12 +26,14 @@ def _records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_click_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed click table of the feed (valid records, duplicates kept); rejects go to a quarantine."""
     root = new_work_dir(spark, "ad-click-ingest")
     jobs.finish(jobs.ingest_clicks(_records(spark, folder), f"{root}/clicks", f"{root}/checkpoint"))
     return jobs.ingested(spark, f"{root}/clicks")
 
 
 def stream_kafka_source_job(spark: SparkSession, folder: str, topic: str = "ad-clicks") -> DataFrame:
+    """Every record of the topic, captured once with its partition, offset and arrival time."""
     root = new_work_dir(spark, "topic-capture")
     records = subscribe(spark, topic, path=table_path(folder, "ad_click_feed"))
     jobs.finish(jobs.capture_records(records, f"{root}/records", f"{root}/checkpoint"))
@@ -39,6 +41,7 @@ def stream_kafka_source_job(spark: SparkSession, folder: str, topic: str = "ad-c
 
 
 def exclude_listed_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed clicks of the feed without users on the stored black list."""
     root = new_work_dir(spark, "exclude-listed")
     out = ChangelogTable(f"{root}/clicks", ["kafka_partition", "record_offset"],
                          "kafka_partition INT, record_offset BIGINT, ts TIMESTAMP, area STRING, "
@@ -51,6 +54,7 @@ def exclude_listed_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_value_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative count per distinct record value, kept in the state store."""
     root = new_work_dir(spark, "value-counts")
     out = ChangelogTable(f"{root}/counts", ["value"], "value STRING, count BIGINT")
     jobs.finish(jobs.running_value_count(_records(spark, folder), out, f"{root}/checkpoint"))
@@ -61,6 +65,7 @@ _WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, ad_id STRING, cl
 
 
 def tumbling_ad_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per ad in 6-second windows of arrival time."""
     root = new_work_dir(spark, "tumbling")
     out = ChangelogTable(f"{root}/counts", ["window_start", "ad_id"], _WINDOW_SCHEMA)
     jobs.finish(jobs.tumbling_ad_count(_records(spark, folder), out, f"{root}/checkpoint"))
@@ -68,6 +73,7 @@ def tumbling_ad_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sliding_ad_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per ad in 60-second event-time windows sliding every 10 seconds."""
     root = new_work_dir(spark, "sliding")
     panes = ChangelogTable(f"{root}/panes", ["window_start", "ad_id"], _WINDOW_SCHEMA)
     jobs.finish(jobs.sliding_ad_count(_records(spark, folder), panes, f"{root}/checkpoint"))
@@ -75,6 +81,7 @@ def sliding_ad_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_batch_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts within each 3-second arrival interval of the topic."""
     root = new_work_dir(spark, "batch-words")
     out = ChangelogTable(f"{root}/counts", ["batch_start", "word"],
                          "batch_start TIMESTAMP, word STRING, count BIGINT")
@@ -83,6 +90,7 @@ def topic_batch_word_count_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_daily_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored daily totals per (dt, area, city, ad) after merging the feed's clicks."""
     root = new_work_dir(spark, "daily-counts")
     table = jobs.daily_counts_table(f"{root}/area_city_ad_count")
     stored = read_table(spark, folder, "ad_count_snapshot")
@@ -91,6 +99,7 @@ def ad_daily_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_click_trend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The final recent-click snapshot: bucket times and clicks of the last 60 seconds."""
     root = new_work_dir(spark, "trend")
     recent = ChangelogTable(f"{root}/recent", ["bucket_ms"], "bucket_ms BIGINT, clicks BIGINT")
     jobs.finish(jobs.ad_click_trend(_records(spark, folder), recent, f"{root}/snapshot", f"{root}/checkpoint"))
@@ -98,6 +107,7 @@ def ad_click_trend_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_blacklist_job(spark: SparkSession, folder: str, threshold: int = 30) -> DataFrame:
+    """The final black list: stored users plus users the stream banned at the threshold."""
     root = new_work_dir(spark, "blacklist")
     tables = jobs.BlacklistTables.at(root)
     stored = read_table(spark, folder, "black_list")
