@@ -115,6 +115,17 @@ def ad_blacklist_job(spark: SparkSession, folder: str, threshold: int = 30) -> D
     return tables.final_black_list(spark)
 
 
+def ad_blacklist_counts_job(spark: SparkSession, folder: str, threshold: int = 30) -> DataFrame:
+    """The running (dt, userid, adid) click totals the blacklist job upserts: every
+    user not on the stored list, a banned user's totals stopping at the batch of
+    the ban (here the whole feed is one batch)."""
+    root = new_work_dir(spark, "blacklist-counts")
+    tables = jobs.BlacklistTables.at(root)
+    stored = read_table(spark, folder, "black_list")
+    jobs.finish(jobs.ad_blacklist(_records(spark, folder), stored, tables, f"{root}/checkpoint", threshold))
+    return tables.user_ad_count.current(spark)
+
+
 def stream_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Records whose exact value arrives twice within one 3-second arrival window."""
     root = new_work_dir(spark, "repeated-deliveries")
@@ -201,6 +212,11 @@ SELECT userid, 'stored' AS origin FROM black_list
 UNION ALL
 SELECT DISTINCT user_id AS userid, 'stream' AS origin FROM daily WHERE n >= 30"""
 
+AD_BLACKLIST_COUNTS_SQL = f"""WITH {FEED_CLICKS_SQL}
+SELECT dt, user_id AS userid, ad_id AS adid, count(*)::BIGINT AS count FROM typed t
+WHERE NOT EXISTS (SELECT 1 FROM black_list b WHERE b.userid = t.user_id)
+GROUP BY 1, 2, 3"""
+
 STREAM_JOIN_SQL = """
 WITH r AS (SELECT *, epoch_ms(record_ts) // 3000 AS w FROM ad_click_feed WHERE value IS NOT NULL)
 SELECT make_timestamp(a.w * 3000 * 1000) AS window_start, a.value,
