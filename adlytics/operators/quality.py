@@ -40,6 +40,7 @@ def write_with_quarantine(
     """Writes accepted and rejected rows below ``path`` and returns both tables."""
     flag = F.coalesce(is_valid, F.lit(False))
     cols = list(dict.fromkeys([*accepted_cols, *rejected_cols]))
+
     def side(c: str) -> Column:
         # Each side keeps only its own columns; the other side's are NULL.
         if c in accepted_cols and c in rejected_cols:

@@ -75,3 +75,12 @@ def test_replay_restart_adds_nothing(spark, small, scratch):
     rows = out.all_rows(spark)
     assert rows.count() == text.count()
     assert rows.select("batch_id").distinct().count() == n_files
+
+
+def test_replay_keeps_rows_with_a_null_key(spark, scratch):
+    rows = spark.createDataFrame([("b", 1), (None, 2), ("a", 3), ("b", 4)], "k string, v int")
+    assert stage_datasets(rows, "k", f"{scratch}/staged") == 3
+    out = ChangelogTable(f"{scratch}/out", ["k", "v"], "k STRING, v INT, batch_id BIGINT")
+    jobs.finish(replay_datasets(spark, f"{scratch}/staged", "k STRING, v INT", out, f"{scratch}/ck"))
+    got = sorted(((r.k or ""), r.v, r.batch_id) for r in out.all_rows(spark).collect())
+    assert got == [("", 2, 0), ("a", 3, 1), ("b", 1, 2), ("b", 4, 2)]
