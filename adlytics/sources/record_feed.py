@@ -12,11 +12,13 @@ Register once per session with ``register(spark)``, then
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.fs as pafs
 import pyarrow.parquet as pq
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -94,6 +96,13 @@ class RecordFileFeed(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Registers the source for this session.
+
+    Spark plans a Python source in a separate Python process that may not have
+    this package on its path, so the module is pickled by value; executors also
+    get the package through ``ship_package``.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ship_package(spark)
     spark.dataSource.register(RecordFileFeed)
 
