@@ -11,6 +11,7 @@ import textwrap
 
 SCRIPT = textwrap.dedent('''
     import sys, tempfile
+    sys.path.insert(0, sys.argv[3])  # the package is visible to this process only
     from adlytics.session import build_session
     from adlytics.plans import people
     from adlytics.sources.record_feed import read_record_feed
@@ -29,8 +30,8 @@ SCRIPT = textwrap.dedent('''
 
 def test_jobs_with_python_tasks_run_from_any_directory(small, scratch):
     repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    env = dict(os.environ, PYTHONPATH=repo)
-    done = subprocess.run([sys.executable, "-c", SCRIPT, small, scratch], cwd=scratch, env=env,
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", SCRIPT, small, scratch, repo], cwd=scratch, env=env,
                           capture_output=True, text=True, timeout=600)
     assert done.returncode == 0, done.stderr[-2000:]
     line = [x for x in done.stdout.splitlines() if x.startswith("RESULT")][0]
