@@ -15,12 +15,21 @@ from adlytics.functions.text import tuple_text
 from adlytics.operators.keyed import sorted_value_lists
 from adlytics.operators.ranking import top_n_per_group
 from adlytics.session import checkpoint_root
+from adlytics.sources.files import read_csv
 from adlytics.tables import read_table
 
 COLUMNS = ["State", "Color", "Count"]
 log = logging.getLogger(__name__)
 
 
+def read_candy_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Candy counts from CSV with a header line and inferred types (``State``,
+    ``Color``, ``Count``), ready for the reports."""
+    return read_csv(spark, path).select(
+        F.col("State").cast("string"), F.col("Color").cast("string"), F.col("Count").cast("int")
+    )
+
+
 def top_colors_by_state(candy: DataFrame, n: int = 3) -> DataFrame:
     """Per state, the ``n`` colours with the largest summed count."""
     totals = (

@@ -87,6 +87,11 @@ def pair_with_reverse(text: DataFrame) -> DataFrame:
                            text.select("path", "line_no", "line"), reverse)
 
 
+def word_count_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts straight from text files (a file, folder or glob)."""
+    return word_count(spark.read.text(path).select(F.col("value").alias("line")))
+
+
 # ---- runners over a folder of tables ---------------------------------------
 
 def _text(spark: SparkSession, folder: str) -> DataFrame:

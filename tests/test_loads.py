@@ -84,3 +84,28 @@ def test_whole_files_reader(spark, scratch):
         fh.write("x\ny")
     rows = files.read_whole_files(spark, f"{scratch}/w").collect()
     assert [(r.path.endswith("a.txt"), r.content) for r in rows] == [(True, "x\ny")]
+
+
+def test_word_count_from_text_files(spark, scratch):
+    from adlytics.plans import words
+
+    os.makedirs(f"{scratch}/texts")
+    # Five two-word lines made up for the test, in two files.
+    with open(f"{scratch}/texts/a.txt", "w") as fh:
+        fh.write("hello spark\nhello hadoop\nhello flink\n")
+    with open(f"{scratch}/texts/b.txt", "w") as fh:
+        fh.write("hello hadoop\nhello world")
+    counts = {r.word: r["count"] for r in words.word_count_files(spark, f"{scratch}/texts").collect()}
+    assert counts == {"hello": 5, "hadoop": 2, "spark": 1, "flink": 1, "world": 1}
+
+
+def test_candy_reports_from_csv(spark, scratch):
+    from adlytics.plans import candy
+
+    os.makedirs(f"{scratch}/candy")
+    with open(f"{scratch}/candy/mnm.csv", "w") as fh:
+        fh.write("State,Color,Count\nCA,Red,10\nCA,Red,5\nCA,Blue,20\nTX,Red,7\n,Green,3\nTX,Blue,\n")
+    rows = candy.read_candy_csv(spark, f"{scratch}/candy")
+    assert dict(rows.dtypes) == {"State": "string", "Color": "string", "Count": "int"}
+    top = sorted((r.State, r.rank, r.Color, r.total) for r in candy.top_colors_by_state(rows).collect())
+    assert top == [("CA", 1, "Blue", 20), ("CA", 2, "Red", 15), ("TX", 1, "Red", 7)]
