@@ -54,3 +54,12 @@ def total_size(spark: SparkSession, path: str) -> int:
     """Bytes stored below ``path``."""
     fs, p = _fs(spark, path)
     return int(fs.getContentSummary(p).getLength())
+
+
+def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders holding a file that matches ``pattern`` (for example ``.../*/_SUCCESS``)."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    if found is None:
+        return []
+    return sorted(str(status.getPath().getParent()) for status in found)

@@ -16,6 +16,8 @@ sink.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adlytics.functions.text import split_tokens
 from adlytics.functions.time import floor_to_multiple, utc_datetime_string
 from adlytics.plans.ads import MILLIS, tag_clicks
-from adlytics.sources.fs import exists
+from adlytics.sources.fs import glob_parents
 from adlytics.streaming.changelog import BATCH, ChangelogTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -253,9 +255,10 @@ TREND_SCHEMA = "array<struct<time:string,clicks:bigint>>"
 def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, checkpoint: str,
                    horizon_ms: int = 60_000, step_ms: int = 10_000,
                    trigger: Trigger | None = None) -> StreamingQuery:
-    """Clicks per ``step_ms`` bucket of event time; after each batch the JSON file
-    at ``snapshot`` is replaced by the buckets of the last ``horizon_ms`` before
-    the end of the newest bucket, in time order.
+    """Clicks per ``step_ms`` bucket of event time; after each batch a new JSON
+    snapshot below ``snapshot`` replaces the previous one as current
+    (``read_trend``): the buckets of the last ``horizon_ms`` before the end of
+    the newest bucket, in time order.
 
     ``recent`` keeps, per batch, the bucket totals inside the horizon.  The
     next horizon's totals are the previous ones plus the batch's own bucket
@@ -283,23 +286,40 @@ def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, ch
             recent.write_batch(horizon, batch_id)
         finally:
             merged.unpersist()
-        render_trend(recent.read_batch(spark, batch_id), snapshot)
+        render_trend(recent.read_batch(spark, batch_id), snapshot, batch_id)
 
     return _start(stream_clicks(records), checkpoint, trigger, output_mode="append", each_batch=each)
 
 
-def render_trend(recent: DataFrame, snapshot: str) -> None:
-    """Replaces ``snapshot`` with a JSON array of the (few) recent bucket counts."""
+def render_trend(recent: DataFrame, snapshot: str, batch_id: int) -> None:
+    """Publishes the JSON array of the (few) recent bucket counts as the snapshot
+    of ``batch_id``; it supersedes the snapshots of earlier batches, which stay
+    in place (nothing is deleted)."""
+    spark = recent.sparkSession
+    if glob_parents(spark, f"{snapshot}/{BATCH}={batch_id}/attempt=*/_SUCCESS"):
+        return
     items = F.struct(utc_datetime_string(F.col("bucket_ms")).alias("time"), F.col("clicks"))
     rendered = recent.agg(F.to_json(F.sort_array(F.collect_list(items))).alias("value"))
-    rendered.coalesce(1).write.mode("overwrite").text(snapshot)
+    target = f"{snapshot}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
+    rendered.coalesce(1).write.mode("errorifexists").text(target)
+
+
+def latest_trend_file(spark: SparkSession, snapshot: str) -> str | None:
+    """The folder of the newest committed trend snapshot, if any."""
+    committed = glob_parents(spark, f"{snapshot}/{BATCH}=*/attempt=*/_SUCCESS")
+    if not committed:
+        return None
+    def batch_of(folder: str) -> int:
+        return int(re.search(rf"{BATCH}=(-?\d+)", folder).group(1))
+    return max(committed, key=batch_of)
 
 
 def read_trend(spark: SparkSession, snapshot: str) -> DataFrame:
     """The rows of the current trend snapshot (empty before the first batch)."""
-    if not exists(spark, snapshot):
+    latest = latest_trend_file(spark, snapshot)
+    if latest is None:
         return spark.createDataFrame([], "time STRING, clicks BIGINT")
-    parsed = spark.read.text(snapshot).select(F.explode(F.from_json("value", TREND_SCHEMA)).alias("r"))
+    parsed = spark.read.text(latest).select(F.explode(F.from_json("value", TREND_SCHEMA)).alias("r"))
     return parsed.select("r.time", "r.clicks")
 
 

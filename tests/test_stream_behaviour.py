@@ -103,8 +103,8 @@ def test_trend_snapshot(spark, scratch):
     feed.add(["not a click"])  # a made-up record that does not parse
     buckets = ChangelogTable(f"{scratch}/b", ["bucket_ms"], "bucket_ms BIGINT, clicks BIGINT")
     jobs.finish(jobs.ad_click_trend(_stream(spark, feed), buckets, f"{scratch}/snap", f"{scratch}/ck"))
-    text = "".join(open(os.path.join(f"{scratch}/snap", f)).read()
-                   for f in os.listdir(f"{scratch}/snap") if f.endswith(".txt"))
+    latest = jobs.latest_trend_file(spark, f"{scratch}/snap").removeprefix("file:")
+    text = "".join(open(os.path.join(latest, f)).read() for f in os.listdir(latest) if f.endswith(".txt"))
     assert json.loads(text) == []
     feed.add(clicks(2, "u", "A", ms=0) + clicks(1, "u", "A", ms=15_000) + clicks(4, "u", "B", ms=75_000))
     jobs.finish(jobs.ad_click_trend(_stream(spark, feed), buckets, f"{scratch}/snap", f"{scratch}/ck"))
@@ -268,3 +268,15 @@ def test_blacklist_rerun_of_a_written_batch_counts_once(spark, scratch):
     again = _blacklist_run(spark, scratch, feed)
     assert again == first
     assert first[0] == {"999": "stored", "u1": "stream"}
+
+
+def test_failed_attempts_are_ignored_and_kept(spark, scratch):
+    table = ChangelogTable(f"{scratch}/t", ["k"], "k STRING, n BIGINT")
+    rows = spark.createDataFrame([("a", 1)], "k string, n bigint")
+    # A crashed earlier attempt at batch 0: data files but no _SUCCESS marker.
+    leftover = f"{scratch}/t/batch=0/attempt=crashed"
+    rows.withColumn("n", F.lit(99).cast("bigint")).write.parquet(leftover)
+    os.remove(os.path.join(leftover, "_SUCCESS"))
+    table.write_batch(rows, 0)
+    assert [tuple(r) for r in table.totals(spark).collect()] == [("a", 1)]
+    assert os.path.isdir(leftover)
