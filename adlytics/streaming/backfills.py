@@ -127,7 +127,8 @@ def ad_blacklist_counts_job(spark: SparkSession, folder: str, threshold: int = 3
 
 
 def stream_join_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Records whose exact value arrives twice within one 3-second arrival window."""
+    """Repeated deliveries of a value within one 3-second arrival window, each
+    joined to the window's representative delivery of that value."""
     root = new_work_dir(spark, "repeated-deliveries")
     left, right = _records(spark, folder), _records(spark, folder)
     jobs.finish(jobs.repeated_deliveries(left, right, f"{root}/pairs", f"{root}/checkpoint"))
@@ -217,14 +218,5 @@ SELECT dt, user_id AS userid, ad_id AS adid, count(*)::BIGINT AS count FROM type
 WHERE NOT EXISTS (SELECT 1 FROM black_list b WHERE b.userid = t.user_id)
 GROUP BY 1, 2, 3"""
 
-STREAM_JOIN_SQL = """
-WITH r AS (SELECT *, epoch_ms(record_ts) // 3000 AS w FROM ad_click_feed WHERE value IS NOT NULL)
-SELECT make_timestamp(a.w * 3000 * 1000) AS window_start, a.value,
-       a.kafka_partition AS first_partition, a.record_offset AS first_offset,
-       b.kafka_partition AS second_partition, b.record_offset AS second_offset
-FROM r a JOIN r b ON a.value = b.value AND a.w = b.w
- AND (a.kafka_partition < b.kafka_partition
-      OR (a.kafka_partition = b.kafka_partition AND a.record_offset < b.record_offset))"""
-
 STREAM_REPLAY_SQL = """
 SELECT path, line_no, line, (dense_rank() OVER (ORDER BY path) - 1)::BIGINT AS batch_id FROM text_lines"""

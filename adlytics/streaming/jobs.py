@@ -412,14 +412,33 @@ def join_in_window(left: DataFrame, right: DataFrame, key: str, time_col: str, w
 
 def repeated_deliveries(left: DataFrame, right: DataFrame, path: str, checkpoint: str, width: str = "3 seconds",
                         watermark: str = "10 seconds", trigger: Trigger | None = None) -> StreamingQuery:
-    """Pairs of distinct records carrying the same value within one arrival window."""
-    joined = join_in_window(left, right, "value", "record_ts", width, watermark)
-    first = F.struct("l_kafka_partition", "l_record_offset")
-    second = F.struct("r_kafka_partition", "r_record_offset")
-    pairs = joined.where(first < second).select(
-        F.col("l_w.start").alias("window_start"), F.col("l_key").alias("value"),
-        F.col("l_kafka_partition").alias("first_partition"), F.col("l_record_offset").alias("first_offset"),
-        F.col("r_kafka_partition").alias("second_partition"), F.col("r_record_offset").alias("second_offset"),
+    """Every repeated delivery of a value within one arrival window, joined to
+    the window's representative delivery of that value.
+
+    ``left`` is reduced to one representative per (window, value) with
+    ``dropDuplicatesWithinWatermark``, so a value delivered k times in a window
+    yields k - 1 rows, never all pairs of its deliveries.
+    """
+    window = F.window("record_ts", width).alias("w")
+    firsts = (
+        left.withWatermark("record_ts", watermark)
+        .select(window, "value", "kafka_partition", "record_offset")
+        .dropDuplicatesWithinWatermark(["w", "value"])
+    )
+    later = right.withWatermark("record_ts", watermark).select(
+        window, "value", "kafka_partition", "record_offset"
+    )
+    f, r = firsts.alias("f"), later.alias("r")
+    same_record = (F.col("f.kafka_partition") == F.col("r.kafka_partition")) & (
+        F.col("f.record_offset") == F.col("r.record_offset")
+    )
+    joined = f.join(
+        r, (F.col("f.value") == F.col("r.value")) & (F.col("f.w") == F.col("r.w")) & ~same_record
+    )
+    pairs = joined.select(
+        F.col("f.w.start").alias("window_start"), F.col("f.value").alias("value"),
+        F.col("f.kafka_partition").alias("first_partition"), F.col("f.record_offset").alias("first_offset"),
+        F.col("r.kafka_partition").alias("second_partition"), F.col("r.record_offset").alias("second_offset"),
     )
     return _start(pairs, checkpoint, trigger, output_mode="append", path=path)
 

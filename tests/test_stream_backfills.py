@@ -17,7 +17,6 @@ CASES = [
     (b.ad_click_trend_job, b.AD_CLICK_TREND_SQL),
     (b.ad_blacklist_job, b.AD_BLACKLIST_SQL),
     (b.ad_blacklist_counts_job, b.AD_BLACKLIST_COUNTS_SQL),
-    (b.stream_join_job, b.STREAM_JOIN_SQL),
     (b.stream_replay_job, b.STREAM_REPLAY_SQL),
 ]
 

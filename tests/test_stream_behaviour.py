@@ -166,6 +166,23 @@ def test_transform_runs_per_batch(spark, scratch):
     assert got == sorted(want)
 
 
+def test_join_is_linear_in_the_deliveries_of_a_value(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    base = 1_700_000_001_000  # a multiple of 3 s: a window starts here
+    feed.add(["v"] * 4 + ["w", "w", "single"], arrival_ms=base)  # made-up repeated deliveries
+    left, right = _stream(spark, feed), _stream(spark, feed)
+    jobs.finish(jobs.repeated_deliveries(left, right, f"{scratch}/pairs", f"{scratch}/ck"))
+    rows = spark.read.parquet(f"{scratch}/pairs").collect()
+    by_value = {}
+    for r in rows:
+        by_value.setdefault(r.value, []).append(r)
+    # k deliveries of a value give k - 1 rows, all joined to one representative.
+    assert {v: len(rs) for v, rs in by_value.items()} == {"v": 3, "w": 1}
+    for rs in by_value.values():
+        assert len({r.first_offset for r in rs}) == 1
+        assert all(r.first_offset != r.second_offset for r in rs)
+
+
 def test_join_pairs_values_across_batches_in_one_window(spark, scratch):
     feed = RecordFiles(f"{scratch}/feed")
     base = 1_700_000_001_000  # a multiple of 3 s: a window starts here
