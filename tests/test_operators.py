@@ -104,3 +104,17 @@ def test_sorted_value_lists_match_brute_force(spark, rows):
         if v is not None:
             want[k].append(v)
     assert got == {k: sorted(vs) for k, vs in want.items()}
+
+
+def test_bounded_broadcast_checks_the_stored_size(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        probe = spark.range(1000).withColumnRenamed("id", "k")
+        lookup = spark.range(100).withColumnRenamed("id", "k")
+        small = probe.join(keyed.bounded_broadcast(lookup, max_bytes=1 << 20), "k")
+        large = probe.join(keyed.bounded_broadcast(lookup, max_bytes=10), "k")
+        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
+        assert small.count() == large.count() == 100
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
