@@ -76,3 +76,39 @@ def publish_kafka(records: DataFrame, bootstrap_servers: str, topic: str) -> Non
         .option("topic", topic)
         .save()
     )
+
+
+def publish_record_files(records: DataFrame, path: str, topic: str = "ad-clicks",
+                         partitions: int | None = None) -> None:
+    """Appends ``value`` rows to a folder of topic-record files, the layout
+    ``read_record_files`` streams.
+
+    Each Spark partition becomes a topic partition numbered by its index (pass
+    ``partitions`` to spread the rows over that many), offsets run 0, 1, 2, ...
+    within it, and ``record_ts`` is the time of publishing.  Publish to a new
+    folder, or with partition numbers that do not collide with earlier runs.
+    """
+    rows = records.repartition(partitions) if partitions else records
+    pid = F.spark_partition_id()
+    offset = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
+    out = rows.select(
+        F.lit(topic).alias("topic"),
+        pid.alias("kafka_partition"),
+        offset.alias("record_offset"),
+        F.current_timestamp().alias("record_ts"),
+        F.col("value").cast("string").alias("value"),
+    )
+    out.write.mode("append").parquet(path)
+
+
+def publish_stream_kafka(records: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
+                         trigger: dict | None = None):
+    """Publishes a stream of ``key``/``value`` rows to a Kafka topic (needs the
+    Spark Kafka connector)."""
+    writer = (
+        records.select("key", "value").writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+    )
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

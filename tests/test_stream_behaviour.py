@@ -297,3 +297,17 @@ def test_failed_attempts_are_ignored_and_kept(spark, scratch):
     table.write_batch(rows, 0)
     assert [tuple(r) for r in table.totals(spark).collect()] == [("a", 1)]
     assert os.path.isdir(leftover)
+
+
+def test_published_clicks_stream_back_as_the_same_clicks(spark, medium, scratch):
+    from adlytics.plans import ads
+    from adlytics.streaming.sources import publish_record_files
+
+    clicks_df = ads.parse_ad_clicks(spark.read.parquet(f"{medium}/ad_click_file.parquet"))
+    publish_record_files(ads.click_records(clicks_df), f"{scratch}/topic", partitions=4)
+    records = spark.read.parquet(f"{scratch}/topic")
+    assert records.select("kafka_partition", "record_offset").distinct().count() == records.count()
+    jobs.finish(jobs.ingest_clicks(read_record_files(spark, f"{scratch}/topic"), f"{scratch}/clicks",
+                                   f"{scratch}/ck"))
+    back = jobs.ingested(spark, f"{scratch}/clicks").select(*ads.CLICK_COLUMNS)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, clicks_df.collect()))
