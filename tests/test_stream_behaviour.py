@@ -311,3 +311,13 @@ def test_published_clicks_stream_back_as_the_same_clicks(spark, medium, scratch)
                                    f"{scratch}/ck"))
     back = jobs.ingested(spark, f"{scratch}/clicks").select(*ads.CLICK_COLUMNS)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, clicks_df.collect()))
+
+
+def test_topic_capture_resumes_after_the_last_committed_offset(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(["a", "b"])
+    jobs.finish(jobs.capture_records(_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck"))
+    feed.add(["c"])
+    jobs.finish(jobs.capture_records(_stream(spark, feed), f"{scratch}/out", f"{scratch}/ck"))
+    got = spark.read.parquet(f"{scratch}/out")
+    assert sorted((r.record_offset, r.value) for r in got.collect()) == [(0, "a"), (1, "b"), (2, "c")]
