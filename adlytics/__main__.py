@@ -39,8 +39,16 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("output", nargs="?", help="Parquet folder for the result")
     parser.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
     parser.add_argument("--master", default=None)
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
+                        help="a Spark setting, e.g. spark.checkpoint.dir=hdfs:///shared/ckpt (repeatable)")
     args = parser.parse_args(argv)
-    spark = build_session(f"adlytics-{args.job}", master=args.master)
+    extra = {}
+    for item in args.conf:
+        key, sep, value = item.partition("=")
+        if not sep:
+            parser.error(f"--conf needs KEY=VALUE, got {item!r}")
+        extra[key] = value
+    spark = build_session(f"adlytics-{args.job}", master=args.master, extra=extra)
     result = available[args.job](spark, args.folder)
     if args.show:
         result.show(args.show, truncate=False)

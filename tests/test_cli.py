@@ -11,3 +11,10 @@ def test_every_runner_is_listed():
 def test_runs_a_job_to_parquet(spark, small, scratch):
     assert main(["top_categories", small, f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == 10
+
+
+def test_rejects_a_malformed_setting(small):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["word_count", small, "--show", "1", "--conf", "no-equals-sign"])
