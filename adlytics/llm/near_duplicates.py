@@ -234,3 +234,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the documents: runs of three words, similarity of 0.85 or more."""
     return near_duplicates(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the first document of each group of near copies; rows and columns stay as they are.
+
+    Of rows that share a ``doc_id``, all or none stay.
+    """
+    copies = near_duplicates(docs, shingle_words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(copies, F.col("doc_id").cast("bigint") == F.col("_copy"), "left_anti")
