@@ -13,6 +13,7 @@ import functools
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,15 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from adlytics.llm.tokens import text_slices
-from adlytics.session import ship_package
+from adlytics.llm.tokens import prepare, text_slices
 from adlytics.tables import read_table
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same for text in Latin letters, for which the faster module will do.
+LATIN = "A-Za-zªµºÀ-ÖØ-öø-ʯ"
+LATIN_NUMBERS = "0-9²³¹¼-¾"
+LATIN_WORDS = re.compile(rf" ?[{LATIN}]+|'(?:s|t|re|ve|m|ll|d)| ?[{LATIN_NUMBERS}]+| ?[^\s{LATIN}{LATIN_NUMBERS}]+|\s+(?!\S)|\s+")
+NOT_LATIN = regex.compile(r"[^\x00-\x1b\x20-ʯ]")
 # Beyond these scripts, libraries differ in which new characters they count as letters.
 OTHER_SCRIPTS = regex.compile(r"[^\x00-ԯ]")
 NEVER = np.int64(1) << 40
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
+MATRIX_WIDTH = 32  # bytes of a word that is merged together with others
 
 
 def byte_letters() -> dict[str, int]:
@@ -67,6 +73,7 @@ class Coder:
         order = np.argsort(keys)
         self.pair_keys = np.append(keys[order], NEVER << 20)
         self.pair_ranks = np.append(np.array([r for r, _ in self.merges.values()], np.int64)[order], NEVER)
+        self.pair_made = np.append(np.array([m for _, m in self.merges.values()], np.int64)[order], 0)
         self.bytes_of = {i: token for token, i in vocabulary.items()}
         # A token that merging never produces from its own bytes must not be proposed.
         self.known = {token: i for token, i in vocabulary.items() if self.merge(token) == [i]}
@@ -81,7 +88,10 @@ class Coder:
             self.bytes_of[token["id"]] = token["content"].encode()
         names = sorted(self.special, key=len, reverse=True)
         self.special_names = regex.compile("|".join(map(regex.escape, names))) if names else None
-        self.cache: dict[str | int, list[int]] = {}
+        self.table = np.zeros(max(self.bytes_of) + 1, object)
+        for i, token in self.bytes_of.items():
+            self.table[i] = token
+        self.cache: dict[str | int, bytes] = {}
 
     def merge(self, word: bytes) -> list[int]:
         """Exact merging: always the pair of lowest rank, the leftmost one first."""
@@ -104,6 +114,40 @@ class Coder:
                     heapq.heappush(queue, (self.merges[pair][0], a, *pair))
         return [i for i in ids if i >= 0]
 
+    def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each pair's merge, or NEVER, and the token it makes."""
+        keys = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        at = np.searchsorted(self.pair_keys, keys)
+        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NEVER), self.pair_made[at]
+
+    def merge_all(self, words: list[bytes]) -> list[list[int]]:
+        """As ``merge`` for many words at once: in each round, every short word has one merge."""
+        short = np.array([i for i, w in enumerate(words) if len(w) <= MATRIX_WIDTH], np.int64)
+        result: list[list[int]] = [[] if len(w) <= MATRIX_WIDTH else self.merge(w) for w in words]
+        width = max([2, *(len(words[i]) for i in short)]) + 1
+        raw = np.frombuffer(b"".join(words[i].ljust(width, b"\0") for i in short), np.uint8).reshape(-1, width)
+        columns = np.arange(width)
+        filled = columns < np.array([len(words[i]) for i in short], np.int64)[:, None]
+        ids = np.where(filled, np.array(self.byte_ids, np.int64)[raw], -1)
+        ranks = np.full(ids.shape, NEVER)
+        ranks[:, :-1] = self._look_up(ids[:, :-1], ids[:, 1:])[0]
+        while len(short):
+            best = ranks.argmin(axis=1)
+            rows = np.arange(len(short))
+            done = ranks[rows, best] == NEVER
+            for i, own in zip(short[done].tolist(), ids[done].tolist()):
+                result[i] = own[: own.index(-1)]
+            short, ids, ranks, best = short[~done], ids[~done], ranks[~done], best[~done]
+            rows = rows[: len(short)]
+            made = self._look_up(ids[rows, best], ids[rows, best + 1])[1]
+            source = np.minimum(columns + (columns > best[:, None]), width - 1)
+            ids, ranks = np.take_along_axis(ids, source, 1), np.take_along_axis(ranks, source, 1)
+            ids[rows, best] = made
+            ranks[rows, best] = self._look_up(made, ids[rows, best + 1])[0]
+            before = np.flatnonzero(best > 0)
+            ranks[before, best[before] - 1] = self._look_up(ids[before, best[before] - 1], made[before])[0]
+        return result
+
     def propose(self, word: bytes) -> list[int]:
         """The longest known token at each position, from left to right."""
         known, longest, ids, start = self.known, self.longest, [], 0
@@ -152,15 +196,21 @@ class Coder:
         inside = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, back = np.unique(flat[inside] << 32 | flat[inside + 1], return_inverse=True)
         wrong = ~self.compatible(pairs >> 32, pairs & 0xFFFFFFFF)[back]
-        for i in np.unique(owner[inside[wrong]]):
-            proposals[i] = self.merge(raw[i])
-        self.cache.update(zip(words, proposals))
+        failed = np.unique(owner[inside[wrong]]).tolist()
+        for i, ids in zip(failed, self.merge_all([raw[i] for i in failed])):
+            proposals[i] = ids
+        joined = np.array([i for ids in proposals for i in ids], "<u4").tobytes()
+        end = 0
+        for word, ids in zip(words, proposals):
+            self.cache[word] = joined[end: (end := end + 4 * len(ids))]
 
     def words(self, text: str) -> list[str | int]:
         """The text cut into words; an added token in it comes as its id."""
         if self.special_names and (found := self.special_names.search(text)):
             name = found.group()
             return [*self.words(text[: found.start()]), self.special[name], *self.words_after(text, found.end())]
+        if not NOT_LATIN.search(text):
+            return LATIN_WORDS.findall(text)
         if OTHER_SCRIPTS.search(text):
             return [text[a:b] for _, (a, b) in _splitter().pre_tokenize_str(text)]
         return WORDS.findall(text)
@@ -174,21 +224,21 @@ class Coder:
             start = match.end()
         return found + self.words(text[start:])
 
-    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
-        """The token ids of each text."""
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        """The token ids of each text, as unsigned 32-bit little-endian numbers."""
         per_text = [self.words(text) for text in texts]
-        new = {w for words in per_text for w in words if w not in self.cache}
+        every = set().union(*per_text)
+        new = [w for w in every if w not in self.cache]
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache.clear()
-            new = {w for words in per_text for w in words}
-        self.cache.update((w, [w]) for w in new if isinstance(w, int))
+            new = list(every)
+        self.cache.update((w, w.to_bytes(4, "little")) for w in new if isinstance(w, int))
         self._encode_words([w for w in new if isinstance(w, str)])
-        cache = self.cache
-        return [np.array([i for w in words for i in cache[w]], np.uint32) for words in per_text]
+        return [b"".join(map(self.cache.__getitem__, words)) for words in per_text]
 
-    def decode(self, ids: np.ndarray) -> str:
+    def decode(self, ids: bytes) -> str:
         """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return b"".join(self.table[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
 
 
 @functools.lru_cache(maxsize=1)
@@ -215,29 +265,29 @@ def encode_column(spark: SparkSession, text: Column, tokenizer: str) -> Column:
     ``tokenizer`` is the content of a tokenizer file.  A NULL or empty text has
     no tokens.  Added tokens found in a text become their own ids.
     """
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     @pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = coder(shared.value)
         for texts in batches:
-            ids = [x for part in text_slices([texts.to_frame("text")]) for x in own.encode(part["text"])]
-            yield pd.Series([x.astype("<u4").tobytes() for x in ids], dtype=object)
+            parts = text_slices([texts.to_frame("text")], max_chars=1 << 20)
+            yield pd.Series([ids for part in parts for ids in own.encode(part["text"])], dtype=object)
 
     return encode.asNondeterministic()(text)
 
 
 def decode_column(spark: SparkSession, token_ids: Column, tokenizer: str) -> Column:
     """The texts of token ids made by ``encode_column``; NULL gives an empty text."""
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     @pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = coder(shared.value)
         for ids in batches:
-            yield pd.Series([own.decode(np.frombuffer(x or b"", "<u4")) for x in ids], dtype=object)
+            yield pd.Series([own.decode(x or b"") for x in ids], dtype=object)
 
     return decode.asNondeterministic()(token_ids)
 

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from adlytics.session import checkpoint_root, ship_package
+from adlytics.session import checkpoint_root
+from adlytics.llm.tokens import prepare
 from adlytics.tables import read_table
 
 #: Lower-cases A-Z and turns every ASCII byte that isn't a letter or digit into a space.
@@ -180,7 +181,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     ``docs`` is replaced.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     checkpoint_root(spark)
     kind = "n_words bigint, n_hit bigint, items array<string>, runs array<struct<start:int,end:int>>"
     found = docs.withColumn("match", F.lit(None).cast(f"struct<{', '.join(':'.join(x.split(' ', 1)) for x in kind.split(', '))}>"))

@@ -19,8 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm.tokens import text_slices, word_hashes
-from adlytics.session import new_work_dir, ship_package
+from adlytics.llm.tokens import prepare, text_slices, word_hashes
+from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
 DEPTH = 5  # bytes of context
@@ -212,7 +212,7 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def corpus_counts(docs: DataFrame) -> DataFrame:
     """``(kind, key, n)`` over all ``docs (text)``: bytes with their contexts ("gram") and hashed words ("word")."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     path = new_work_dir(spark, "corpus-counts")
     docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).mapInPandas(_count, "kind string, key bigint, n bigint") \
         .groupBy("kind", "key").agg(F.sum("n").alias("n")).write.partitionBy("kind").parquet(path)
@@ -248,7 +248,7 @@ def score_texts(docs: DataFrame, tree: ContextTree, counts: DataFrame) -> DataFr
     repeated rows are scored like others.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     words = counts.where("kind = 'word'").select("key", "n")
     total, distinct, texts = (int(x or 0) for x in (
         *words.agg(F.sum("n"), F.count(F.lit(1))).first(),

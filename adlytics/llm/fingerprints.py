@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from adlytics.llm.tokens import shingle_sets, spans, text_slices
-from adlytics.session import ship_package
+from adlytics.llm.tokens import prepare, shingle_sets, spans, text_slices
 from adlytics.tables import read_table
 
 SHINGLE = 5  # words
@@ -114,7 +113,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     empty; a text without words has an empty fingerprint.  Repeated rows follow
     one another.  The order of NULL and equal ids is that of ``with_next``.
     """
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = None

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.llm.graph import connected_components
-from adlytics.llm.tokens import mix, shingle_sets, spans, text_slices
-from adlytics.session import new_work_dir, ship_package
+from adlytics.llm.tokens import mix, prepare, shingle_sets, spans, text_slices
+from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
 BAND_ROWS = 5
@@ -116,7 +116,7 @@ def near_duplicates(
     count as one document.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     bands = bands_needed(percent, miss)
     least = fewest_matches(bands * BAND_ROWS, percent, miss)

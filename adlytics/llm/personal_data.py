@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from adlytics.llm.tokens import mix, spans, text_slices, word_hashes
-from adlytics.session import new_work_dir, ship_package
+from adlytics.llm.tokens import mix, prepare, spans, text_slices, word_hashes
+from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -113,7 +113,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     support, which counts different values.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,8 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from adlytics.llm.tokens import spans, text_slices, word_hashes
-from adlytics.session import ship_package
+from adlytics.llm.tokens import prepare, spans, text_slices, word_hashes
 from adlytics.tables import read_table
 
 WORD_BITS = 14
@@ -123,7 +122,7 @@ def fit_quality(labelled: DataFrame, max_rows: int = FIT_ROWS) -> FactorisationM
     Only the fit is bounded: with more than ``max_rows`` rows, an even sample
     of about that many, chosen by a hash of the text, is gathered as features.
     """
-    ship_package(labelled.sparkSession)
+    prepare(labelled.sparkSession)
     usable = labelled.where("label in (0, 1)").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
     total = usable.count()
     if total > max_rows:
@@ -147,7 +146,7 @@ def fit_quality(labelled: DataFrame, max_rows: int = FIT_ROWS) -> FactorisationM
 
 def quality_column(spark: SparkSession, text: Column, model: FactorisationMachine) -> Column:
     """The probability that ``text`` is of good quality; a NULL text counts as an empty one."""
-    ship_package(spark)
+    prepare(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @pandas_udf("double")

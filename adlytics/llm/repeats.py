@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm.tokens import MIX, text_slices
-from adlytics.session import new_work_dir, ship_package
+from adlytics.llm.tokens import MIX, prepare, text_slices
+from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
 LENGTH = 100  # bytes of a string that counts as repeated
@@ -84,7 +84,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     of their texts, and equal rows count as one; NULL ids come first.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare(spark)
     docs = docs.select(
         F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("doc"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),

@@ -6,10 +6,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
 
+from adlytics.session import ship_package
+
+#: Bytes of rows that Spark hands to Python at a time, if the session doesn't say.
+BATCH_BYTES = "16m"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def prepare(spark: SparkSession) -> None:
+    """Gets a session ready for Python tasks over texts: they find this package, and get long texts in small batches."""
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) in (None, str(2**31 - 1), str(2**63 - 1)):
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pd.DataFrame], column: str = "text", max_chars: int = 4 << 20) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` in frames whose texts hold about ``max_chars``
     characters, so that a task's memory does not depend on how long texts are.

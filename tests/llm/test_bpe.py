@@ -29,7 +29,7 @@ def test_same_ids_and_texts_as_the_library(library):
     own = bpe.coder(bpe.read_tokenizer(PATH))
     for text, ids in zip(texts, own.encode(texts)):
         expected = library.encode(text, add_special_tokens=False).ids
-        assert ids.tolist() == expected, text[:80]
+        assert np.frombuffer(ids, "<u4").tolist() == expected, text[:80]
         assert own.decode(ids) == library.decode(expected, skip_special_tokens=False)
 
 
