@@ -35,7 +35,7 @@ NOT_LATIN = regex.compile(r"[^\x00-\x1b\x20-ʯ]")
 # Beyond these scripts, libraries differ in which new characters they count as letters.
 OTHER_SCRIPTS = regex.compile(r"[^\x00-ԯ]")
 NEVER = np.int64(1) << 40
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 MATRIX_WIDTH = 32  # bytes of a word that is merged together with others
 
 
@@ -88,9 +88,6 @@ class Coder:
             self.bytes_of[token["id"]] = token["content"].encode()
         names = sorted(self.special, key=len, reverse=True)
         self.special_names = regex.compile("|".join(map(regex.escape, names))) if names else None
-        self.table = np.zeros(max(self.bytes_of) + 1, object)
-        for i, token in self.bytes_of.items():
-            self.table[i] = token
         self.cache: dict[str | int, bytes] = {}
 
     def merge(self, word: bytes) -> list[int]:
@@ -236,9 +233,22 @@ class Coder:
         self._encode_words([w for w in new if isinstance(w, str)])
         return [b"".join(map(self.cache.__getitem__, words)) for words in per_text]
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
-        return b"".join(self.table[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
+
+@functools.lru_cache(maxsize=2)
+def token_table(file_text: str) -> np.ndarray:
+    """The bytes of each token of a tokenizer file."""
+    spec, letters = json.loads(file_text), byte_letters()
+    tokens = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    tokens |= {token["id"]: token["content"].encode() for token in spec.get("added_tokens") or []}
+    table = np.zeros(max(tokens) + 1, object)
+    for i, token in tokens.items():
+        table[i] = token
+    return table
+
+
+def decode_ids(table: np.ndarray, ids: bytes) -> str:
+    """The text of token ids; bytes that aren't UTF-8 become replacement characters."""
+    return b"".join(table[np.frombuffer(ids, "<u4")].tolist()).decode("utf-8", "replace")
 
 
 @functools.lru_cache(maxsize=1)
@@ -272,7 +282,7 @@ def encode_column(spark: SparkSession, text: Column, tokenizer: str) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = coder(shared.value)
         for texts in batches:
-            parts = text_slices([texts.to_frame("text")], max_chars=1 << 20)
+            parts = text_slices([texts.to_frame("text")], max_chars=1 << 18)
             yield pd.Series([ids for part in parts for ids in own.encode(part["text"])], dtype=object)
 
     return encode.asNondeterministic()(text)
@@ -285,9 +295,9 @@ def decode_column(spark: SparkSession, token_ids: Column, tokenizer: str) -> Col
 
     @pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = coder(shared.value)
+        table = token_table(shared.value)
         for ids in batches:
-            yield pd.Series([own.decode(x or b"") for x in ids], dtype=object)
+            yield pd.Series([decode_ids(table, x or b"") for x in ids], dtype=object)
 
     return decode.asNondeterministic()(token_ids)
 

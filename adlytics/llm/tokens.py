@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from adlytics.session import ship_package
 
 #: Bytes of rows that Spark hands to Python at a time, if the session doesn't say.
-BATCH_BYTES = "16m"
+BATCH_BYTES = "8m"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 

@@ -27,10 +27,11 @@ def odd_texts() -> list[str]:
 def test_same_ids_and_texts_as_the_library(library):
     texts = odd_texts()
     own = bpe.coder(bpe.read_tokenizer(PATH))
+    table = bpe.token_table(bpe.read_tokenizer(PATH))
     for text, ids in zip(texts, own.encode(texts)):
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(ids, "<u4").tolist() == expected, text[:80]
-        assert own.decode(ids) == library.decode(expected, skip_special_tokens=False)
+        assert bpe.decode_ids(table, ids) == library.decode(expected, skip_special_tokens=False)
 
 
 def test_pairs_are_compatible_exactly_if_merging_keeps_them():
