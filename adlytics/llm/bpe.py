@@ -77,9 +77,10 @@ class Coder:
         self.bytes_of = {i: token for token, i in vocabulary.items()}
         # A token that merging never produces from its own bytes must not be proposed.
         self.known = {token: i for token, i in vocabulary.items() if self.merge(token) == [i]}
-        self.longest: dict[bytes, int] = {}
+        self.longest: dict[bytes, int] = {}  # by their first three bytes
         for token in self.known:
-            self.longest[token[:2]] = max(self.longest.get(token[:2], 1), len(token))
+            if len(token) > 2:
+                self.longest[token[:3]] = max(self.longest.get(token[:3], 0), len(token))
         self.special = {}
         for token in spec.get("added_tokens") or []:
             if token.get("single_word") or token.get("lstrip") or token.get("rstrip"):
@@ -149,7 +150,7 @@ class Coder:
         """The longest known token at each position, from left to right."""
         known, longest, ids, start = self.known, self.longest, [], 0
         while start < len(word):
-            end = min(len(word), start + longest.get(word[start: start + 2], 1))
+            end = min(len(word), start + longest.get(word[start: start + 3], 2))
             while end > start + 1 and word[start:end] not in known:
                 end -= 1
             ids.append(known[word[start:end]])
