@@ -112,7 +112,7 @@ def near_duplicates(
     ``kept`` (whether that is the document itself).
 
     A NULL or blank text has no shingles and is linked with nothing.  Rows
-    with a NULL ``doc_id`` are kept unlinked.  Rows that share a ``doc_id``
+    with a NULL ``doc_id`` are always kept.  Rows that share a ``doc_id``
     count as one document.  Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -153,8 +153,7 @@ def near_duplicates(
     mixed = labelled.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")
     ).where("low < high and n > 2").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    rest = _across(labelled.join(mixed, "band"), minima, least).join(pairs, ["a", "b"], "left_anti")
-    more = stored(_confirmed(rest, docs, shingle_words, percent), "near-links")
+    more = stored(_across(stored(labelled.join(mixed, "band"), "near-mixed"), minima, docs, shingle_words, percent, least), "near-links")
     if not more.isEmpty():
         components = stored(connected_components(links.unionByName(more)), "near-components")
 
@@ -185,33 +184,42 @@ def _survivors(pairs: DataFrame, minima: DataFrame, least: list[int]) -> DataFra
     return both.mapInPandas(compare, "a bigint, b bigint").distinct()
 
 
-def _across(rows: DataFrame, minima: DataFrame, least: list[int]) -> DataFrame:
-    """Surviving pairs from different components within each bucket.
+def _across(rows: DataFrame, minima: DataFrame, docs: DataFrame, size: int, percent: int, least: list[int]) -> DataFrame:
+    """Confirmed links between different components within each bucket.
 
     A bucket's rows are dealt to blocks of bounded size, and each pair of
-    blocks is compared in a task of its own.
+    blocks is compared in a task of its own, down to the full shingle sets.
+    Components that are linked there count as one from then on, so a task
+    returns fewer links than it has documents.
     """
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         values = _matrix(group["minima"])
-        ids, component, block = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
+        ids, block, sets = (group[c].to_numpy() for c in ("doc_id", "block", "shingles"))
+        component = group["component"].to_numpy().copy()
         one_block = group["first"].iloc[0] == group["second"].iloc[0]
         found = []
         for i in range(len(group)):
             other = np.flatnonzero((component != component[i]) & ((ids > ids[i]) if one_block else (block > block[i])))
             near = other[similar(np.broadcast_to(values[i], (len(other), values.shape[1])), values[other], least)]
-            found.append(np.stack([np.maximum(ids[near], ids[i]), np.minimum(ids[near], ids[i])], axis=1))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+            for j in near:
+                if component[i] == component[j]:
+                    continue
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                    component[component == component[j]] = component[i]
+                    found.append((ids[i], ids[j]))
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).select(
         "band", "doc_id", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).select("band", "doc_id", "component", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    return dealt.join(minima, "doc_id").groupBy("band", "first", "second").applyInPandas(compare, "a bigint, b bigint").distinct()
+    full = _full_sets(docs, rows.select("doc_id").distinct(), size)
+    return dealt.join(minima.join(full, "doc_id"), "doc_id").groupBy("band", "first", "second").applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs that reach the threshold on their full shingle sets."""
-    pairs = pairs.checkpoint()
+def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, shingles)`` for the ids in ``wanted``."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in text_slices(batches):
@@ -220,8 +228,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
                 "doc_id": batch["doc_id"].to_numpy(), "shingles": np.split(shingles.view(np.int64), np.cumsum(counts)[:-1]),
             })
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "doc_id bigint, shingles array<bigint>")
+    return docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "doc_id bigint, shingles array<bigint>")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs that reach the threshold on their full shingle sets."""
+    pairs = pairs.checkpoint()
+    full = _full_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), size)
     common = F.size(F.array_intersect("left", "right"))
     return (
         pairs.join(full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("left")), "a")
