@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.session import new_work_dir
+from adlytics.llm.tokens import stored
 from adlytics.tables import read_table
 
 RARITY_BITS = 16  # words are counted in this many (as a power of 2) groups
@@ -56,14 +56,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     fewer than ``min_words`` distinct words match nothing.  ``removed`` holds
     the line numbers, from 0; documents that lose no line have no row.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        path = new_work_dir(spark, name)
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
     lines = _lines(docs)
     levels = _rarity(lines)
     # A word's hash below its level: the order of the numbers is that of rarity.

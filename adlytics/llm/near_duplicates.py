@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.llm.graph import connected_components
-from adlytics.llm.tokens import mix, prepare, shingle_sets, spans, text_slices
-from adlytics.session import new_work_dir
+from adlytics.llm.tokens import mix, prepare, shingle_sets, spans, stored, text_slices
 from adlytics.tables import read_table
 
 BAND_ROWS = 5
@@ -121,11 +120,6 @@ def near_duplicates(
     bands = bands_needed(percent, miss)
     least = fewest_matches(bands * BAND_ROWS, percent, miss)
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        path = new_work_dir(spark, name)
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
     sketch = stored(sketches(docs, shingle_words, bands), "near-sketches")
     usable = sketch.where("n_shingles > 0 and doc_id is not null")
     classes = stored(usable.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("doc_id")), "near-classes")

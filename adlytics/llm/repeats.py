@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm.tokens import MIX, prepare, text_slices
-from adlytics.session import new_work_dir
+from adlytics.llm.tokens import MIX, prepare, stored, text_slices
 from adlytics.tables import read_table
 
 LENGTH = 100  # bytes of a string that counts as repeated
@@ -91,11 +90,6 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     )
     own = docs.select("doc.*", "text")
 
-    def stored(frame: DataFrame, name: str) -> DataFrame:
-        path = new_work_dir(spark, name)
-        frame.write.parquet(path)
-        return spark.read.schema(frame.schema).parquet(path)
-
     # First round: anchors whose name is unique hold no repeated string.
     found = own.mapInPandas(_stretches, "anchor bigint, whole bigint, doc_id bigint, text_hash bigint, start int, size int")
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")

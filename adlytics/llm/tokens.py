@@ -6,9 +6,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from adlytics.session import ship_package
+from adlytics.session import new_work_dir, ship_package
 
 #: Bytes of rows that Spark hands to Python at a time, if the session doesn't say.
 BATCH_BYTES = "8m"
@@ -23,6 +23,20 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written to a new folder below the checkpoint folder and read from there.
+
+    What comes after survives the loss of executors without repeating the work
+    before.  Spark removes the shuffle files of finished work when the driver
+    collects garbage, so that is asked for here.
+    """
+    spark = frame.sparkSession
+    path = new_work_dir(spark, name)
+    frame.write.parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def text_slices(batches: Iterable[pd.DataFrame], column: str = "text", max_chars: int = 4 << 20) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` in frames whose texts hold about ``max_chars``
     characters, so that a task's memory does not depend on how long texts are.
