@@ -27,8 +27,8 @@ DEPTH = 5  # bytes of context
 EDGE = 255  # stands for the end of a text and for what comes before its start; no UTF-8 text has it
 PARTS = 1 << 18  # a context that makes up less than this part of the corpus is too rare for the model
 FREQUENT = 1 << 21  # words that make up at least this part of the corpus are looked up, others joined
-SLOTS = 22  # size of the look-up table, as a power of 2
-HELD_KEYS = 3 << 20  # counts that a task gathers before it passes them on
+SLOTS = 21  # size of the look-up table, as a power of 2
+HELD_KEYS = 3 << 19  # counts that a task gathers before it passes them on
 
 
 def grams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
