@@ -197,5 +197,6 @@ def _trusted_patterns(found: DataFrame, docs: DataFrame) -> dict[int, tuple[floa
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """How much personal data of each kind every document holds, and where."""
     joined = lambda name: F.array_join(F.transform(name, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     return find_personal_data(read_table(spark, folder, "documents")).select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -37,3 +37,11 @@ def test_patterns_find_identifiers_of_other_forms(spark):
     assert spans[100] == [("phone", 9, 21)] and spans[101] == [] and spans[102] == []
     assert spans[103] == p.known(docs[-1][1]) and len(spans[103]) == 3
     assert p.find_personal_data(frame.limit(0)).count() == 0
+
+
+def test_documents_report_their_known_forms(spark, small):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    for row in p.personal_data_job(spark, small).collect():
+        base = plain(texts[row.doc_id])
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(kind == k for kind, _, _ in base) for k in p.KINDS]
+        assert {":".join(map(str, span)) for span in base} <= set(row.spans.split(","))
