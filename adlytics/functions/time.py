@@ -17,7 +17,7 @@ MAX_EPOCH_MILLIS = 9_223_372_036_854_775
 
 def is_integer_text(c: Column) -> Column:
     """True when the text is an optional minus sign followed by digits."""
-    return F.coalesce(c.rlike(r"^-?[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(r"^-?[0-9]+\z"), F.lit(False))
 
 
 def epoch_day_string(epoch_ms: Column) -> Column:

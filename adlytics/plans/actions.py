@@ -73,7 +73,7 @@ def action_events(lines: DataFrame, independent: bool = False, line_col: str = "
     payments.  With ``independent`` a line counts under every action it carries.
     Repeated ids in a list count again.
     """
-    raw = action_fields(lines, line_col).where("valid")
+    raw = action_fields(lines, line_col)
     is_click = F.col("f6") != NO_CLICK
     has_orders = F.col("f8") != NO_LIST
     has_pays = F.col("f10") != NO_LIST
@@ -91,6 +91,8 @@ def action_events(lines: DataFrame, independent: bool = False, line_col: str = "
         )
     else:
         items = F.when(is_click, clicks).when(has_orders, orders).when(has_pays, pays).otherwise(empty)
+    # Tested here and not in a filter, for which Spark would split each line once more.
+    items = F.when(F.col("valid"), items)
     return raw.select("session_id", F.explode(items).alias("item")).select(
         "session_id", F.col("item.category").alias("category"), F.col("item.action").alias("action")
     )

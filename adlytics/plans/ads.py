@@ -38,7 +38,7 @@ def click_columns(value: Column, unit: str) -> list[Column]:
     number = first.try_cast("bigint")
     limit = MAX_EPOCH_SECONDS if unit == SECONDS else MAX_EPOCH_MILLIS
     valid = F.coalesce(
-        holds_fields(tokens, 5) & is_integer_text(first) & number.isNotNull() & (F.abs(number) <= limit),
+        holds_fields(tokens, 5) & is_integer_text(first) & number.isNotNull() & number.between(-limit, limit),
         F.lit(False),
     )
     epoch_ms = number * F.lit(1000) if unit == SECONDS else number

@@ -93,7 +93,8 @@ def blog_load_declared(spark: SparkSession, json_path: str, path: str) -> Quaran
 def sink_text_lines(candy: DataFrame, path: str) -> DataFrame:
     """Writes ``(State,Color,Count)`` lines as a text folder and reads them back."""
     write_text_lines(tuple_lines(candy), path)
-    return candy.sparkSession.read.text(path)
+    # A value may hold a carriage return, which doesn't end the line.
+    return candy.sparkSession.read.text(path, lineSep="\n")
 
 
 def partition_by_rule(candy: DataFrame, path: str, rule: Mapping[str, int] | None = None,

@@ -111,7 +111,10 @@ def ad_blacklist_job(spark: SparkSession, folder: str, threshold: int = 30) -> D
     root = new_work_dir(spark, "blacklist")
     tables = jobs.BlacklistTables.at(root)
     stored = read_table(spark, folder, "black_list")
-    jobs.finish(jobs.ad_blacklist(_records(spark, folder), stored, tables, f"{root}/checkpoint", threshold))
+    jobs.finish(jobs.ad_blacklist(
+        _records(spark, folder), stored, tables, f"{root}/checkpoint", threshold,
+        load_stored=lambda session: read_table(session, folder, "black_list"),
+    ))
     return tables.final_black_list(spark)
 
 
@@ -122,7 +125,10 @@ def ad_blacklist_counts_job(spark: SparkSession, folder: str, threshold: int = 3
     root = new_work_dir(spark, "blacklist-counts")
     tables = jobs.BlacklistTables.at(root)
     stored = read_table(spark, folder, "black_list")
-    jobs.finish(jobs.ad_blacklist(_records(spark, folder), stored, tables, f"{root}/checkpoint", threshold))
+    jobs.finish(jobs.ad_blacklist(
+        _records(spark, folder), stored, tables, f"{root}/checkpoint", threshold,
+        load_stored=lambda session: read_table(session, folder, "black_list"),
+    ))
     return tables.user_ad_count.current(spark)
 
 

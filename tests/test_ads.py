@@ -89,3 +89,9 @@ def test_published_records_parse_back_to_the_same_clicks(spark, medium):
     spaced = clicks.where(F.concat_ws("", *[F.col(c) for c in ads.CLICK_COLUMNS[1:]]).contains(" "))
     assert spaced.count() == 0
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, clicks.collect()))
+
+
+def test_extreme_times_and_line_breaks_are_rejected(spark):
+    values = ["-9223372036854775808 area city 1 2", "1772409600000\n area city 1 2", "1772409600000 area city 1 2"]
+    rows = ads.feed_clicks(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert [r.epoch_ms for r in rows] == [1772409600000]

@@ -90,13 +90,18 @@ def test_word_count_from_text_files(spark, scratch):
     from adlytics.plans import words
 
     os.makedirs(f"{scratch}/texts")
-    # Five two-word lines made up for the test, in two files.
-    with open(f"{scratch}/texts/a.txt", "w") as fh:
-        fh.write("hello spark\nhello hadoop\nhello flink\n")
-    with open(f"{scratch}/texts/b.txt", "w") as fh:
-        fh.write("hello hadoop\nhello world")
+    # Text made up for the test.
+    with open(f"{scratch}/texts/one.txt", "w") as fh:
+        fh.write("rain falls on rain\n\nthe  harbour\n")
+    with open(f"{scratch}/texts/two.txt", "w") as fh:
+        fh.write("harbour lights, harbour bells")
     counts = {r.word: r["count"] for r in words.word_count_files(spark, f"{scratch}/texts").collect()}
-    assert counts == {"hello": 5, "hadoop": 2, "spark": 1, "flink": 1, "world": 1}
+    assert counts == {"rain": 2, "falls": 1, "on": 1, "the": 1, "": 2, "harbour": 3, "lights,": 1, "bells": 1}
+
+
+def test_text_lines_keep_carriage_returns(spark, scratch):
+    candy = spark.createDataFrame([("CA", "Re\rd", 1)], "State string, Color string, Count int")
+    assert [r.value for r in loads.sink_text_lines(candy, f"{scratch}/lines").collect()] == ["(CA,Re\rd,1)"]
 
 
 def test_candy_reports_from_csv(spark, scratch):
