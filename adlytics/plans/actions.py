@@ -111,6 +111,18 @@ def category_action_counts(lines: DataFrame, independent: bool = False) -> DataF
     return _action_counts(action_events(lines, independent), ["category"])
 
 
+def stacked_action_counts(lines: DataFrame) -> DataFrame:
+    """One row for each category and kind of action that occurs for it.
+
+    The count is in its own column and the other two hold 0.  A line counts
+    under every action it carries.
+    """
+    names = ["clicks", "orders", "pays"]
+    rows = F.array(*[F.struct(*[(F.col(n) if n == own else F.lit(0).cast("bigint")).alias(n) for n in names]) for own in names])
+    stacked = category_action_counts(lines, independent=True).select("category", F.explode(rows).alias("row")).select("category", "row.*")
+    return stacked.where(F.greatest(*names) > 0)
+
+
 def _category_order() -> list[Column]:
     return [F.desc("clicks"), F.desc("orders"), F.desc("pays"), F.asc("category")]
 
@@ -319,3 +331,8 @@ FLATTEN_MIXED_SQL = f"WITH {_FIELDS_SQL}, {_ELSE_IF_EVENTS_SQL} SELECT session_i
 SEARCH_TEXT_SQL = "SELECT line FROM visit_log WHERE contains(line, 'café')"
 
 DISTINCT_ROWS_SQL = "SELECT DISTINCT line FROM visit_log"
+
+
+def stacked_action_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Click, order and payment counts of every category, one kind a row."""
+    return stacked_action_counts(read_table(spark, folder, "visit_log"))

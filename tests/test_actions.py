@@ -104,3 +104,14 @@ def test_search_empty_query_matches_everything(spark):
     lines = _lines(spark, ["a", "", "café"])
     assert actions.search_text(lines, "").count() == 3
     assert actions.search_text(lines, "Café").count() == 0
+
+
+def test_stacked_counts_add_up_to_the_counts_of_each_category(spark, medium):
+    lines = spark.read.parquet(f"{medium}/visit_log.parquet")
+    names = ["clicks", "orders", "pays"]
+    rows = actions.stacked_action_counts(lines).collect()
+    assert all(sum(r[n] > 0 for n in names) == 1 for r in rows)
+    for total in actions.category_action_counts(lines, independent=True).collect():
+        own = [r for r in rows if r.category == total.category]
+        assert len(own) == sum(total[n] > 0 for n in names)
+        assert [sum(r[n] for r in own) for n in names] == [total[n] for n in names]
