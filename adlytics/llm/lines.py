@@ -23,13 +23,13 @@ def word_set(line: Column) -> Column:
     return F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w)))
 
 
-def _rarity(lines: DataFrame) -> Column:
+def _rarity(docs: DataFrame) -> Column:
     """For each group of words, a number that grows with how often they occur in all lines.
 
     The array has a fixed size, whatever the number of words.
     """
     counts = (
-        lines.select(F.explode(F.split("line", " ")).alias("w")).groupBy(F.pmod(F.xxhash64("w"), F.lit(1 << RARITY_BITS)).alias("group"))
+        docs.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("w")).groupBy(F.pmod(F.xxhash64("w"), F.lit(1 << RARITY_BITS)).alias("group"))
         .agg(F.least(F.lit(127), F.floor(F.log2(F.count(F.lit(1))) * 4)).cast("int").alias("level"))
     )
     table = [0] * (1 << RARITY_BITS)
@@ -44,7 +44,8 @@ def _needed(size: Column, percent: int) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """One row a line; equal lines have the same ``id``."""
+    return docs.select("doc_id", "text", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("id", F.xxhash64("line"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
@@ -52,30 +53,34 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
 
     A line matches another if the Jaccard similarity of their word sets is
     ``percent`` or more.  Earlier means a smaller ``doc_id`` (NULL comes first),
-    then a smaller hash of the text, then a smaller line number.  Lines with
-    fewer than ``min_words`` distinct words match nothing.  ``removed`` holds
-    the line numbers, from 0; documents that lose no line have no row.
+    then a smaller line number, then, for documents that share an id, a smaller
+    hash of the line and of the text.  Lines with fewer than ``min_words`` distinct words
+    match nothing.  ``removed`` holds the line numbers, from 0; documents that
+    lose no line have no row.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
-    lines = _lines(docs)
-    levels = _rarity(lines)
+    levels = _rarity(docs)
     # A word's hash below its level: the order of the numbers is that of rarity.
     by_rarity = F.sort_array(F.transform(word_set(F.col("line")), lambda w: F.shiftleft(
         F.get(levels, F.pmod(w, F.lit(1 << RARITY_BITS)).cast("int")), 56) + F.shiftrightunsigned(w, 8)))
     size = F.size("words")
     bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(w, F.lit(64)).cast("int"))))
-    sets = stored(
-        lines.select(F.struct("doc_id", "text_hash", "line_no").alias("place"), by_rarity.alias("words")).select(
-            "place", F.xxhash64("words").alias("set"), size.alias("size"), bits.alias("bits"),
-            F.slice("words", F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"),
-        ),
+    # Equal lines count once from here on, by their first place.
+    distinct = stored(
+        _lines(docs).select("id", "doc_id", "line_no", F.xxhash64("text").alias("text_hash"), by_rarity.alias("words")).where(size >= min_words)
+        .select("id", F.struct("doc_id", "line_no", "text_hash").alias("place"), F.struct(
+            size.alias("size"), bits.alias("bits"), F.slice("words", F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"),
+        ).alias("about"))
+        .groupBy("id").agg(F.min("place").alias("place"), F.first("about").alias("about")).select("id", "place", "about.*"),
         "lines",
-    ).where(F.col("size") >= min_words)
-    # Equal sets count once from here on, by their first place.
-    distinct = stored(sets.groupBy("set", "size", "bits", "first_words").agg(F.min("place").alias("place")), "line-sets")
-    entries = distinct.select("set", "size", "bits", "place", F.posexplode("first_words").alias("at", "word"))
+    )
+    entries = distinct.select("id", "size", "bits", "place.doc_id", "place.line_no", F.posexplode("first_words").alias("at", "word"))
+
+    def earlier(a: str, b: str) -> Column:
+        """Whether line ``a`` comes before line ``b``."""
+        return F.struct(f"{a}.doc_id", f"{a}.line_no", f"{a}.id") < F.struct(f"{b}.doc_id", f"{b}.line_no", f"{b}.id")
 
     def close(a: str, b: str) -> Column:
         """Whether sizes, the places of the shared word and the bitmaps allow the similarity."""
@@ -87,36 +92,36 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
         )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The later sets of pairs that match on all their words."""
+        """The later lines of pairs that match on all their words."""
         pairs = stored(pairs.distinct(), "line-pairs")
         if pairs.isEmpty():
-            return pairs.select(F.col("later").alias("set"))
-        places = pairs.select(F.explode(F.array("later_place", "earlier_place")).alias("p")).select("p.*").distinct()
-        wanted = places.groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("t")).agg(F.collect_set("line_no").alias("wanted"))
+            return pairs.select(F.col("later").alias("id"))
+        wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+        places = distinct.join(wanted, "id", "left_semi").select(F.col("place.doc_id").alias("d")).distinct()
         full = (
-            docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-            .join(wanted, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t")))
-            .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"), "wanted").where(F.array_contains("wanted", F.col("line_no")))
-            .select(F.struct("doc_id", "text_hash", "line_no").alias("place"), word_set(F.col("line")).alias("words")).dropDuplicates(["place"])
+            _lines(docs.join(places, F.col("doc_id").eqNullSafe(F.col("d")), "left_semi")).select("id", "line").join(wanted, "id", "left_semi")
+            .dropDuplicates(["id"]).select("id", word_set(F.col("line")).alias("words"))
         )
         common = F.size(F.array_intersect("x.words", "y.words"))
-        return pairs.join(full.alias("x"), F.col("later_place").eqNullSafe(F.col("x.place"))).join(full.alias("y"), F.col("earlier_place").eqNullSafe(F.col("y.place"))) \
-            .where(100 * common >= percent * (F.size("x.words") + F.size("y.words") - common)).select(F.col("later").alias("set")).distinct()
+        return pairs.join(full.alias("x"), F.col("later") == F.col("x.id")).join(full.alias("y"), F.col("earlier") == F.col("y.id")) \
+            .where(100 * common >= percent * (F.size("x.words") + F.size("y.words") - common)).select(F.col("later").alias("id")).distinct()
 
-    # First each set is compared with the earliest one that shares a word of its
+    # First each line is compared with the earliest one that shares a word of its
     # first words; that settles large groups of similar lines in linear work.
-    earliest = entries.groupBy("word").agg(F.min(F.struct("place", "set", "size", "bits", "at")).alias("e"), F.count(F.lit(1)).alias("n")).where("n > 1").select("word", "e.*")
-    pair = [F.col("b.set").alias("later"), F.col("a.set").alias("earlier"), F.col("b.place").alias("later_place"), F.col("a.place").alias("earlier_place")]
-    later = stored(confirmed(entries.alias("b").join(earliest.alias("a"), "word").where((F.col("a.place") < F.col("b.place")) & close("a", "b")).select(*pair)), "line-matches")
+    earliest = entries.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "id", "size", "bits", "at")).alias("e"), F.count(F.lit(1)).alias("n")) \
+        .where("n > 1").select("word", "e.*")
+    pair = [F.col("b.id").alias("later"), F.col("a.id").alias("earlier")]
+    later = stored(confirmed(entries.alias("b").join(earliest.alias("a"), "word").where(earlier("a", "b") & close("a", "b")).select(*pair)), "line-matches")
     # The others are compared with all earlier ones.
-    rest = entries.join(later, "set", "left_anti")
-    more = stored(confirmed(entries.alias("a").join(rest.alias("b"), "word").where((F.col("a.place") < F.col("b.place")) & close("a", "b")).select(*pair)), "line-matches")
+    rest = entries.join(later, "id", "left_anti")
+    more = stored(confirmed(entries.alias("a").join(rest.alias("b"), "word").where(earlier("a", "b") & close("a", "b")).select(*pair)), "line-matches")
 
     matched = later.unionByName(more).withColumn("matched", F.lit(True))
-    firsts = distinct.select("set", "place").join(matched, "set", "left")
+    firsts = distinct.select("id", "place").join(matched, "id", "left")
+    own = _lines(docs).select("id", "doc_id", F.xxhash64("text").alias("text_hash"), "line_no")
     return (
-        sets.select("set", F.col("place").alias("own")).join(firsts, "set").where(F.col("matched") | (F.col("own") != F.col("place")))
-        .groupBy("own.doc_id", "own.text_hash").agg(F.array_sort(F.collect_set("own.line_no")).alias("removed"))
+        own.join(firsts, "id").where(F.col("matched") | (F.struct("doc_id", "line_no", "text_hash") != F.col("place")))
+        .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
     )
 
 
