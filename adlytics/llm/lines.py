@@ -76,7 +76,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
         .groupBy("id").agg(F.min("place").alias("place"), F.first("about").alias("about")).select("id", "place", "about.*"),
         "lines",
     )
-    entries = distinct.select("id", "size", "bits", "place.doc_id", "place.line_no", F.posexplode("first_words").alias("at", "word"))
+    entries = distinct.select("id", "size", "bits", "place.doc_id", "place.line_no", F.posexplode("first_words").alias("at", "word")) \
+        .withColumn("word", F.col("word").cast("int"))  # half the width; words that coincide only add pairs to verify
 
     def earlier(a: str, b: str) -> Column:
         """Whether line ``a`` comes before line ``b``."""
@@ -97,11 +98,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
         if pairs.isEmpty():
             return pairs.select(F.col("later").alias("id"))
         wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-        places = distinct.join(wanted, "id", "left_semi").select(F.col("place.doc_id").alias("d")).distinct()
-        full = (
-            _lines(docs.join(places, F.col("doc_id").eqNullSafe(F.col("d")), "left_semi")).select("id", "line").join(wanted, "id", "left_semi")
-            .dropDuplicates(["id"]).select("id", word_set(F.col("line")).alias("words"))
-        )
+        full = _lines(docs).select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", word_set(F.col("line")).alias("words"))
         common = F.size(F.array_intersect("x.words", "y.words"))
         return pairs.join(full.alias("x"), F.col("later") == F.col("x.id")).join(full.alias("y"), F.col("earlier") == F.col("y.id")) \
             .where(100 * common >= percent * (F.size("x.words") + F.size("y.words") - common)).select(F.col("later").alias("id")).distinct()
