@@ -77,7 +77,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
         "lines",
     )
     entries = distinct.select("id", "size", "bits", "place.doc_id", "place.line_no", F.posexplode("first_words").alias("at", "word")) \
-        .withColumn("word", F.col("word").cast("int"))  # half the width; words that coincide only add pairs to verify
+        .withColumn("word", F.hash("word"))  # half the width; words that coincide only add pairs to verify
 
     def earlier(a: str, b: str) -> Column:
         """Whether line ``a`` comes before line ``b``."""
