@@ -5,7 +5,8 @@ follows from the names of its two halves, so equal strings have equal names.
 Spark groups places by name, first for short strings and then for longer ones,
 and drops a place as soon as its name is unique.  The first round looks only at
 anchors, places chosen by their own bytes, of which every string of full length
-holds at least one; the rounds after that look only at what is left.
+holds at least one; the next one extends them to two thirds of the full length,
+to the left or to the right.  Each round looks only at what the one before it left.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from adlytics.tables import read_table
 LENGTH = 100  # bytes of a string that counts as repeated
 ANCHOR = 32  # bytes that decide on an anchor
 SPAN = LENGTH - ANCHOR + 1  # anchors a string can hold
+SIDE = (LENGTH - ANCHOR) // 2  # bytes that the second round adds to an anchor, on one side
 SHIFT = np.uint64(32)
 
 
@@ -32,15 +34,15 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (value ^ (value >> SHIFT)) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the strings of ANCHOR and of LENGTH bytes at each place where they fit."""
+def names(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names of the strings of ANCHOR, 64 and LENGTH bytes at each place where they fit."""
     level, size = data.astype(np.uint64) + np.uint64(1), 1
     short = level
     while size < 64:
         level, size = _pair(level[:-size], level[size:]), 2 * size
         if size == ANCHOR:
             short = level
-    return short, _pair(level[: len(data) - LENGTH + 1], level[LENGTH - 64:])
+    return short, level, _pair(level[: len(data) - LENGTH + 1], level[LENGTH - 64:])
 
 
 def anchors(short: np.ndarray, count: int) -> np.ndarray:
@@ -59,13 +61,26 @@ def anchors(short: np.ndarray, count: int) -> np.ndarray:
 
 def stretches(raw: bytes) -> tuple[np.ndarray, ...]:
     """Stretches of strings that share an anchor: the anchor's name, a name of all
-    bytes of the stretch, its first place and its number of strings."""
-    short, full = names(np.frombuffer(raw, np.uint8))
+    bytes of the stretch, its first place and its number of strings; then the
+    anchor's place in it, and names of the anchor with SIDE more bytes on its left
+    and on its right.  Such a name is 0 if no string of the stretch holds those bytes."""
+    short, middle, full = names(np.frombuffer(raw, np.uint8))
     anchor = anchors(short, len(full))
     start = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
     size = np.diff(np.append(start, len(full)))
     whole = _pair(_pair(full[start], full[start + size - 1]), (size * 256 + anchor[start] - start).astype(np.uint64))
-    return short[anchor[start]].view(np.int64), whole.view(np.int64), start, size
+    at = anchor[start]
+    offset, rest = at - start, ANCHOR + SIDE - 64
+
+    def side(first: np.ndarray, held: np.ndarray) -> np.ndarray:
+        first = np.where(held, first, 0)
+        return np.where(held, _pair(middle[first], middle[np.where(held, first + rest, 0)]) >> SHIFT, 0).astype(np.uint32).view(np.int32)
+
+    left, right = side(at - SIDE, offset >= SIDE), side(at, offset - size + 1 < SIDE)
+    return short[at].view(np.int64), whole.view(np.int64), start, size, offset, left, right
+
+
+STRETCH = "anchor bigint, whole bigint, doc_id bigint, text_hash bigint, start int, size int, offset int, left int, right int"
 
 
 def raw_text(text: str) -> bytes:
@@ -91,21 +106,29 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     own = docs.select("doc.*", "text")
 
     # First round: anchors whose name is unique hold no repeated string.
-    found = own.mapInPandas(_stretches, "anchor bigint, whole bigint, doc_id bigint, text_hash bigint, start int, size int")
+    found = own.mapInPandas(_stretches, STRETCH)
     shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     left = stored(found.join(shared, "anchor", "left_semi"), "repeat-stretches")
 
     # Second round: of equal stretches all but the first are repeated.
     place = F.struct("doc_id", "text_hash", "start")
-    firsts = stored(left.groupBy("anchor", "whole").agg(F.min(place).alias("first"), F.first("size").alias("size")), "repeat-firsts")
+    firsts = stored(left.groupBy("anchor", "whole").agg(F.min(place).alias("first"), *(F.first(c).alias(c) for c in ("size", "offset", "left", "right"))), "repeat-firsts")
     repeated = left.join(firsts.select("anchor", "whole", "first"), ["anchor", "whole"]).where(F.col("first") != place) \
         .select("doc_id", "text_hash", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("end"))
 
-    # Third round: first stretches that share an anchor with different ones are
-    # compared string by string.
-    several = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    open_places = firsts.join(several, "anchor", "left_semi").groupBy("first.doc_id", "first.text_hash") \
-        .agg(F.sort_array(F.collect_list(F.struct("first.start", "size"))).alias("places"))
+    # Third round: a first stretch can share strings with a different one only
+    # where both have the same bytes on one side of the anchor as well.
+    on_left = F.greatest(F.lit(0), F.least("size", F.col("offset") - SIDE + 1))  # strings that hold the left side
+    sides = firsts.select("anchor", "first", F.explode(F.array(
+        F.struct(F.lit(True).alias("is_left"), F.col("left").alias("bytes"), F.col("first.start").alias("start"), on_left.alias("size")),
+        F.struct(F.lit(False).alias("is_left"), F.col("right").alias("bytes"), (F.col("first.start") + on_left).alias("start"), (F.col("size") - on_left).alias("size")),
+    )).alias("side")).select("anchor", "first.doc_id", "first.text_hash", "side.*").where("size > 0")
+    side = ["anchor", "is_left", "bytes"]
+    several = sides.groupBy(*side).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*side)
+
+    # Last round: what is left is compared string by string.
+    open_places = sides.join(several, side, "left_semi").groupBy("doc_id", "text_hash") \
+        .agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("places"))
     strings = stored(_join(own, open_places).mapInPandas(_strings, "name bigint, doc_id bigint, text_hash bigint, start int"), "repeat-strings")
     earliest = strings.groupBy("name").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("name", "first")
     single = strings.join(earliest, "name").where(F.col("first") != place).select("doc_id", "text_hash", "start", (F.col("start") + LENGTH).alias("end"))
@@ -124,10 +147,11 @@ def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = [(d, h, stretches(raw)) for d, h, text in zip(part["doc_id"], part["text_hash"], part["text"]) if len(raw := raw_text(text)) >= LENGTH]
         if rows:
             count = [len(found[0]) for _, _, found in rows]
-            anchor, whole, start, size = (np.concatenate(x) for x in zip(*(found for _, _, found in rows)))
+            anchor, whole, start, size, offset, left, right = (np.concatenate(x) for x in zip(*(found for _, _, found in rows)))
             yield pd.DataFrame({
                 "anchor": anchor, "whole": whole, "doc_id": _ids([r[0] for r in rows], count), "text_hash": np.repeat(np.array([r[1] for r in rows], np.int64), count),
                 "start": start.astype(np.int32), "size": size.astype(np.int32),
+                "offset": offset.astype(np.int32), "left": left, "right": right,
             })
 
 
@@ -140,7 +164,7 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in text_slices(batches, max_chars=1 << 20):
         found = []
         for text, places in zip(part["text"], part["places"]):
-            full = names(np.frombuffer(raw_text(text), np.uint8))[1]
+            full = names(np.frombuffer(raw_text(text), np.uint8))[2]
             at = np.concatenate([np.arange(p["start"], p["start"] + p["size"]) for p in places])
             found.append((full[at], at))
         if found:
