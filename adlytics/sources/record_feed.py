@@ -1,10 +1,12 @@
 """A custom offset-based streaming source: topic records dropped as Parquet files.
 
-Producers add files to a folder with names that sort after the existing ones
-(for example a zero-padded sequence).  The offset is the number of files
-consumed in name order, so every file is delivered exactly once and a restart
-resumes after the last committed file.  Planning lists file names only; the
-files themselves are read by the executors with Arrow, one task per file.
+The offset holds the names of the files read so far that are still in the
+folder, so every file is delivered exactly once, whatever its name, and a restart
+resumes after the last committed files.  Offsets grow with the number of files in
+the folder; producers move old ones away to keep them short.  Files must appear
+complete (written elsewhere and renamed, as Spark does) and keep their names.
+Planning lists file names only; the executors read the files with Arrow, one task
+per file and one batch of rows at a time.
 
 Register once per session with ``register(spark)``, then
 ``spark.readStream.format("record_file_feed").option("path", folder).load()``.
@@ -66,18 +68,19 @@ class _Reader(DataSourceStreamReader):
         self.path = path
 
     def initialOffset(self) -> dict:
-        return {"files": 0}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        return {"files": len(_list(self.path))}
+        return {"files": _list(self.path)}
 
     def partitions(self, start: dict, end: dict):
-        return [_FilePartition(p) for p in _list(self.path)[start["files"]:end["files"]]]
+        return [_FilePartition(p) for p in sorted(set(end["files"]) - set(start["files"]))]
 
     def read(self, partition: _FilePartition) -> Iterator[pa.RecordBatch]:
         fs, _ = _filesystem(self.path)
-        table = pq.read_table(partition.path, columns=_ARROW_SCHEMA.names, filesystem=fs)
-        yield from table.cast(_ARROW_SCHEMA).to_batches()
+        with fs.open_input_file(partition.path) as file:
+            for batch in pq.ParquetFile(file).iter_batches(columns=_ARROW_SCHEMA.names):
+                yield from pa.Table.from_batches([batch]).select(_ARROW_SCHEMA.names).cast(_ARROW_SCHEMA).to_batches()
 
     def commit(self, end: dict) -> None:
         return None

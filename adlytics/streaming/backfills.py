@@ -21,8 +21,11 @@ from adlytics.streaming.sources import read_record_files, subscribe
 from adlytics.tables import read_table, table_path
 
 
+FILES_PER_BATCH = 1000  # a stopped backfill repeats at most the work on so many files
+
+
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_record_files(spark, table_path(folder, "ad_click_feed"))
+    return read_record_files(spark, table_path(folder, "ad_click_feed"), FILES_PER_BATCH)
 
 
 def ad_click_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +38,7 @@ def ad_click_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_kafka_source_job(spark: SparkSession, folder: str, topic: str = "ad-clicks") -> DataFrame:
     """Every record of the topic, captured once with its partition, offset and arrival time."""
     root = new_work_dir(spark, "topic-capture")
-    records = subscribe(spark, topic, path=table_path(folder, "ad_click_feed"))
+    records = subscribe(spark, topic, path=table_path(folder, "ad_click_feed"), max_files_per_trigger=FILES_PER_BATCH)
     jobs.finish(jobs.capture_records(records, f"{root}/records", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/records")
 
@@ -134,11 +137,12 @@ def ad_blacklist_counts_job(spark: SparkSession, folder: str, threshold: int = 3
 
 def stream_join_job(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated deliveries of a value within one 3-second arrival window, each
-    joined to the window's representative delivery of that value."""
+    joined to the window's first delivery of that value."""
     root = new_work_dir(spark, "repeated-deliveries")
-    left, right = _records(spark, folder), _records(spark, folder)
-    jobs.finish(jobs.repeated_deliveries(left, right, f"{root}/pairs", f"{root}/checkpoint"))
-    return spark.read.parquet(f"{root}/pairs")
+    table = jobs.deliveries_table(f"{root}/deliveries")
+    jobs.finish(jobs.log_deliveries(_records(spark, folder), table, f"{root}/checkpoint"))
+    deliveries = table.all_rows(spark)
+    return jobs.join_deliveries(deliveries, deliveries)
 
 
 def stream_transform_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,5 +228,13 @@ SELECT dt, user_id AS userid, ad_id AS adid, count(*)::BIGINT AS count FROM type
 WHERE NOT EXISTS (SELECT 1 FROM black_list b WHERE b.userid = t.user_id)
 GROUP BY 1, 2, 3"""
 
+STREAM_JOIN_SQL = """WITH
+d AS (SELECT (epoch_ms(record_ts) // 3000) * 3000 AS s, value, kafka_partition AS p, record_offset AS o
+      FROM ad_click_feed WHERE value IS NOT NULL),
+f AS (SELECT s, value, min({'p': p, 'o': o}) AS first FROM d GROUP BY s, value)
+SELECT make_timestamp(d.s * 1000) AS window_start, d.value, first.p AS first_partition, first.o AS first_offset,
+       d.p AS second_partition, d.o AS second_offset
+FROM d JOIN f USING (s, value) WHERE NOT (d.p = first.p AND d.o = first.o)"""
+
 STREAM_REPLAY_SQL = """
 SELECT path, line_no, line, (dense_rank() OVER (ORDER BY path) - 1)::BIGINT AS batch_id FROM text_lines"""

@@ -372,15 +372,18 @@ def ad_blacklist(records: DataFrame, stored: DataFrame, tables: BlacklistTables,
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         listed = tables.black_list.log(spark).where(F.col(BATCH) < F.lit(batch_id)).select("userid")
+        added = spark.createDataFrame([], BLACK_LIST_SCHEMA)
         if load_stored is not None:
-            listed = listed.unionByName(load_stored(spark).select("userid"))
+            now_stored = load_stored(spark).select("userid").distinct()
+            added = now_stored.join(listed, "userid", "left_anti").select("userid", F.lit("stored").alias("origin"))
+            listed = listed.unionByName(now_stored)
         rows = batch.join(listed.distinct(), "userid", "left_anti").persist()
         try:
             tables.user_ad_count.write_batch(rows, batch_id)
             bans = rows.where(F.col("count") >= threshold).select(
                 "userid", F.lit("stream").alias("origin")
-            ).distinct()
-            # Most batches ban nobody; writing only non-empty ban sets keeps the
+            ).distinct().unionByName(added)
+            # Most batches list nobody; writing only non-empty sets keeps the
             # black list, which every batch re-reads, to a few folders.
             if bans.limit(1).count() > 0:
                 tables.black_list.write_batch(bans, batch_id)
@@ -392,55 +395,34 @@ def ad_blacklist(records: DataFrame, stored: DataFrame, tables: BlacklistTables,
 
 # ---- joins and per-batch transforms ------------------------------------------------------
 
-def join_in_window(left: DataFrame, right: DataFrame, key: str, time_col: str, width: str = "3 seconds",
-                   watermark: str = "10 seconds") -> DataFrame:
-    """Inner join of two streams on ``key`` within the same ``width`` window of ``time_col``.
+def deliveries_table(path: str) -> ChangelogTable:
+    return ChangelogTable(path, ["kafka_partition", "record_offset"],
+                          "window_start TIMESTAMP, value STRING, kafka_partition INT, record_offset BIGINT")
 
-    Both sides are watermarked, so join state older than the watermark is dropped.
-    """
-    def side(df: DataFrame, prefix: str) -> DataFrame:
-        w = df.withWatermark(time_col, watermark)
-        return w.select(
-            F.window(time_col, width).alias(f"{prefix}_w"),
-            F.col(key).alias(f"{prefix}_key"),
-            *[F.col(c).alias(f"{prefix}_{c}") for c in df.columns if c != key],
-        )
 
-    lhs, rhs = side(left, "l"), side(right, "r")
-    return lhs.join(rhs, (F.col("l_key") == F.col("r_key")) & (F.col("l_w") == F.col("r_w")))
+def log_deliveries(records: DataFrame, table: ChangelogTable, checkpoint: str, width: str = "3 seconds",
+                   trigger: Trigger | None = None) -> StreamingQuery:
+    """Stores every delivery of a value with the arrival window it belongs to, however late it comes."""
+    rows = records.where(F.col("value").isNotNull()).select(
+        F.window("record_ts", width)["start"].alias("window_start"), "value", "kafka_partition", "record_offset"
+    )
+    return _start(rows, checkpoint, trigger, output_mode="append", each_batch=_changelog_sink(table))
 
 
-def repeated_deliveries(left: DataFrame, right: DataFrame, path: str, checkpoint: str, width: str = "3 seconds",
-                        watermark: str = "10 seconds", trigger: Trigger | None = None) -> StreamingQuery:
-    """Every repeated delivery of a value within one arrival window, joined to
-    the window's representative delivery of that value.
+def join_deliveries(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Deliveries of ``right`` joined to the first delivery of the same value in the same window of ``left``.
 
-    ``left`` is reduced to one representative per (window, value) with
-    ``dropDuplicatesWithinWatermark``, so a value delivered k times in a window
-    yields k - 1 rows, never all pairs of its deliveries.
+    The first one has the smallest partition and offset, so the rows don't
+    depend on how the streams were cut into batches.  A value that is delivered
+    k times gives at most k rows, never all pairs; no delivery joins itself.
     """
-    window = F.window("record_ts", width).alias("w")
-    firsts = (
-        left.withWatermark("record_ts", watermark)
-        .select(window, "value", "kafka_partition", "record_offset")
-        .dropDuplicatesWithinWatermark(["w", "value"])
-    )
-    later = right.withWatermark("record_ts", watermark).select(
-        window, "value", "kafka_partition", "record_offset"
-    )
-    f, r = firsts.alias("f"), later.alias("r")
-    same_record = (F.col("f.kafka_partition") == F.col("r.kafka_partition")) & (
-        F.col("f.record_offset") == F.col("r.record_offset")
-    )
-    joined = f.join(
-        r, (F.col("f.value") == F.col("r.value")) & (F.col("f.w") == F.col("r.w")) & ~same_record
-    )
-    pairs = joined.select(
-        F.col("f.w.start").alias("window_start"), F.col("f.value").alias("value"),
-        F.col("f.kafka_partition").alias("first_partition"), F.col("f.record_offset").alias("first_offset"),
-        F.col("r.kafka_partition").alias("second_partition"), F.col("r.record_offset").alias("second_offset"),
+    position = F.struct("kafka_partition", "record_offset")
+    firsts = left.groupBy("window_start", "value").agg(F.min(position).alias("first"))
+    return right.join(firsts, ["window_start", "value"]).where(F.col("first") != position).select(
+        "window_start", "value",
+        F.col("first.kafka_partition").alias("first_partition"), F.col("first.record_offset").alias("first_offset"),
+        F.col("kafka_partition").alias("second_partition"), F.col("record_offset").alias("second_offset"),
     )
-    return _start(pairs, checkpoint, trigger, output_mode="append", path=path)
 
 
 def transform_batches(stream: DataFrame, transform: Callable[[DataFrame], DataFrame], out: ChangelogTable,

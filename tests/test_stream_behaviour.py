@@ -3,8 +3,10 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from adlytics.sources.record_feed import read_record_feed
 from adlytics.streaming import jobs
 from adlytics.streaming.changelog import ChangelogTable
 from adlytics.streaming.sources import read_record_files
@@ -166,13 +168,17 @@ def test_transform_runs_per_batch(spark, scratch):
     assert got == sorted(want)
 
 
+def _joined(spark, feed: RecordFiles, root: str, files_per_batch: int = 1) -> list:
+    table = jobs.deliveries_table(f"{root}/deliveries")
+    jobs.finish(jobs.log_deliveries(read_record_files(spark, feed.folder, files_per_batch), table, f"{root}/ck"))
+    return jobs.join_deliveries(table.all_rows(spark), table.all_rows(spark)).collect()
+
+
 def test_join_is_linear_in_the_deliveries_of_a_value(spark, scratch):
     feed = RecordFiles(f"{scratch}/feed")
     base = 1_700_000_001_000  # a multiple of 3 s: a window starts here
     feed.add(["v"] * 4 + ["w", "w", "single"], arrival_ms=base)  # made-up repeated deliveries
-    left, right = _stream(spark, feed), _stream(spark, feed)
-    jobs.finish(jobs.repeated_deliveries(left, right, f"{scratch}/pairs", f"{scratch}/ck"))
-    rows = spark.read.parquet(f"{scratch}/pairs").collect()
+    rows = _joined(spark, feed, f"{scratch}/one")
     by_value = {}
     for r in rows:
         by_value.setdefault(r.value, []).append(r)
@@ -189,10 +195,47 @@ def test_join_pairs_values_across_batches_in_one_window(spark, scratch):
     feed.add(["dup value", "single"], arrival_ms=base)
     feed.add(["dup value"], arrival_ms=base + 1_000)   # same 3 s window, next batch
     feed.add(["dup value"], arrival_ms=base + 3_500)   # next window: no pair with the first two
-    left, right = _stream(spark, feed), _stream(spark, feed)
-    jobs.finish(jobs.repeated_deliveries(left, right, f"{scratch}/pairs", f"{scratch}/ck"))
-    pairs = sorted((r.first_offset, r.second_offset) for r in spark.read.parquet(f"{scratch}/pairs").collect())
-    assert pairs == [(0, 2)]
+    feed.add(["other"], arrival_ms=base + 600_000)
+    feed.add(["single"], arrival_ms=base + 2_000)      # ten minutes late
+    for files_per_batch in (1, 100):
+        rows = _joined(spark, feed, f"{scratch}/{files_per_batch}", files_per_batch)
+        assert sorted((r.first_offset, r.second_offset) for r in rows) == [(0, 2), (1, 5)]
+
+
+def test_a_second_stream_cannot_reuse_batch_numbers(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    feed.add(["a", "a", "a"])
+    table = jobs.deliveries_table(f"{scratch}/t")
+    for _ in range(2):  # a restart goes on with the same stream
+        jobs.finish(jobs.log_deliveries(_stream(spark, feed), table, f"{scratch}/first"))
+    with pytest.raises(Exception, match="another stream"):
+        jobs.finish(jobs.log_deliveries(_stream(spark, feed), table, f"{scratch}/second"))
+    assert table.all_rows(spark).count() == 3
+
+
+def test_users_stored_between_batches_are_listed_and_no_longer_counted(spark, scratch):
+    feed = RecordFiles(f"{scratch}/feed")
+    stored = ["999"]
+
+    def load(session):
+        return session.createDataFrame([(u,) for u in stored], "userid string")
+
+    tables = jobs.BlacklistTables.at(scratch)
+    for _ in range(2):
+        feed.add(clicks(20, "7", "A"))
+        jobs.finish(jobs.ad_blacklist(_stream(spark, feed), load(spark), tables, f"{scratch}/ck", load_stored=load))
+        stored.append("7")
+    assert sorted(tuple(r) for r in tables.final_black_list(spark).collect()) == [("7", "stored"), ("999", "stored")]
+    assert [r["count"] for r in tables.user_ad_count.current(spark).collect()] == [20]
+
+
+def test_custom_source_delivers_files_of_any_name_once(spark, scratch):
+    for run in range(3):
+        spark.range(run * 100, run * 100 + 100, 1, 4).selectExpr(
+            "'t' AS topic", "0 AS kafka_partition", "id AS record_offset", "current_timestamp() AS record_ts", "string(id) AS value"
+        ).write.mode("append").parquet(f"{scratch}/drop")
+        jobs.finish(jobs.capture_records(read_record_feed(spark, f"{scratch}/drop"), f"{scratch}/out", f"{scratch}/ck"))
+        assert sorted(r.record_offset for r in spark.read.parquet(f"{scratch}/out").collect()) == list(range(run * 100 + 100))
 
 
 def test_tumbling_counts_add_late_records_across_batches(spark, scratch):
