@@ -1,9 +1,9 @@
 """Functions registered for use from SQL.
 
 ``name_prefix`` is a SQL-bodied function, so it is inlined into the plan and
-runs in whole-stage code generation.  ``mean_of_partials`` is a grouped
-aggregate written in pandas; it merges partial (sum, count) states that
-built-in aggregates have already combined, which keeps the Python side small.
+runs in whole-stage code generation.  ``mean_of`` is a grouped
+aggregate written in pandas: it takes values and how often each one occurs, so
+equal values can be counted by Spark first, which keeps the Python side small.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType
 from adlytics.session import ship_package
 
 NAME_PREFIX_FUNCTION = "add_name_prefix"
-MEAN_OF_PARTIALS = "mean_of_partials"
+MEAN = "mean_of"
 
 
 def register_name_prefix(spark: SparkSession, name: str = NAME_PREFIX_FUNCTION) -> None:
@@ -27,12 +27,14 @@ def register_name_prefix(spark: SparkSession, name: str = NAME_PREFIX_FUNCTION)
     )
 
 
-def _mean_of_partials(sums: pd.Series, counts: pd.Series) -> float | None:
-    n = counts.sum()
-    return float(sums.sum()) / float(n) if n > 0 else None
+def _mean(values: pd.Series, times: pd.Series) -> float | None:
+    known = values.notna()
+    n = times[known].sum()
+    return float((values[known] * times[known]).sum()) / float(n) if n > 0 else None
 
 
-def register_mean_of_partials(spark: SparkSession, name: str = MEAN_OF_PARTIALS) -> None:
-    """``name(sum, count)`` merges partial states into a mean; NULL when count is 0."""
+def register_mean(spark: SparkSession, name: str = MEAN) -> None:
+    """``name(value, times)`` is the mean of the values that aren't NULL, each counted
+    ``times`` times; ``name(salary, 1)`` works on plain rows.  NULL when there is none."""
     ship_package(spark)
-    spark.udf.register(name, F.pandas_udf(_mean_of_partials, DoubleType()))
+    spark.udf.register(name, F.pandas_udf(_mean, DoubleType()))

@@ -5,24 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlytics.session import checkpoint_root, new_work_dir
-from adlytics.sources.fs import total_size
-
-
-def bounded_broadcast(df: DataFrame, max_bytes: int = 8 << 20) -> DataFrame:
-    """``df`` written once to the shared folder, marked for broadcast only when
-    the stored table is at most ``max_bytes``.
-
-    The stored size is the proof of the bound, the reduced side is computed
-    once, and it survives the loss of executors.  Beyond the bound the frame
-    is returned unmarked and the join shuffles, with adaptive execution free to
-    split skewed partitions.
-    """
-    spark = df.sparkSession
-    path = new_work_dir(spark, "lookup")
-    df.write.parquet(path)
-    stored = spark.read.parquet(path)
-    return F.broadcast(stored) if total_size(spark, path) <= max_bytes else stored
+from adlytics.session import checkpoint_root
 
 
 def sorted_value_lists(
@@ -96,10 +79,9 @@ def last_match_lookup(
 
 
 def lookup_or_zero(probe: DataFrame, probe_key: str, lookup: DataFrame, key: str, value: str,
-                   out: str, max_broadcast_bytes: int = 8 << 20) -> DataFrame:
+                   out: str) -> DataFrame:
     """Left-joins a reduced lookup table; a miss or NULL value gives 0."""
-    side = bounded_broadcast(lookup.select(F.col(key).alias("_lk"), F.col(value).alias("_lv")),
-                             max_broadcast_bytes)
+    side = lookup.select(F.col(key).alias("_lk"), F.col(value).alias("_lv"))
     joined = probe.join(side, F.col(probe_key) == F.col("_lk"), "left")
     return joined.select(*probe.columns, F.coalesce(F.col("_lv"), F.lit(0)).cast("bigint").alias(out))
 

@@ -182,32 +182,27 @@ def search_text(lines: DataFrame, query: str = "café", line_col: str = "line")
     return lines.where(F.col(line_col).contains(query)).select(F.col(line_col).alias("line"))
 
 
-def source_row_key() -> list[Column]:
-    """The identity of a row inside the files of a table scan: file name and row index.
-
-    It does not change with Spark's partitioning or file splits, so it can
-    seed per-row decisions that must be reproducible.  Use it on a frame read
-    straight from Parquet files.
-    """
-    return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
-
-
-def sample_rows(lines: DataFrame, fraction: float = 0.4, seed: int = 12345,
-                line_col: str = "line", row_key: list[Column] | None = None) -> DataFrame:
-    """A Bernoulli sample that does not depend on the partitioning.
-
-    A row is kept when a seeded 64-bit hash of ``row_key``, mapped to [0, 1),
-    is below ``fraction``.  With the default key (the line text) identical
-    lines are kept or dropped together; with ``source_row_key()`` every row is
-    decided on its own, so even a group of copies holding a third of the input
-    is sampled at ``fraction``.
+def sample_rows(lines: DataFrame, fraction: float = 0.4, seed: int = 12345, line_col: str = "line",
+                block: int = 10_000) -> DataFrame:
+    """A Bernoulli sample that depends on nothing but the rows themselves.
+
+    The copies of a line are numbered, and one is kept when a seeded 64-bit hash
+    of line and number, mapped to [0, 1), is below ``fraction``.  So neither
+    partitioning nor file layout matters, and a line that holds a third of the
+    input is sampled at ``fraction`` too; its numbers are dealt in blocks over all tasks.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    key = row_key or [F.col(line_col)]
-    mantissa = F.xxhash64(F.lit(seed), *key).bitwiseAND(F.lit((1 << 53) - 1))
-    u = mantissa.cast("double") / F.lit(float(1 << 53))
-    return lines.where(u < F.lit(fraction)).select(F.col(line_col).alias("line"))
+    counts = lines.groupBy(F.col(line_col).alias("line")).agg(F.count(F.lit(1)).alias("n"))
+    few = counts.where(F.col("n") <= block).select("line", F.lit(0).cast("bigint").alias("start"), "n")
+    many = counts.where(F.col("n") > block).select(
+        "line", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1, F.lit(block).cast("bigint"))).alias("start"), "n"
+    ).repartition("line", "start")
+    copies = few.unionByName(many).select(
+        "line", F.explode(F.sequence(F.col("start"), F.least(F.col("n"), F.col("start") + block) - 1)).alias("copy")
+    )
+    mantissa = F.xxhash64(F.lit(seed), "line", "copy").bitwiseAND(F.lit((1 << 53) - 1))
+    return copies.where(mantissa.cast("double") / F.lit(float(1 << 53)) < F.lit(fraction)).select("line")
 
 
 def distinct_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -259,7 +254,7 @@ def search_text_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """A Bernoulli sample that does not depend on the partitioning, over ``visit_log``."""
-    return sample_rows(_log(spark, folder), row_key=source_row_key())
+    return sample_rows(_log(spark, folder))
 
 
 def distinct_rows_job(spark: SparkSession, folder: str) -> DataFrame:

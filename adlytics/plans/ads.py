@@ -24,6 +24,7 @@ from adlytics.operators.quality import QuarantineResult, write_with_quarantine
 from adlytics.operators.ranking import top_n_per_group
 from adlytics.plans.sqlparts import duck_is_integer, duck_split
 from adlytics.session import new_work_dir
+from adlytics.streaming.sources import RECORD_SCHEMA, publish_record_files
 from adlytics.tables import read_table
 
 SECONDS = "s"
@@ -225,8 +226,11 @@ def lookup_stored_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def click_publish_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Clicks of the batch log encoded as topic records (NULL key, epoch-ms value), over ``ad_click_file``."""
-    return click_records(parse_ad_clicks(_file(spark, folder)))
+    """Publishes the clicks of the batch log to a topic of record files and returns what
+    the topic then holds (NULL key, epoch-ms value), over ``ad_click_file``."""
+    topic = new_work_dir(spark, "topic")
+    publish_record_files(click_records(parse_ad_clicks(_file(spark, folder))), topic)
+    return spark.read.schema(RECORD_SCHEMA).parquet(topic).select(F.lit(None).cast("string").alias("key"), "value")
 
 
 def partition_profile_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adlytics.functions.text import tuple_text
 from adlytics.operators.keyed import sorted_value_lists
 from adlytics.operators.ranking import top_n_per_group
-from adlytics.session import checkpoint_root
+from adlytics.session import checkpoint_root, new_work_dir
 from adlytics.sources.files import read_csv
 from adlytics.tables import read_table
 
@@ -102,6 +102,15 @@ def observe_total(candy: DataFrame) -> tuple[DataFrame, Observation]:
     return out, obs
 
 
+def write_with_total(candy: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Writes the rows to ``path`` and reports their total count, gathered during that write."""
+    out, seen = observe_total(candy)
+    out.write.parquet(path)
+    total = int(seen.get["total"])
+    log.info("wrote candy rows with a total count of %s to %s", total, path)
+    return candy.sparkSession.read.schema(out.schema).parquet(path), total
+
+
 def tuple_lines(candy: DataFrame) -> DataFrame:
     """Rows rendered as ``(State,Color,Count)`` text lines."""
     return candy.select(tuple_text("State", "Color", "Count").alias("value"))
@@ -159,8 +168,8 @@ def filter_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observe_sum_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Candy rows passed through with their total count observed on the way."""
-    return observe_total(_candy(spark, folder))[0]
+    """Candy rows written unchanged; their total count is gathered on the way and logged."""
+    return write_with_total(_candy(spark, folder), new_work_dir(spark, "candy-rows"))[0]
 
 
 # ---- SQL statements of the results -----------------------------------------

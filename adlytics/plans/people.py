@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlytics.functions.udfs import (
-    MEAN_OF_PARTIALS,
+    MEAN,
     NAME_PREFIX_FUNCTION,
-    register_mean_of_partials,
+    register_mean,
     register_name_prefix,
 )
 from adlytics.operators.keyed import cogroup_lists, last_match_lookup, lookup_or_zero
 from adlytics.operators.ranking import top_k
+from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -31,6 +32,15 @@ def conform_people(people: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users, people.where(~fits)
 
 
+def write_conformed(people: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``conform_people`` written to ``path/users`` and ``path/rejects``, and read from there."""
+    found = []
+    for name, rows in zip(("users", "rejects"), conform_people(people)):
+        rows.write.parquet(f"{path}/{name}")
+        found.append(people.sparkSession.read.schema(rows.schema).parquet(f"{path}/{name}"))
+    return found[0], found[1]
+
+
 def people_sql_view(people: DataFrame, view: str = "user") -> DataFrame:
     """Registers the people as a temporary view and selects name and age in SQL."""
     people.createOrReplaceTempView(view)
@@ -62,14 +72,14 @@ def cogroup(people: DataFrame, salaries: DataFrame) -> DataFrame:
     return cogroup_lists(people, "username", "age", salaries, "name", "salary", "name", "ages", "salaries")
 
 
-def broadcast_lookup(people: DataFrame, salaries: DataFrame, max_broadcast_bytes: int = 8 << 20) -> DataFrame:
+def broadcast_lookup(people: DataFrame, salaries: DataFrame) -> DataFrame:
     """Each salary row with the age of the last (largest id) person of that name, else 0.
 
     The lookup is reduced to one row per name before the join, so salary rows
-    never multiply; it is broadcast only when that reduced table is small.
+    never multiply; adaptive execution broadcasts that table when it is small.
     """
     lookup = last_match_lookup(people, "username", "age", "id")
-    out = lookup_or_zero(salaries, "name", lookup, "username", "age", "age", max_broadcast_bytes)
+    out = lookup_or_zero(salaries, "name", lookup, "username", "age", "age")
     return out.select("name", "salary", "age")
 
 
@@ -104,24 +114,20 @@ def salary_totals(salaries: DataFrame) -> DataFrame:
     )
 
 
-def salary_mean_by_name(salaries: DataFrame, view: str | None = None, buckets: int = 64) -> DataFrame:
+def salary_mean_by_name(salaries: DataFrame, view: str | None = None) -> DataFrame:
     """Mean salary per name through an aggregate registered for SQL.
 
-    Built-in ``sum``/``count`` first fold each (name, bucket) into a partial
-    state with map-side combining; the registered aggregate then merges at most
-    ``buckets`` partial states per name, so a name holding a third of all rows
-    never ships its raw rows to one Python worker.
+    Equal salaries of a name are counted first, with map-side combining, so a
+    name that holds a third of all rows sends each salary to Python only once.
     """
     spark = salaries.sparkSession
-    register_mean_of_partials(spark)
+    register_mean(spark)
     view = view or _private_view("salaries")
     salaries.createOrReplaceTempView(view)
     return spark.sql(
         f"""
-        WITH partials AS (
-          SELECT name, sum(salary) AS s, count(salary) AS n
-          FROM `{view}` GROUP BY name, pmod(xxhash64(salary), {buckets}))
-        SELECT name, {MEAN_OF_PARTIALS}(s, n) AS mean FROM partials GROUP BY name
+        WITH counted AS (SELECT name, salary, count(*) AS times FROM `{view}` GROUP BY name, salary)
+        SELECT name, {MEAN}(salary, times) AS mean FROM counted GROUP BY name
         """
     )
 
@@ -137,8 +143,8 @@ def _salaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_people_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed user records (id, name, age INT) of the ``people`` table."""
-    return conform_people(_people(spark, folder))[0]
+    """Typed user records (id, name, age INT) of the ``people`` table; rows that don't fit are written beside them."""
+    return write_conformed(_people(spark, folder), new_work_dir(spark, "people"))[0]
 
 
 def people_sql_view_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,11 +26,14 @@ def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header line; declared ``schema`` when given, else inferred types."""
+    """CSV with a header line; declared ``schema`` when given, else inferred types.
+
+    A value that doesn't fit its declared type is an error, not a NULL.
+    """
     reader = spark.read.option("header", True)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).option("mode", "FAILFAST").csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

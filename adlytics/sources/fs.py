@@ -50,12 +50,6 @@ def set_modification_time(spark: SparkSession, path: str, epoch_ms: int) -> None
     fs.setTimes(p, int(epoch_ms), -1)
 
 
-def total_size(spark: SparkSession, path: str) -> int:
-    """Bytes stored below ``path``."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
 def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
     """Folders holding a file that matches ``pattern`` (for example ``.../*/_SUCCESS``)."""
     fs, p = _fs(spark, pattern)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.sources.fs import stream_path
+from adlytics.sources.fs import exists, list_files, stream_path
 
 RECORD_SCHEMA = (
     "topic STRING, kafka_partition INT, record_offset BIGINT, record_ts TIMESTAMP, value STRING"
@@ -84,9 +84,9 @@ def publish_record_files(records: DataFrame, path: str, topic: str = "ad-clicks"
     ``read_record_files`` streams.
 
     Each Spark partition becomes a topic partition numbered by its index (pass
-    ``partitions`` to spread the rows over that many), offsets run 0, 1, 2, ...
-    within it, and ``record_ts`` is the time of publishing.  Publish to a new
-    folder, or with partition numbers that do not collide with earlier runs.
+    ``partitions`` to spread the rows over that many), and ``record_ts`` is the
+    time of publishing.  Offsets run 0, 1, 2, ... within a partition and go on
+    after those the topic already holds; publish to one folder from one job at a time.
     """
     rows = records.repartition(partitions) if partitions else records
     pid = F.spark_partition_id()
@@ -98,6 +98,14 @@ def publish_record_files(records: DataFrame, path: str, topic: str = "ad-clicks"
         F.current_timestamp().alias("record_ts"),
         F.col("value").cast("string").alias("value"),
     )
+    spark = records.sparkSession
+    if exists(spark, path) and list_files(spark, path, ".parquet"):
+        # One row a topic partition.
+        used = spark.read.schema(RECORD_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic)) \
+            .groupBy("kafka_partition").agg((F.max("record_offset") + 1).alias("_next"))
+        out = out.join(F.broadcast(used), "kafka_partition", "left").withColumn(
+            "record_offset", F.col("record_offset") + F.coalesce("_next", F.lit(0))
+        ).select(*out.columns)
     out.write.mode("append").parquet(path)
 
 

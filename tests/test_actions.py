@@ -64,31 +64,23 @@ def test_trailing_empty_fields_are_dropped(spark):
     assert [(r.session_id, r.click_category) for r in rows] == [("s", "4")]
 
 
-def test_sample_is_layout_independent(spark, medium):
-    path = f"{medium}/visit_log.parquet"
-    runs = []
-    for split_bytes in ("128m", "64k"):
-        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
-        lines = spark.read.parquet(path)
-        runs.append(sorted(r.line for r in actions.sample_rows_job(spark, medium).collect()))
-        text_keyed = actions.sample_rows(lines.repartition(7))
-        runs.append(sorted(r.line for r in text_keyed.collect()))
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert runs[0] == runs[2] and runs[1] == runs[3]
-    n = spark.read.parquet(path).count()
-    sd = (n * 0.4 * 0.6) ** 0.5
-    assert abs(len(runs[0]) - 0.4 * n) <= 4 * sd
-
-
-def test_sample_splits_a_large_group_of_copies(spark, scratch):
+def test_sample_depends_only_on_the_rows(spark, medium, scratch):
+    lines = spark.read.parquet(f"{medium}/visit_log.parquet")
+    lines.repartition(7).write.parquet(f"{scratch}/visit_log.parquet")
+    one, other = (sorted(r.line for r in actions.sample_rows_job(spark, folder).collect()) for folder in (medium, scratch))
+    assert one == other
+    n = lines.count()
+    assert abs(len(one) - 0.4 * n) <= 4 * (n * 0.4 * 0.6) ** 0.5
+
+
+def test_sample_splits_a_large_group_of_copies(spark):
     rows = [("same line",)] * 3000 + [(f"line {i}",) for i in range(6000)]
-    spark.createDataFrame(rows, "line string").repartition(3).write.parquet(f"{scratch}/log")
-    lines = spark.read.parquet(f"{scratch}/log")
-    sample = actions.sample_rows(lines, row_key=actions.source_row_key()).collect()
-    n, f = len(rows), 0.4
-    assert abs(len(sample) - f * n) <= 4 * (n * f * (1 - f)) ** 0.5
-    copies = sum(1 for r in sample if r.line == "same line")
-    assert abs(copies - f * 3000) <= 4 * (3000 * f * (1 - f)) ** 0.5
+    lines = spark.createDataFrame(rows, "line string")
+    sample = sorted(r.line for r in actions.sample_rows(lines, block=100).collect())
+    assert sample == sorted(r.line for r in actions.sample_rows(lines).collect())
+    for kept, n in ((len(sample), 9000), (sample.count("same line"), 3000)):
+        assert abs(kept - 0.4 * n) <= 4 * (n * 0.4 * 0.6) ** 0.5
+    assert actions.sample_rows(lines, fraction=1.0, block=7).count() == 9000
 
 
 def test_top_sessions_parses_the_log_once(spark, medium):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adlytics.plans import ads
+from adlytics.streaming.sources import publish_record_files
 from tests.oracle import assert_same
 
 
@@ -59,10 +60,9 @@ def test_literal_parsing_cases(spark):
 
 
 def test_top_ads_ties_break_by_ad(spark):
-    lines = ["1 P c u A"] * 4 + ["1 P c u B"] * 2 + ["1 P c u D"] * 2 + ["1 P c u E"] * 2 + \
-            ["1 P c u G"] * 2 + ["1 P c u C"]
+    lines = [f"1 West c u {ad}" for ad in ("m", "k", "z", "k", "q", "z", "z", "m", "q")]
     rows = ads.top_ads_by_area(_lines(spark, lines)).orderBy("rank").collect()
-    assert [(r.rank, r.ad_id, r.clicks) for r in rows] == [(1, "A", 4), (2, "B", 2), (3, "D", 2)]
+    assert [(r.rank, r.ad_id, r.clicks) for r in rows] == [(1, "z", 3), (2, "k", 2), (3, "m", 2)]
 
 
 def test_blacklist_threshold_is_inclusive(spark):
@@ -95,3 +95,10 @@ def test_extreme_times_and_line_breaks_are_rejected(spark):
     values = ["-9223372036854775808 area city 1 2", "1772409600000\n area city 1 2", "1772409600000 area city 1 2"]
     rows = ads.feed_clicks(spark.createDataFrame([(v,) for v in values], "value string")).collect()
     assert [r.epoch_ms for r in rows] == [1772409600000]
+
+
+def test_published_offsets_go_on_after_earlier_ones(spark, scratch):
+    for values in (["a", "b"], ["c"]):
+        publish_record_files(spark.createDataFrame([(v,) for v in values], "value string").coalesce(1), f"{scratch}/topic")
+    rows = spark.read.parquet(f"{scratch}/topic").collect()
+    assert sorted((r.kafka_partition, r.record_offset, r.value) for r in rows) == [(0, 0, "a"), (0, 1, "b"), (0, 2, "c")]

@@ -114,3 +114,10 @@ def test_candy_reports_from_csv(spark, scratch):
     assert dict(rows.dtypes) == {"State": "string", "Color": "string", "Count": "int"}
     top = sorted((r.State, r.rank, r.Color, r.total) for r in candy.top_colors_by_state(rows).collect())
     assert top == [("CA", 1, "Blue", 20), ("CA", 2, "Red", 15), ("TX", 1, "Red", 7)]
+
+
+def test_csv_value_of_another_type_is_an_error(spark, scratch):
+    with open(f"{scratch}/codes.csv", "w") as f:
+        f.write("city,code\nOslo,150\nLima,15O\n")  # made up for the test: a letter among digits
+    with pytest.raises(Exception, match="(?i)malformed|15O"):
+        files.read_csv(spark, f"{scratch}/codes.csv", "city STRING, code INT").collect()

@@ -35,17 +35,17 @@ def test_first_char_is_a_code_point(spark):
 
 
 def test_flatten_mixed(spark):
-    df = spark.createDataFrame([("3", None), (None, ["1", "2"]), (None, ["4", "5"]), (None, None)],
+    df = spark.createDataFrame([(None, ["x", "y", "x"]), ("z", None), (None, []), (None, None)],
                                "s string, a array<string>")
     mixed = df.select(reshape.mixed_value(F.col("s"), F.col("a")).alias("m"))
-    assert [r.item for r in reshape.flatten_mixed(mixed, "m").collect()] == ["3", "1", "2", "4", "5"]
+    assert [r.item for r in reshape.flatten_mixed(mixed, "m").collect()] == ["x", "y", "x", "z"]
 
 
 def test_fold_and_partition_max_literal_cases(spark):
-    df = spark.createDataFrame([("a", 1, 0), ("a", 2, 0), ("c", 3, 0), ("b", 4, 1), ("c", 5, 1), ("c", 6, 1)],
+    df = spark.createDataFrame([("u", 10, 0), ("u", 7, 1), ("u", 30, 1), ("v", 20, 0), ("v", 19, 0)],
                                "k string, v int, b int")
     got = {r.k: r.total for r in keyed.sum_of_partition_max(df, "k", "v", F.col("b")).collect()}
-    assert got == {"a": 2, "b": 4, "c": 9}
+    assert got == {"u": 40, "v": 20}
     neg = spark.createDataFrame([("a", -5, 0), ("a", -2, 0)], "k string, v int, b int")
     assert keyed.sum_of_partition_max(neg, "k", "v", F.col("b")).collect()[0].total == 0
 
@@ -59,10 +59,10 @@ def test_last_match_lookup_and_zero_default(spark):
 
 
 def test_cogroup_literal_case(spark):
-    a = spark.createDataFrame([("a", 88), ("b", 95), ("c", 100)], "k string, x int")
-    b = spark.createDataFrame([("a", 91), ("b", 93)], "k string, y int")
+    a = spark.createDataFrame([("left", 2), ("both", 7), ("both", 3)], "k string, x int")
+    b = spark.createDataFrame([("both", 11), ("right", 5)], "k string, y int")
     got = {r.k: (r.xs, r.ys) for r in keyed.cogroup_lists(a, "k", "x", b, "k", "y", "k", "xs", "ys").collect()}
-    assert got == {"a": ([88], [91]), "b": ([95], [93]), "c": ([100], [])}
+    assert got == {"left": ([2], []), "both": ([3, 7], [11]), "right": ([], [5])}
 
 
 def test_zip_rejects_unequal_lengths(spark):
@@ -78,10 +78,10 @@ def test_layout_operators(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "v int").repartition(2)
     assert layout.bucket_max(df, "v", F.when(F.col("v") <= 2, 0).otherwise(1)).orderBy("bucket") \
         .select("max").collect() == [(2,), (4,)]
-    fruit = spark.createDataFrame([("apple",), ("orange",), ("pear",), ("apple",)], "k string")
-    routed = layout.route_by_rule(fruit, "k", {"apple": 0, "pear": 1}, 2)
+    cities = spark.createDataFrame([("Oslo",), ("Lima",), ("Lima",), ("Rome",)], "k string")
+    routed = layout.route_by_rule(cities, "k", {"Lima": 0, "Oslo": 1}, 2)
     got = sorted((r.k, r.partition, r.pid) for r in layout.tag_partition(routed).collect())
-    assert got == [("apple", 0, 0), ("apple", 0, 0), ("orange", 2, 2), ("pear", 1, 1)]
+    assert got == [("Lima", 0, 0), ("Lima", 0, 0), ("Oslo", 1, 1), ("Rome", 2, 2)]
 
 
 def test_union_padded_keeps_duplicates_and_fills_zero(spark):
@@ -104,17 +104,3 @@ def test_sorted_value_lists_match_brute_force(spark, rows):
         if v is not None:
             want[k].append(v)
     assert got == {k: sorted(vs) for k, vs in want.items()}
-
-
-def test_bounded_broadcast_checks_the_stored_size(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        probe = spark.range(1000).withColumnRenamed("id", "k")
-        lookup = spark.range(100).withColumnRenamed("id", "k")
-        small = probe.join(keyed.bounded_broadcast(lookup, max_bytes=1 << 20), "k")
-        large = probe.join(keyed.bounded_broadcast(lookup, max_bytes=10), "k")
-        assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in large._jdf.queryExecution().executedPlan().toString()
-        assert small.count() == large.count() == 100
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

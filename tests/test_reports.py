@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pytest
 
+from adlytics.functions.udfs import register_mean
 from adlytics.plans import candy, people, words
 from tests.oracle import assert_same
 
@@ -44,9 +45,22 @@ def test_matches_sql(spark, data_root, which, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
-def test_conform_people_rejects_out_of_range_ages(spark):
+def test_total_is_reported_with_the_rows(spark, scratch):
+    rows = spark.createDataFrame([("CA", "red", 5), ("CA", "red", None), ("NV", None, 7)], "State string, Color string, Count int")
+    for name, frame, total in (("some", rows, 12), ("none", rows.limit(0), 0)):
+        written, found = candy.write_with_total(frame, f"{scratch}/{name}")
+        assert (written.count(), found) == (frame.count(), total)
+
+
+def test_registered_mean_takes_salaries(spark):
+    register_mean(spark)
+    rows = spark.sql("SELECT name, mean_of(salary, 1) AS mean FROM VALUES ('a', 1), ('a', 4), ('a', NULL), ('b', NULL) AS t(name, salary) GROUP BY name")
+    assert {r.name: r.mean for r in rows.collect()} == {"a": 2.5, "b": None}
+
+
+def test_conform_people_rejects_out_of_range_ages(spark, scratch):
     rows = [(1, "a", 240), (2, "b", None), (3, "c", 2**40), (4, "d", -(2**31))]
-    users, rejects = people.conform_people(spark.createDataFrame(rows, "id bigint, username string, age bigint"))
+    users, rejects = people.write_conformed(spark.createDataFrame(rows, "id bigint, username string, age bigint"), scratch)
     assert sorted((tuple(r) for r in users.collect()), key=lambda t: t[0]) == \
         [(1, "a", 240), (2, "b", None), (4, "d", -(2**31))]
     assert [r.id for r in rejects.collect()] == [3]
