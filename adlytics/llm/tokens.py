@@ -37,7 +37,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def text_slices(batches: Iterable[pd.DataFrame], column: str = "text", max_chars: int = 4 << 20) -> Iterator[pd.DataFrame]:
+def text_slices(batches: Iterable[pd.DataFrame], column: str = "text", max_chars: int = 1 << 20) -> Iterator[pd.DataFrame]:
     """The rows of ``batches`` in frames whose texts hold about ``max_chars``
     characters, so that a task's memory does not depend on how long texts are.
 
