@@ -4,29 +4,32 @@ Each byte is eight yes-or-no decisions.  For every decision, the bytes before it
 give a context at each depth, with a Krichevsky-Trofimov estimate from the
 counts of the corpus.  Context-tree weighting mixes the estimates of all depths:
 a deeper context counts the more, the better it would have predicted the corpus.
-The counts cover the whole corpus; contexts too rare to matter are pooled, which
-bounds the size of the model.
+The model has every context of the corpus, so it grows with it: contexts that end
+in the same bytes are fitted together in one task, and only the short ones that
+they have in common come to the driver.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlytics.llm.tokens import prepare, text_slices, word_hashes
+from adlytics.llm.tokens import prepare, stored, text_slices, word_hashes
 from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
 DEPTH = 5  # bytes of context
 EDGE = 255  # stands for the end of a text and for what comes before its start; no UTF-8 text has it
-PARTS = 1 << 18  # a context that makes up less than this part of the corpus is too rare for the model
+TOP = 2  # contexts that end in the same so many bytes are fitted together
+PART_ROWS = 1 << 17  # counts that are fitted at a time, if their contexts' ends allow it
 FREQUENT = 1 << 21  # words that make up at least this part of the corpus are looked up, others joined
+FREQUENT_GRAMS = 1 << 22  # the same for bytes with their contexts
 SLOTS = 21  # size of the look-up table, as a power of 2
 HELD_KEYS = 3 << 19  # counts that a task gathers before it passes them on
 
@@ -65,15 +68,29 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextTree:
-    """``nodes[depth][bit]``: known contexts with the bits already decided, and their chance of a one."""
+    """``nodes[depth][bit]``: known contexts with the bits already decided, and their chance of a one.
+
+    ``roots[bit]`` has the shallowest fitted contexts and the log probability
+    that they and all below them give the corpus; ``leaves[bit]`` the deepest
+    ones, what those above them add to the chance, and the share left to them.
+    """
 
     nodes: list[list[tuple[np.ndarray, np.ndarray]]]
-    known: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)  # by depth: contexts with a byte, and its log10 probability
+    roots: list[tuple[np.ndarray, np.ndarray]]
+    leaves: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 
     @classmethod
-    def fit(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """``counts[depth]``: sorted numbers of ``depth`` bytes of context and a byte, and how often each occurs."""
+    def fit(
+        cls, counts: list[tuple[np.ndarray, np.ndarray]], top: int = 0, above: ContextTree | None = None, below: list[np.ndarray] | None = None,
+    ) -> ContextTree:
+        """``counts``, for each depth from ``top`` on: sorted numbers of so many bytes of context and a byte, and how often each occurs.
+
+        A tree can be fitted in parts: ``above`` is the tree whose leaves are the
+        roots of this one, and ``below`` has, for each bit, the log probabilities
+        of the roots that are the leaves of this one.
+        """
         nodes: list[list[tuple[np.ndarray, np.ndarray]]] = [[] for _ in counts]
+        roots, leaves = [], []
         for bit in range(8):
             level = []
             for keys, times in counts:
@@ -83,46 +100,44 @@ class ContextTree:
                 ones = np.add.reduceat(times * is_one, first) if len(at) else np.zeros(0)
                 total = np.add.reduceat(times, first) if len(at) else np.zeros(0)
                 level.append((at[first], (total - ones).astype(float), ones.astype(float)))
-            parent = [None] + [
-                np.searchsorted(level[d - 1][0], level[d][0] & ((1 << (8 * (d - 1) + bit)) - 1)) for d in range(1, len(level))
+            parent = [np.zeros(0, np.int64)] + [
+                np.searchsorted(level[d - 1][0], level[d][0] & ((1 << (8 * (top + d - 1) + bit)) - 1)) for d in range(1, len(level))
             ]
-            deeper: list[np.ndarray] = [np.zeros(0)] * len(level)  # how much contexts below each one count
-            below = None
-            for d in range(len(level) - 1, -1, -1):
-                _, zeros, ones = level[d]
-                plain = log_estimate(zeros, ones)
-                deeper[d] = np.zeros(len(zeros))
-                if below is not None and len(below):
-                    up, size = parent[d + 1], len(zeros)
-                    rest = [np.maximum(own - np.bincount(up, child, size), 0) for own, child in zip((zeros, ones), level[d + 1][1:])]
-                    split = np.bincount(up, below, size) + log_estimate(*rest)
-                    both = np.logaddexp(plain, split)
-                    has = np.bincount(up, minlength=size) > 0
-                    deeper[d] = np.where(has, np.exp(split - both), 0.0)
-                    plain = np.where(has, both - np.log(2), plain)
-                below = plain
-            mixed, share = np.zeros(1), np.ones(1)
+            deeper = [np.zeros(len(at)) for at, _, _ in level]  # how much contexts below each one count
+            weight = below[bit] if below else log_estimate(*level[-1][1:])
+            for d in range(len(level) - 2, -1, -1):
+                plain = log_estimate(*level[d][1:])
+                split = np.bincount(parent[d + 1], weight, len(plain))
+                both = np.logaddexp(plain, split)
+                deeper[d] = np.exp(split - both)
+                weight = both - np.log(2)
+            roots.append((level[0][0], weight))
+            if above:
+                at, mixed, share = above.leaves[bit]
+                place = np.searchsorted(at, level[0][0])
+                mixed, share = mixed[place], share[place]
+            else:
+                mixed, share = np.zeros(len(level[0][0])), np.ones(len(level[0][0]))
             for d, (at, zeros, ones) in enumerate(level):
+                if d:
+                    mixed, share = mixed[parent[d]], share[parent[d]]
+                if d == len(level) - 1:
+                    leaves.append((at, mixed, share))
                 chance = (ones + 0.5) / (zeros + ones + 1)
-                up = parent[d] if d else np.zeros(len(at), np.int64)
-                mixed, share = (mixed[up], share[up]) if d else (np.zeros(len(at)), np.ones(len(at)))
                 nodes[d].append((at, mixed + share * chance))
                 mixed, share = mixed + share * (1 - deeper[d]) * chance, share * deeper[d]
-        tree = cls(nodes)
-        tree.known = [(keys, tree._walk(keys, depth)) for depth, (keys, _) in enumerate(counts)]
-        return tree
+        return cls([*(above.nodes[:top] if above else []), *nodes], roots, leaves)
 
-    def _walk(self, wanted: np.ndarray, top: int = DEPTH) -> np.ndarray:
+    def log10(self, wanted: np.ndarray) -> np.ndarray:
         """Log10 probability of each byte in its context, decision by decision.
 
-        The deepest known context, of ``top`` bytes at most, decides how a
-        decision is mixed.
+        The deepest known context decides how a decision is mixed.
         """
         total = np.zeros(len(wanted))
         for bit in range(8):
             chance = np.full(len(wanted), 0.5)
             left = np.arange(len(wanted))
-            for depth in range(top, -1, -1):
+            for depth in range(len(self.nodes) - 1, -1, -1):
                 at, known = self.nodes[depth][bit]
                 place, found = _find(at, (wanted[left] & _mask(depth)) >> (8 - bit))
                 chance[left[found]] = known[place[found]]
@@ -130,44 +145,35 @@ class ContextTree:
             total += np.log10(np.where((wanted >> (7 - bit)) & 1, chance, 1 - chance))
         return total
 
-    def _search(self, wanted: np.ndarray) -> np.ndarray:
-        """As ``_walk``; where a context is known with the byte, or not at all, the next one up has the answer."""
-        result = np.zeros(len(wanted))
-        left, unseen = np.arange(len(wanted)), []
-        for depth in range(DEPTH, -1, -1):
-            keys, values = self.known[depth]
-            own = wanted[left] & _mask(depth)
-            place, found = _find(keys, own)
-            result[left[found]] = values[place[found]]
-            _, context = _find(self.nodes[depth][0][0], own >> 8)
-            unseen.append(left[~found & context])
-            left = left[~found & ~context]
-        rest = np.concatenate([*unseen, left])
-        result[rest] = self._walk(wanted[rest])
-        return result
+
+@dataclass
+class FrequentGrams:
+    """Log10 probabilities of frequent bytes in their contexts, by sorted ``keys`` that occur ``times`` times."""
+
+    keys: np.ndarray
+    times: np.ndarray
+    values: np.ndarray
 
     @functools.cached_property
     def _table(self) -> np.ndarray:
-        keys = self.known[DEPTH][0]
         table = np.zeros(1 << SLOTS, np.int32)
-        table[self._slots(keys)] = np.arange(len(keys), dtype=np.int32)
+        order = np.argsort(self.times, kind="stable")  # the most frequent one keeps a slot
+        table[self._slots(self.keys[order])] = order
         return table
 
     @staticmethod
     def _slots(keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOTS)
 
-    def log10(self, wanted: np.ndarray) -> np.ndarray:
-        """Log10 probability of each byte in its context; frequent ones are looked up."""
-        keys, values = self.known[DEPTH]
-        if not len(keys):
-            return self._walk(wanted)
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each number, 0 for those that aren't frequent, and whether it is."""
+        if not len(self.keys):
+            return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
         place = self._table[self._slots(wanted)]
-        result = values[place]
-        other = np.flatnonzero(keys[place] != wanted)
-        rare, back = np.unique(wanted[other], return_inverse=True)
-        result[other] = self._search(rare)[back]
-        return result
+        found = self.keys[place] == wanted
+        other = np.flatnonzero(~found)
+        place[other], found[other] = _find(self.keys, wanted[other])
+        return np.where(found, self.values[place], 0.0), found
 
 
 def _mask(depth: int) -> int:
@@ -219,27 +225,69 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     return spark.read.schema("key bigint, n bigint, kind string").parquet(path)
 
 
+def _by_depth(rows: pd.DataFrame, top: int, last: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The counts ``(key, n)`` for contexts of ``top`` to ``last`` bytes."""
+    keys, times = rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
+    return [_merged([(keys & _mask(depth), times)]) for depth in range(top, last + 1)]
+
+
+def _in_parts(rows: DataFrame, work: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """What ``work`` makes of ``rows (key, ...)``; it gets all rows whose contexts end in the same TOP bytes together."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        size, limit = 0, PART_ROWS
+        for batch in batches:
+            held.append(batch)
+            size += len(batch)
+            if size >= limit:
+                part = pd.concat(held)
+                cut = int(np.searchsorted(part["ending"], part["ending"].iloc[-1]))
+                if cut:
+                    yield work(part.iloc[:cut])
+                held, size = [part.iloc[cut:]], size - cut
+                limit = max(PART_ROWS, 2 * size)
+        if size:
+            yield work(pd.concat(held))
+
+    ending = F.shiftright("key", 8).bitwiseAND(F.lit((1 << (8 * TOP)) - 1))
+    return rows.withColumn("ending", ending).repartition("ending").sortWithinPartitions("ending").mapInPandas(run, schema)
+
+
 def fit_context_tree(counts: DataFrame) -> ContextTree:
-    """The model of ``corpus_counts``.
+    """The top of the model of ``corpus_counts``: contexts of at most TOP bytes, mixed with regard to all below them."""
+    prepare(counts.sparkSession)
+    counts = counts.where("kind = 'gram'").select("key", "n")
+
+    def weigh(rows: pd.DataFrame) -> pd.DataFrame:
+        roots = ContextTree.fit(_by_depth(rows, TOP, DEPTH), TOP).roots
+        return pd.concat([pd.DataFrame({"bit": bit, "context": at, "weight": weight}) for bit, (at, weight) in enumerate(roots)])
+
+    weights = _in_parts(counts, weigh, "bit int, context bigint, weight double").toPandas().sort_values(["bit", "context"])
+    short = counts.groupBy(F.col("key").bitwiseAND(F.lit(_mask(TOP))).alias("key")).agg(F.sum("n").alias("n")).toPandas()
+    return ContextTree.fit(_by_depth(short, 0, TOP), below=[weights["weight"][weights["bit"] == bit].to_numpy(float) for bit in range(8)])
 
-    It has at most PARTS contexts at each depth: those that make up at least
-    that part of the corpus.
+
+def gram_chances(counts: DataFrame, tree: ContextTree) -> DataFrame:
+    """``(key, n, value)``: the log10 probability of each byte in its context that is ``wanted`` in ``counts (key, n, wanted)``.
+
+    ``counts`` has the whole corpus; what doesn't occur in it has an ``n`` of 0.
     """
-    counts = counts.where("kind = 'gram'")
-    least = max(1, (counts.agg(F.sum("n")).first()[0] or 0) // PARTS)
-    depths = F.explode(F.array(*[F.struct(F.lit(d).alias("depth"), F.col("key").bitwiseAND(F.lit(_mask(d))).alias("key")) for d in range(DEPTH + 1)]))
-    by_depth = counts.select("n", depths.alias("c")).groupBy("c.depth", "c.key").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("key", 8))
-    contexts = by_depth.groupBy("depth", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= least)
-    frequent = by_depth.join(contexts, ["depth", "context"], "left_semi").select("depth", "key", "n").toPandas()
-    frequent = frequent.sort_values(["depth", "key"])
-    return ContextTree.fit([(own["key"].to_numpy(np.int64), own["n"].to_numpy(np.int64)) for d in range(DEPTH + 1) for own in [frequent[frequent["depth"] == d]]])
+    shared = counts.sparkSession.sparkContext.broadcast(tree)
+
+    def work(rows: pd.DataFrame) -> pd.DataFrame:
+        part = ContextTree.fit(_by_depth(rows[rows["n"] > 0], TOP, DEPTH), TOP, above=shared.value)
+        wanted = rows.loc[rows["wanted"].to_numpy(bool), ["key", "n"]]
+        return wanted.assign(value=part.log10(wanted["key"].to_numpy(np.int64)))
+
+    return _in_parts(counts, work, "key bigint, n bigint, value double")
 
 
 def score_texts(docs: DataFrame, tree: ContextTree, counts: DataFrame) -> DataFrame:
     """For each row of ``docs (doc_id, text)``: how well the model and plain word counts predict it.
 
-    ``score`` is the log10 probability of the text's bytes and its end under
-    ``tree``; ``bits_per_byte`` is the code length that follows.  ``base_score``
+    ``tree`` is the top of the model of ``counts``.  ``score`` is the log10
+    probability of the text's bytes and its end under the whole model; ``bits_per_byte`` is the code length that follows.  ``base_score``
     is that of its words and one end under smoothed word frequencies,
     ``n_tokens`` their number, ``n_known`` how many of them the corpus has and
     ``train_tokens`` the size of the corpus.
@@ -250,21 +298,26 @@ def score_texts(docs: DataFrame, tree: ContextTree, counts: DataFrame) -> DataFr
     spark = docs.sparkSession
     prepare(spark)
     words = counts.where("kind = 'word'").select("key", "n")
-    total, distinct, texts = (int(x or 0) for x in (
+    known_grams = counts.where("kind = 'gram'").select("key", "n")
+    total, distinct, texts, size = (int(x or 0) for x in (
         *words.agg(F.sum("n"), F.count(F.lit(1))).first(),
-        counts.where("kind = 'gram'").where(F.col("key").bitwiseAND(F.lit(255)) == EDGE).agg(F.sum("n")).first()[0],
+        *known_grams.agg(F.sum(F.when(F.col("key").bitwiseAND(F.lit(255)) == EDGE, F.col("n"))), F.sum("n")).first(),
     ))
     total, distinct = total + texts, distinct + bool(texts)  # each text's end is a token
-    # Frequent words are few, whatever the corpus; the others are joined.
+    # Frequent words and contexts are few, whatever the corpus; the others are joined.
     frequent = words.where(F.col("n") >= max(1, total // FREQUENT)).toPandas().sort_values("key")
-    shared = spark.sparkContext.broadcast((tree, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
+    top_grams = gram_chances(known_grams.withColumn("wanted", F.col("n") >= max(1, size // FREQUENT_GRAMS)), tree).toPandas().sort_values("key")
+    table = FrequentGrams(top_grams["key"].to_numpy(np.int64), top_grams["n"].to_numpy(np.int64), top_grams["value"].to_numpy(float))
+    shared = spark.sparkContext.broadcast((table, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, keys, times = shared.value
+        table, keys, times = shared.value
         logs = np.log10(times + 0.5)
         for part in text_slices(batches):
             wanted, size = grams(part["text"])
-            scores = np.add.reduceat(model.log10(wanted), np.cumsum(size) - size)
+            values, frequent = table.look_up(wanted)
+            scores = np.add.reduceat(values, np.cumsum(size) - size)
+            gram_cuts = np.cumsum(np.add.reduceat((~frequent).astype(np.int64), np.cumsum(size) - size))[:-1]
             hashes, number = word_hashes(part["text"])
             hashes, owner = hashes.view(np.int64), np.repeat(np.arange(len(part)), number)
             place, found = _find(keys, hashes)
@@ -272,28 +325,38 @@ def score_texts(docs: DataFrame, tree: ContextTree, counts: DataFrame) -> DataFr
             yield pd.DataFrame({
                 "doc_id": part["doc_id"], "text_hash": part["text_hash"], "n_bytes": size - 1, "n_tokens": number + 1, "score": scores,
                 "logs": np.bincount(owner[found], logs[place[found]] if len(logs) else None, len(part)), "known": np.bincount(owner[found], minlength=len(part)),
-                "rare": np.split(hashes[~found], cuts),
+                "rare": np.split(hashes[~found], cuts), "rare_grams": np.split(wanted[~frequent], gram_cuts),
             })
 
     path = new_work_dir(spark, "text-scores")
-    schema = "doc_id bigint, text_hash bigint, n_bytes bigint, n_tokens bigint, score double, logs double, known bigint, rare array<bigint>"
+    schema = "doc_id bigint, text_hash bigint, n_bytes bigint, n_tokens bigint, score double, logs double, known bigint, rare array<bigint>, rare_grams array<bigint>"
     docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")) \
         .mapInPandas(score, schema).write.parquet(path)
     scored = spark.read.schema(schema).parquet(path)
 
-    rare = scored.where(F.size("rare") > 0).select("doc_id", "text_hash", "rare").dropDuplicates(["doc_id", "text_hash"])
+    def rare(name: str) -> DataFrame:
+        rows = scored.where(F.size(name) > 0).select("doc_id", "text_hash", name).dropDuplicates(["doc_id", "text_hash"])
+        return rows.select("doc_id", "text_hash", F.explode(name).alias("key"))
+
+    wanted = rare("rare_grams").select("key", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("wanted")).distinct()
+    every = known_grams.withColumn("wanted", F.lit(False)).unionByName(wanted).groupBy("key").agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted"))
+    chances = stored(gram_chances(every, tree), "gram-chances").select("key", "value")
+    word_logs = rare("rare").join(words, "key", "left").select(
+        "doc_id", "text_hash", F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("log"), F.col("n").isNotNull().cast("int").alias("is_known"), F.lit(0.0).alias("value"))
+    gram_logs = rare("rare_grams").join(chances, "key").select("doc_id", "text_hash", F.lit(0.0).alias("log"), F.lit(0).alias("is_known"), "value")
     sums = (
-        rare.select("doc_id", "text_hash", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("doc_id", "text_hash")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("n").alias("rare_known"))
-        .select(F.col("doc_id").alias("d"), F.col("text_hash").alias("t"), "rare_logs", "rare_known")
+        word_logs.unionByName(gram_logs).groupBy("doc_id", "text_hash")
+        .agg(F.sum("log").alias("rare_logs"), F.sum("is_known").alias("rare_known"), F.sum("value").alias("rare_score"))
+        .select(F.col("doc_id").alias("d"), F.col("text_hash").alias("t"), "rare_logs", "rare_known", "rare_score")
     )
     end = float(np.log10(texts + 0.5))
     size = float(np.log10(total + 0.5 * (distinct + 1)))
+    whole = F.col("score") + F.coalesce("rare_score", F.lit(0.0))
     return scored.join(sums, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_hash") == F.col("t")), "left").select(
         "doc_id", "n_bytes", "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0)) + (1 if texts else 0)).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end - F.col("n_tokens") * size).alias("base_score"), "score",
-        (-F.col("score") / float(np.log10(2)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
+        (F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + end - F.col("n_tokens") * size).alias("base_score"), whole.alias("score"),
+        (-whole / float(np.log10(2)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
     )
 
 

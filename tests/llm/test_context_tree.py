@@ -55,3 +55,14 @@ def test_held_out_text_of_the_same_kind_is_predicted_better_than_shuffled_text(s
     tree = fitted([text(k) for k in range(30)])
     known, mixed = text(31), "".join(sorted(text(31), key=lambda x: hash((x, 3)) % 7))
     assert tree.log10(c.grams([known])[0]).sum() > 2 * tree.log10(c.grams([mixed])[0]).sum()
+
+
+def test_scores_use_every_context_of_the_corpus_whatever_its_size(spark, monkeypatch):
+    monkeypatch.setattr(c, "FREQUENT_GRAMS", 1 << 6)  # most contexts are joined
+    learned = ["the quick zebra", *["a common line of text " * 500] * 40]
+    counts = c.corpus_counts(spark.createDataFrame([(t,) for t in learned], "text string"))
+    texts = ["the quick zebra", "a common zebra", "é", None, "the quick zebra"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    tree = fitted(learned)
+    for row in c.score_texts(docs, c.fit_context_tree(counts), counts).collect():
+        assert math.isclose(row.score, tree.log10(c.grams([texts[row.doc_id] or ""])[0]).sum(), rel_tol=1e-6)
