@@ -48,7 +48,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("id", F.xxhash64("line"))
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """The lines of ``docs (doc_id, text)`` that have an earlier match, as ``(doc_id, text_hash, removed)``.
 
     A line matches another if the Jaccard similarity of their word sets is
@@ -122,7 +122,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> Da
     )
 
 
-def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
     """``docs`` with every line removed from ``text`` that matches an earlier one (see ``repeated_lines``).
 
     All documents and other columns stay; a text that loses all its lines

@@ -33,7 +33,7 @@ def test_removes_what_comparing_all_lines_removes(spark):
         docs.append((i, "\n".join(lines)))
     frame = spark.createDataFrame([(*d, "kept") for d in docs], "doc_id bigint, text string, words string")
     rows = drop_repeated_lines(frame).collect()
-    assert {r.doc_id: r.text for r in rows} == brute(docs, 80, 5)
+    assert {r.doc_id: r.text for r in rows} == brute(docs, 80, 1)
     assert all(r.words == "kept" for r in rows)
 
 
@@ -43,3 +43,8 @@ def test_odd_rows_and_no_rows(spark):
     found = sorted((r.doc_id, r.text) for r in drop_repeated_lines(docs).collect() if r.text is not None)
     assert found == [(2, ""), (3, line), (3, line), (4, "\nend"), (5, "x " * 50_000)]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_and_lines_of_few_different_words_are_removed_too(spark):
+    docs = spark.createDataFrame([(1, "Share\n\nla la la la la la"), (2, "Share\n\nnew\nla la la la la la"), (3, "Share")], "doc_id bigint, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: "Share\n\nla la la la la la", 2: "\nnew", 3: ""}
