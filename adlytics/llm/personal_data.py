@@ -9,16 +9,17 @@ Patterns with high confidence then mark identifiers whose form isn't known.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
-from adlytics.llm.tokens import mix, prepare, spans, text_slices, word_hashes
+from adlytics.llm.tokens import mix, prepare, spans, stored, text_slices, word_hashes
 from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
@@ -33,15 +34,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6,}")
 HANDLE = re.compile(r"(?<![^\s])[^\s@]{1,64}@[^\s@]+")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-NEAR = 200  # characters before an identifier in which its two words of context are looked for
+LONG = 200  # words of more characters count by their digest, so that many identifiers in one take linear time
+LONG_WORD = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D]{%d,}" % (LONG + 1))
 
 SUPPORT = 3  # different seeds that a pattern needs
-PATTERNS = 1 << 16  # a pattern needs at least this part of all seeds, too; so there are no more patterns than this
+FILTER = 1 << 22  # size of the table that sorts out most words that are in no pattern
 CONFIDENCE = 0.8
 ROUNDS = 3
 
-SPAN = "kind string, start int, end int"
-
 
 def luhn(digits: str) -> bool:
     """The check sum of card numbers."""
@@ -92,11 +92,31 @@ def others(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int]
 
 def patterns(text: str, starts: list[int]) -> list[list[int]]:
     """For each place, hashes of the last word and of the last two words before it."""
-    before = [[m for m in WORD.findall(text, max(0, s - NEAR), s)][-2:] for s in starts]
-    hashes, counts = word_hashes([" ".join(w) for w in before])
+    words = [m.span() for m in WORD.finditer(text, 0, max(starts, default=0))]
+    firsts = [a for a, _ in words]
+    digests: dict[int, tuple[int, hashlib.blake2b]] = {}
+
+    def word(i: int, end: int) -> str:
+        start = words[i][0]
+        if end - start <= LONG:
+            return text[start:end]
+        done, digest = digests.get(i) or (start, hashlib.blake2b())
+        digest.update(_lower(text[done:end]))
+        digests[i] = end, digest
+        return digest.hexdigest()
+
+    before = {}
+    for start in sorted(set(starts)):
+        last = bisect_left(firsts, start) - 1
+        before[start] = " ".join(word(i, min(words[i][1], start)) for i in range(max(0, last - 1), last + 1))
+    hashes, counts = word_hashes([before[s] for s in starts])
     return [_contexts(hashes[a:b])[-1].view(np.int64).tolist() if b > a else [] for a, b in zip(*spans(counts))]
 
 
+def _lower(text: str) -> bytes:
+    return text.encode("utf-8", "surrogatepass").lower()
+
+
 def _contexts(hashes: np.ndarray) -> np.ndarray:
     """For each word, the hashes of the pattern that it ends and of the one with the word before it."""
     single = mix(hashes + np.uint64(1))
@@ -132,66 +152,62 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     path = new_work_dir(spark, "personal-data")
     schema = "doc_id bigint, finds array<struct<kind:string,start:int,end:int,value:string,patterns:array<bigint>>>"
-    docs.mapInPandas(search, schema).write.parquet(path)
-    found = spark.read.schema(schema).parquet(path)
+    docs.mapInPandas(search, schema).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    found = spark.read.schema(f"{schema}, row bigint").parquet(path)
     trusted = _trusted_patterns(found, docs)
-    shared = spark.sparkContext.broadcast(trusted)
-
-    @pandas_udf(f"array<struct<{SPAN.replace(' ', ':').replace(',:', ',')}>>")
-    def add(rows: pd.Series) -> pd.Series:
-        result = []
-        for finds in rows:
-            own = []
-            for find in finds:
-                kind = find["kind"] or max((shared.value[p] for p in find["patterns"] if p in shared.value), default=(0, None))[1]
-                if kind:
-                    own.append({"kind": kind, "start": find["start"], "end": find["end"]})
-            result.append(sorted(own, key=lambda s: (KINDS.index(s["kind"]), s["start"])))
-        return pd.Series(result, dtype=object)
-
+    added = (
+        found.select("row", F.posexplode("finds").alias("at", "f")).where("f.kind is null").select("row", "at", F.explode("f.patterns").alias("pattern"))
+        .join(trusted, "pattern").groupBy("row", "at").agg(F.max(F.struct("score", "slot")).alias("best"))
+        .groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("at", "best.slot"))).alias("added"))
+    )
+    kinds = F.array(*map(F.lit, KINDS))
+    every = F.transform("finds", lambda f, i: F.struct(
+        F.array_position(kinds, F.coalesce(f["kind"], F.try_element_at("added", i))).cast("int").alias("place"), f["start"].alias("start"), f["end"].alias("end")))
+    spans_found = F.transform(F.array_sort(F.filter(every, lambda s: s["place"] > 0)), lambda s: F.struct(
+        F.get(kinds, s["place"] - 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     base = F.transform(F.filter("finds", lambda f: f["kind"].isNotNull()), lambda f: F.struct(f["kind"].alias("kind"), f["start"].alias("start"), f["end"].alias("end")))
-    return found.select("doc_id", base.alias("base"), add("finds").alias("spans"))
+    return found.join(added, "row", "left").select("doc_id", base.alias("base"), spans_found.alias("spans"))
 
 
-def _trusted_patterns(found: DataFrame, docs: DataFrame) -> dict[int, tuple[float, str]]:
-    """Patterns with high confidence: how high, and the kind of what follows."""
+def _trusted_patterns(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """Patterns with high confidence, as ``(pattern, slot, score)``: the kind of what follows, and how high."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "pattern-values")
     found.select(F.explode("finds").alias("f")).select(F.explode("f.patterns").alias("pattern"), F.xxhash64("f.value").alias("value"), "f.kind") \
         .groupBy("pattern", "value", "kind").agg(F.count(F.lit(1)).alias("times")).write.parquet(path)
     links = spark.read.parquet(path)
-    least = max(SUPPORT, links.where("kind is not null").count() // PATTERNS)
-    seeded = links.where("kind is not null").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= least) \
-        .groupBy("pattern").agg(F.max(F.struct("seeds", "kind")).alias("best")).select("pattern", F.col("best.kind").alias("slot")).toPandas()
-    if seeded.empty:
-        return {}
-
-    # How often the words of a pattern occur at all, over all texts.
-    wanted = spark.sparkContext.broadcast(np.sort(seeded["pattern"].to_numpy(np.int64)))
+    seeded = stored(
+        links.where("kind is not null").groupBy("pattern", "kind").agg(F.count(F.lit(1)).alias("seeds")).where(F.col("seeds") >= SUPPORT)
+        .groupBy("pattern").agg(F.max(F.struct("seeds", "kind")).alias("best")).select("pattern", F.col("best.kind").alias("slot")),
+        "seeded-patterns",
+    )
+    if seeded.isEmpty():
+        return seeded.withColumn("score", F.lit(0.0))
+
+    # How often the words of a pattern occur at all, over all texts.  The table has a fixed size; what it lets through in error, the join drops.
+    table = np.zeros(FILTER, bool)
+    table[seeded.select(F.pmod("pattern", F.lit(FILTER)).alias("place")).distinct().toPandas()["place"].to_numpy(np.int64)] = True
+    wanted = spark.sparkContext.broadcast(table)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys = wanted.value
-        total = np.zeros(len(keys), np.int64)
         for part in text_slices(batches):
-            hashes, counts = word_hashes(part["text"])
+            hashes, counts = word_hashes(LONG_WORD.sub(lambda m: hashlib.blake2b(_lower(m.group())).hexdigest(), t) for t in part["text"])
             if not len(hashes):
                 continue
             here = _contexts(hashes).view(np.int64)
             here[spans(counts)[0][counts > 0], 1] = _contexts(hashes[:1] * 0)[0, 1].view(np.int64)  # no word before a text's first
             here = here.ravel()
-            place = np.minimum(np.searchsorted(keys, here), len(keys) - 1)
-            total += np.bincount(place[keys[place] == here], minlength=len(keys))
-        yield pd.DataFrame({"pattern": keys[total > 0], "all": total[total > 0]})
+            keys, times = np.unique(here[wanted.value[here & (FILTER - 1)]], return_counts=True)
+            yield pd.DataFrame({"pattern": keys, "all": times})
 
     seen = docs.select("text").mapInPandas(count, "pattern bigint, all bigint").groupBy("pattern").agg(F.sum("all").alias("all"))
-    slots = seen.join(F.broadcast(spark.createDataFrame(seeded)), "pattern")
-    links = links.join(F.broadcast(slots), "pattern").withColumn("trust", F.when(F.col("kind") == F.col("slot"), 1.0).otherwise(0.0)).checkpoint()
+    slots = seen.join(seeded, "pattern")
+    links = links.join(slots, "pattern").withColumn("trust", F.when(F.col("kind") == F.col("slot"), 1.0).otherwise(0.0)).checkpoint()
     for _ in range(ROUNDS):
         scores = links.groupBy("pattern", "slot").agg((F.avg("trust") * F.least(F.lit(1.0), F.sum("times") / F.max("all"))).alias("score"))
         values = links.join(scores, ["pattern", "slot"]).groupBy("value", "slot").agg(F.max("score").alias("score"))
         links = links.join(values, ["value", "slot"]).withColumn("trust", F.when(F.col("kind").isNull(), F.col("score")).otherwise(F.col("trust"))).drop("score")
-    final = scores.where(F.col("score") >= CONFIDENCE).toPandas()
-    return {int(p): (float(s), k) for p, k, s in zip(final["pattern"], final["slot"], final["score"])}
+    return scores.where(F.col("score") >= CONFIDENCE)
 
 
 def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:

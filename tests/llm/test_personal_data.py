@@ -45,3 +45,17 @@ def test_documents_report_their_known_forms(spark, small):
         base = plain(texts[row.doc_id])
         assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [sum(kind == k for kind, _, _ in base) for k in p.KINDS]
         assert {":".join(map(str, span)) for span in base} <= set(row.spans.split(","))
+
+
+def test_three_seeds_are_enough_in_a_large_corpus_and_context_may_be_far_or_long(spark):
+    long = "w" * 300
+    docs = [(i, " ".join(f"n +1555{i * 1000 + j:07d}" for j in range(1000))) for i in range(140)]
+    docs += [(1000 + i, f"reach us: +1 555 010 {i}000 or {long} +1 555 011 {i}000 end") for i in range(3)]
+    docs += [(2000, "reach us:" + " " * 300 + "555 010 9999"), (2001, f"or {long} 555 010 9998")]
+    rows = p.find_personal_data(spark.createDataFrame(docs, "doc_id bigint, text string")).where("doc_id >= 2000").collect()
+    assert {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in rows} == {2000: [("phone", 309, 321)], 2001: [("phone", 304, 316)]}
+
+
+def test_many_identifiers_in_one_long_word_take_linear_time():
+    text = "1234567x" * 100_000
+    assert len(p.patterns(text, list(range(0, len(text), 8)))) == 100_000
