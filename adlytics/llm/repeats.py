@@ -1,4 +1,8 @@
-"""Removal of long passages that occur earlier in a corpus, by distributed prefix doubling.
+"""Removal of long passages that occur earlier in a corpus, by hashed names and anchors.
+
+Prefix doubling would sort and rank every place of the text anew for each length,
+seven times for 100 bytes (864 million places on 0.51 GB).  Here hashes take the
+place of ranks, and anchors spare most places the grouping.
 
 Strings of the text are named by numbers: the name of a string of length 2L
 follows from the names of its two halves, so equal strings have equal names.
