@@ -43,3 +43,14 @@ def utc_datetime_string(epoch_ms: Column) -> Column:
 def floor_to_multiple(value: Column, width: int) -> Column:
     """Largest multiple of ``width`` not above ``value`` (for time buckets)."""
     return F.floor(value / F.lit(width)).cast("bigint") * F.lit(width)
+
+
+def existing_date(text: Column) -> Column:
+    """The date that ``yyyy-MM-dd`` names; NULL for other text and for days no calendar has."""
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
+
+
+def existing_time(text: Column) -> Column:
+    """The UTC time that ``yyyy-MM-dd HH:mm:ss`` names; NULL for other text and for times that don't exist."""
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+    return F.when(text.rlike(shape), F.concat(text, F.lit("Z")).try_cast("timestamp"))

@@ -43,6 +43,17 @@ def word_frequency_map(text: DataFrame) -> DataFrame:
     )
 
 
+def word_relevance(text: DataFrame) -> DataFrame:
+    """Per file and word: its count, the number of files that hold it, and how characteristic it is of the file.
+
+    The score is the count times the logarithm of all files over those with the word.
+    """
+    counts = words(text, ["path"]).groupBy("path", "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    files = text.select("path").distinct().agg(F.count(F.lit(1))).scalar()
+    return counts.join(spread, "word").select("path", "word", "count", "files", (F.col("count") * F.ln(files / F.col("files"))).alias("score"))
+
+
 def group_by_initial(text: DataFrame) -> DataFrame:
     """Per first character: word occurrences and number of distinct words.
 
@@ -113,6 +124,11 @@ def word_frequency_map_job(spark: SparkSession, folder: str) -> DataFrame:
     return word_frequency_map(_text(spark, folder))
 
 
+def word_relevance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How characteristic each word is of each text file, over ``text_lines``."""
+    return word_relevance(read_table(spark, folder, "text_lines"))
+
+
 def group_by_initial_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per first character: word occurrences and number of distinct words, over ``text_lines``."""
     return group_by_initial(_text(spark, folder))
@@ -145,6 +161,12 @@ WORD_FREQUENCY_MAP_SQL = f"""WITH {_WORDS_SQL},
 per_word AS (SELECT path, word, count(*)::BIGINT AS n FROM words GROUP BY 1, 2)
 SELECT path, map_from_entries(list(struct_pack(k := word, v := n))) AS freq FROM per_word GROUP BY path"""
 
+WORD_RELEVANCE_SQL = f"""WITH
+w AS (SELECT path, unnest({duck_split('line', ' ')}) AS word FROM text_lines),
+c AS (SELECT path, word, count(*)::BIGINT AS count FROM w GROUP BY 1, 2),
+f AS (SELECT word, count(*)::BIGINT AS files FROM c GROUP BY 1)
+SELECT path, word, count, files, count * ln((SELECT count(DISTINCT path) FROM text_lines) / files) AS score FROM c JOIN f USING (word)"""
+
 GROUP_BY_INITIAL_SQL = f"""WITH {_WORDS_SQL}
 SELECT substring(word, 1, 1) AS initial, count(*)::BIGINT AS words,
        count(DISTINCT word)::BIGINT AS distinct_words

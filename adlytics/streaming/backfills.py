@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from adlytics.plans.ads import FEED_CLICKS_SQL
 from adlytics.plans.sqlparts import duck_split
+from adlytics.plans.visits import TIMED_LINES_SQL
 from adlytics.session import new_work_dir
-from adlytics.streaming import jobs
+from adlytics.streaming import jobs, traffic
 from adlytics.streaming.changelog import ChangelogTable
 from adlytics.streaming.replay import replay_datasets, stage_datasets
-from adlytics.streaming.sources import read_record_files, subscribe
+from adlytics.streaming.sources import read_line_files, read_record_files, subscribe
 from adlytics.tables import read_table, table_path
 
 
@@ -109,6 +110,25 @@ def ad_click_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_trend(spark, f"{root}/snapshot")
 
 
+def ad_click_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's ad clicks in sessions that end after 30 minutes without a click."""
+    root = new_work_dir(spark, "click-sessions")
+    parts = traffic.session_parts_table(f"{root}/parts")
+    jobs.finish(traffic.ad_click_sessions(_records(spark, folder), parts, f"{root}/checkpoint"))
+    return traffic.click_sessions(parts.all_rows(spark))
+
+
+def ad_shop_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad clicks beside shop visits and orders in intervals of ten minutes, from two streams."""
+    root = new_work_dir(spark, "ad-shop-traffic")
+    ads, shop = traffic.ad_traffic_table(f"{root}/ads"), traffic.shop_traffic_table(f"{root}/shop")
+    lines = read_line_files(spark, table_path(folder, "visit_log"), FILES_PER_BATCH)
+    running = [traffic.ad_traffic(_records(spark, folder), ads, f"{root}/ads-checkpoint"), traffic.shop_traffic(lines, shop, f"{root}/shop-checkpoint")]
+    for query in running:
+        jobs.finish(query)
+    return traffic.traffic_side_by_side(ads.all_rows(spark), shop.all_rows(spark))
+
+
 def ad_blacklist_job(spark: SparkSession, folder: str, threshold: int = 30) -> DataFrame:
     """The final black list: stored users plus users the stream banned at the threshold."""
     root = new_work_dir(spark, "blacklist")
@@ -238,3 +258,16 @@ FROM d JOIN f USING (s, value) WHERE NOT (d.p = first.p AND d.o = first.o)"""
 
 STREAM_REPLAY_SQL = """
 SELECT path, line_no, line, (dense_rank() OVER (ORDER BY path) - 1)::BIGINT AS batch_id FROM text_lines"""
+
+AD_CLICK_SESSIONS_SQL = f"""WITH {FEED_CLICKS_SQL},
+p AS (SELECT *, lag(epoch_ms) OVER (PARTITION BY user_id ORDER BY epoch_ms) AS before FROM typed),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR epoch_ms - before >= 1800000 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY epoch_ms ROWS UNBOUNDED PRECEDING) AS n FROM p)
+SELECT user_id, min(ts) AS started, max(ts) AS ended, count(*)::BIGINT AS clicks, count(DISTINCT ad_id)::BIGINT AS ads
+FROM s GROUP BY user_id, n"""
+
+AD_SHOP_TRAFFIC_SQL = f"""WITH {FEED_CLICKS_SQL}, {TIMED_LINES_SQL},
+a AS (SELECT epoch_ms // 600000 AS k, count(*) AS ad_clicks FROM typed GROUP BY 1),
+s AS (SELECT epoch_ms(ts) // 600000 AS k, count(DISTINCT session_id) AS sessions, count(*) FILTER (click = '-1' AND orders <> 'null') AS orders FROM timed GROUP BY 1)
+SELECT make_timestamp(k * 600000000) AS started, coalesce(ad_clicks, 0)::BIGINT AS ad_clicks,
+       coalesce(sessions, 0)::BIGINT AS sessions, coalesce(orders, 0)::BIGINT AS orders FROM a FULL OUTER JOIN s USING (k)"""

@@ -147,6 +147,12 @@ def windowed_counts(rows: DataFrame, time_col: str, key_col: str, width: str, sl
     return counts.select(*cols, key_out or key_col, count_out)
 
 
+def count_batches(rows: DataFrame, table: ChangelogTable, checkpoint: str, aggregate: Callable[[DataFrame], DataFrame],
+                  trigger: Trigger | None = None) -> StreamingQuery:
+    """Writes ``aggregate`` of every micro-batch to ``table``, once per batch."""
+    return _start(rows, checkpoint, trigger, output_mode="append", each_batch=_delta_sink(table, aggregate))
+
+
 def _delta_sink(table: ChangelogTable, aggregate: Callable[[DataFrame], DataFrame]):
     def each(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(aggregate(batch), batch_id)

@@ -29,6 +29,14 @@ def read_record_files(spark: SparkSession, path: str, max_files_per_trigger: int
     return stream.where(F.col("topic") == F.lit(topic)) if topic is not None else stream
 
 
+def read_line_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Log lines stored as Parquet files with a ``line`` column, as a stream."""
+    reader = spark.readStream.schema("line STRING")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(spark, path))
+
+
 def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str,
                starting_offsets: str = "earliest", options: dict[str, str] | None = None) -> DataFrame:
     """Records of ``topic`` from a Kafka cluster, with values decoded as UTF-8 text.

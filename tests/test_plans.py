@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from adlytics.plans import actions, ads, candy, people, words
+from adlytics.plans import actions, ads, billing, candy, fire, people, segments, visits, words
 from adlytics.streaming import jobs
 from adlytics.streaming.changelog import ChangelogTable
 from adlytics.streaming.replay import replay_datasets, stage_datasets
@@ -22,7 +22,7 @@ PYTHON_BY_DESIGN = {"salary_mean_by_name_job"}
 def _runners():
     return [
         pytest.param(getattr(module, name), id=name)
-        for module in (actions, ads, words, candy, people)
+        for module in (actions, ads, billing, words, candy, fire, people, segments, visits)
         for name in sorted(dir(module))
         if name.endswith("_job")
     ]

@@ -19,6 +19,8 @@ CASES = [
     (b.ad_blacklist_counts_job, b.AD_BLACKLIST_COUNTS_SQL),
     (b.stream_join_job, b.STREAM_JOIN_SQL),
     (b.stream_replay_job, b.STREAM_REPLAY_SQL),
+    (b.ad_click_sessions_job, b.AD_CLICK_SESSIONS_SQL),
+    (b.ad_shop_traffic_job, b.AD_SHOP_TRAFFIC_SQL),
 ]
 
 
@@ -27,7 +29,7 @@ def test_matches_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), medium, sql)
 
 
-@pytest.mark.parametrize("job, sql", CASES[:3] + CASES[7:10])
+@pytest.mark.parametrize("job, sql", CASES[:3] + CASES[7:10] + CASES[13:])
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     folder = f"{data_root}/odd"
     assert_same(job(spark, folder), folder, sql)
