@@ -25,6 +25,7 @@ from adlytics.tables import read_table
 
 PIECE = 1 << 15  # characters of a piece
 SLICE = 1 << 20  # characters whose units are counted at a time
+PARTITION_BYTES = 1 << 27  # text that is sorted in a task, if documents are no longer than that
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 #: The order in which each form writes the marked parts.
 FORMS = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
@@ -112,11 +113,13 @@ def _sorted_pieces(pieces: RDD, partitions: int) -> RDD:
 
 
 def _written(docs: DataFrame) -> tuple[RDD, int]:
-    """The pieces of all outputs in order, and the number of partitions."""
+    """The pieces of all outputs in order, and the number of partitions, which grows with the texts."""
     spark = docs.sparkSession
     prepare(spark)
-    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), F.coalesce(F.col("text").cast("string"), F.lit(""))).rdd
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.getNumPartitions())
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text"), text).rdd
     return _sorted_pieces(rows.mapPartitions(_pieces), partitions), partitions
 
 
