@@ -22,7 +22,11 @@ from adlytics.llm.graph import connected_components
 from adlytics.llm.tokens import prepare, stored
 from adlytics.tables import read_table
 
-SHARD = 4096  # vectors of a graph, on average
+# A search takes little longer in a larger graph, so graphs are as large as fits well
+# into a task.  A small table has several all the same, which are built side by side.
+SHARD_BYTES = 1 << 24  # of the vectors of a graph
+SHARDS = 12  # at least, if each gets FEWEST vectors
+FEWEST = 256
 COPIES = 4  # tasks that the searches in one graph are dealt to
 FAN = 16  # vectors of a layer for one of the layer above
 LINKS = 32  # of a vector in each layer; half of them chosen by itself
@@ -68,7 +72,8 @@ def link_layer(vectors: np.ndarray) -> np.ndarray:
     links = np.full((n, LINKS), -1, np.int32)
     if n < 2:
         return links
-    chosen = [_chosen(vectors, np.arange(at, min(at + BLOCK, n))) for at in range(0, n, BLOCK)]
+    block = max(16, min(BLOCK, (1 << 22) // n))
+    chosen = [_chosen(vectors, np.arange(at, min(at + block, n))) for at in range(0, n, block)]
     to, near = np.concatenate([c for c, _ in chosen]), np.concatenate([s for _, s in chosen])
     links[:, : to.shape[1]] = to
     # The other half: links back from those that chose a vector, the nearest first.
@@ -259,7 +264,8 @@ def near_embeddings(rows: DataFrame, threshold: float = 0.9) -> DataFrame:
 
     # Equal vectors are searched once.
     classes = stored(rows.where("embedding is not null").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")), "vectors")
-    sizes = classes.groupBy(F.size("embedding").alias("size")).agg(F.ceil(F.count(F.lit(1)) / SHARD).cast("int").alias("shards"))
+    sizes = classes.groupBy(F.size("embedding").alias("size")).agg(F.count(F.lit(1)).alias("n")).select(
+        "size", F.greatest(F.ceil(F.col("n") * F.col("size") * 8 / SHARD_BYTES), F.least(F.ceil(F.col("n") / FEWEST), F.lit(SHARDS))).cast("int").alias("shards"))
     dealt = classes.withColumn("size", F.size("embedding")).join(sizes, "size") \
         .withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.col("shards")).cast("int"))
     graphs = stored(dealt.groupBy("size", "shard").applyInPandas(_build(threshold), GRAPH), "vector-graphs")

@@ -25,9 +25,10 @@ def _vectors(seed=1, size=24, groups=(1, 1, 2, 3, 150)):
     return [(10 + i, [float(np.float32(x)) for x in v]) for i, v in enumerate(found)]
 
 
-@pytest.mark.parametrize("shard", [1 << 12, 60])
-def test_same_links_as_comparing_all_vectors(spark, monkeypatch, shard):
-    monkeypatch.setattr(embeddings, "SHARD", shard)
+@pytest.mark.parametrize("fewest, size", [(1 << 12, 1 << 24), (60, 1 << 24), (1 << 12, 1 << 13)])
+def test_same_links_as_comparing_all_vectors(spark, monkeypatch, fewest, size):
+    monkeypatch.setattr(embeddings, "FEWEST", fewest)
+    monkeypatch.setattr(embeddings, "SHARD_BYTES", size)
     rows = _vectors()
     assert len(rows) > 200
     frame = spark.createDataFrame([(*r, "x") for r in rows], "vec_id bigint, embedding array<float>, n_links string")
