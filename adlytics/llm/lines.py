@@ -5,6 +5,11 @@ Two sets that are similar enough share one of their first few words, so only
 lines that share such a word are compared, and only if their sizes, the places
 of that word and a bitmap of all words allow the similarity.  What remains is
 verified on the full sets.
+
+Texts are split into words once.  Equal lines are merged, and what is kept of
+each is its first place and its word set; all later steps read that table.
+Words stand for their 32-bit hashes, under which two lines of 50 words
+share a word too many once in about two million comparisons.
 """
 
 from __future__ import annotations
@@ -15,21 +20,26 @@ from pyspark.sql import functions as F
 from adlytics.llm.tokens import stored
 from adlytics.tables import read_table
 
-RARITY_BITS = 16  # words are counted in this many (as a power of 2) groups
+RARITY_BITS = 18  # words are counted in this many (as a power of 2) groups
+RAREST = 3  # words of a line that are looked at first
 
 
 def word_set(line: Column) -> Column:
-    """64-bit hashes of a line's distinct words, which are separated by spaces."""
-    return F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w)))
+    """32-bit hashes of a line's distinct words, which are separated by spaces."""
+    return F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.hash(w)))
+
+
+def _group(word: Column) -> Column:
+    return word.bitwiseAND((1 << RARITY_BITS) - 1)
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """For each group of words, a number that grows with how often they occur in all lines.
+def _rarity(lines: DataFrame) -> Column:
+    """For each group of words, a number that grows with how many of the ``lines (words)`` hold one of them.
 
     The array has a fixed size, whatever the number of words.
     """
     counts = (
-        docs.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("w")).groupBy(F.pmod(F.xxhash64("w"), F.lit(1 << RARITY_BITS)).alias("group"))
+        lines.select(F.explode("words").alias("w")).groupBy(_group(F.col("w")).alias("group"))
         .agg(F.least(F.lit(127), F.floor(F.log2(F.count(F.lit(1))) * 4)).cast("int").alias("level"))
     )
     table = [0] * (1 << RARITY_BITS)
@@ -44,40 +54,40 @@ def _needed(size: Column, percent: int) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row a line; equal lines have the same ``id``."""
-    return docs.select("doc_id", "text", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).withColumn("id", F.xxhash64("line"))
+    """One row a line, with its document's hash but not its text; equal lines have the same ``id``."""
+    cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
+    return cut.select("doc_id", "text_hash", F.posexplode("lines").alias("line_no", "line")).withColumn("id", F.xxhash64("line"))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
-    """The lines of ``docs (doc_id, text)`` that have an earlier match, as ``(doc_id, text_hash, removed)``.
+    """Which lines of ``docs (doc_id, text)`` have an earlier match, as ``(doc_id, text_hash, repeated)``.
 
     A line matches another if the Jaccard similarity of their word sets is
     ``percent`` or more.  Earlier means a smaller ``doc_id`` (NULL comes first),
     then a smaller line number, then, for documents that share an id, a smaller
     hash of the line and of the text.  Lines with fewer than ``min_words`` distinct words
-    match nothing.  ``removed`` holds the line numbers, from 0; documents that
+    match nothing.  ``repeated`` has a boolean for each line of the text; documents that
     lose no line have no row.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-
-    levels = _rarity(docs)
-    # A word's hash below its level: the order of the numbers is that of rarity.
-    by_rarity = F.sort_array(F.transform(word_set(F.col("line")), lambda w: F.shiftleft(
-        F.get(levels, F.pmod(w, F.lit(1 << RARITY_BITS)).cast("int")), 56) + F.shiftrightunsigned(w, 8)))
-    size = F.size("words")
-    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(w, F.lit(64)).cast("int"))))
-    # Equal lines count once from here on, by their first place.
+    place = F.struct("doc_id", "line_no", "text_hash")
     distinct = stored(
-        _lines(docs).select("id", "doc_id", "line_no", F.xxhash64("text").alias("text_hash"), by_rarity.alias("words")).where(size >= min_words)
-        .select("id", F.struct("doc_id", "line_no", "text_hash").alias("place"), F.struct(
-            size.alias("size"), bits.alias("bits"), F.slice("words", F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"),
-        ).alias("about"))
-        .groupBy("id").agg(F.min("place").alias("place"), F.first("about").alias("about")).select("id", "place", "about.*"),
+        _lines(docs).select("id", place.alias("place"), word_set(F.col("line")).alias("words")).where(F.size("words") >= min_words)
+        .groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words")),
         "lines",
     )
-    entries = distinct.select("id", "size", "bits", "place.doc_id", "place.line_no", F.posexplode("first_words").alias("at", "word")) \
-        .withColumn("word", F.hash("word"))  # half the width; words that coincide only add pairs to verify
+
+    levels = _rarity(distinct)
+    # A word's hash below its level: the order of the numbers is that of rarity.
+    by_rarity = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(levels, _group(w)), 32) + w.cast("bigint").bitwiseAND(0xFFFFFFFF)))
+    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63))))
+    size = F.size("words")
+    # Computed for each line before its first words are spread out.
+    entries = distinct.select(
+        "id", "place.doc_id", "place.line_no", size.alias("size"), bits.alias("bits"),
+        F.slice(by_rarity, F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"),
+    ).select("id", "doc_id", "line_no", "size", "bits", F.posexplode("first_words").alias("at", "word"))
 
     def earlier(a: str, b: str) -> Column:
         """Whether line ``a`` comes before line ``b``."""
@@ -95,30 +105,30 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The later lines of pairs that match on all their words."""
         pairs = stored(pairs.distinct(), "line-pairs")
-        if pairs.isEmpty():
-            return pairs.select(F.col("later").alias("id"))
-        wanted = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
-        full = _lines(docs).select("id", "line").join(wanted, "id", "left_semi").dropDuplicates(["id"]).select("id", word_set(F.col("line")).alias("words"))
+        words = distinct.select("id", "words")
         common = F.size(F.array_intersect("x.words", "y.words"))
-        return pairs.join(full.alias("x"), F.col("later") == F.col("x.id")).join(full.alias("y"), F.col("earlier") == F.col("y.id")) \
+        return pairs.join(words.alias("x"), F.col("later") == F.col("x.id")).join(words.alias("y"), F.col("earlier") == F.col("y.id")) \
             .where(100 * common >= percent * (F.size("x.words") + F.size("y.words") - common)).select(F.col("later").alias("id")).distinct()
 
-    # First each line is compared with the earliest one that shares a word of its
-    # first words; that settles large groups of similar lines in linear work.
-    earliest = entries.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "id", "size", "bits", "at")).alias("e"), F.count(F.lit(1)).alias("n")) \
+    # First each line is compared with the earliest ones that share one of its rarest
+    # words; that settles nearly all of a large group of similar lines in linear work.
+    rarest = entries.where(F.col("at") < RAREST)
+    earliest = rarest.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "id", "size", "bits", "at")).alias("e"), F.count(F.lit(1)).alias("n")) \
         .where("n > 1").select("word", "e.*")
     pair = [F.col("b.id").alias("later"), F.col("a.id").alias("earlier")]
-    later = stored(confirmed(entries.alias("b").join(earliest.alias("a"), "word").where(earlier("a", "b") & close("a", "b")).select(*pair)), "line-matches")
+    later = stored(confirmed(rarest.alias("b").join(earliest.alias("a"), "word").where(earlier("a", "b") & close("a", "b")).select(*pair)), "line-matches")
     # The others are compared with all earlier ones.
     rest = entries.join(later, "id", "left_anti")
     more = stored(confirmed(entries.alias("a").join(rest.alias("b"), "word").where(earlier("a", "b") & close("a", "b")).select(*pair)), "line-matches")
 
     matched = later.unionByName(more).withColumn("matched", F.lit(True))
     firsts = distinct.select("id", "place").join(matched, "id", "left")
-    own = _lines(docs).select("id", "doc_id", F.xxhash64("text").alias("text_hash"), "line_no")
+    repeated = F.coalesce(F.col("matched") | (place != F.col("place")), F.lit(False))
     return (
-        own.join(firsts, "id").where(F.col("matched") | (F.struct("doc_id", "line_no", "text_hash") != F.col("place")))
-        .groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set("line_no")).alias("removed"))
+        _lines(docs).select("id", "doc_id", "text_hash", "line_no").join(firsts, "id", "left")
+        .select("doc_id", "text_hash", F.struct("line_no", F.when(F.col("place").isNotNull(), repeated).otherwise(False).alias("repeated")).alias("line"))
+        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("lines"), F.max("line.repeated").alias("any"))
+        .where("any").select("doc_id", "text_hash", F.col("lines.repeated").alias("repeated"))
     )
 
 
@@ -128,10 +138,10 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1)
     All documents and other columns stay; a text that loses all its lines
     becomes empty, and a NULL text stays NULL.  Equal rows are treated alike.
     """
-    found = repeated_lines(docs, percent, min_words).select(F.col("doc_id").alias("_d"), F.col("text_hash").alias("_t"), F.col("removed").alias("_removed"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_removed", i)), "\n")
+    found = repeated_lines(docs, percent, min_words).select(F.col("doc_id").alias("_d"), F.col("text_hash").alias("_t"), F.col("repeated").alias("_repeated"))
+    rest = F.array_join(F.zip_with(F.split("text", "\n"), "_repeated", lambda line, repeated: F.when(~repeated, line)), "\n")  # leaves out NULLs
     same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_d")) & (F.xxhash64("text") == F.col("_t"))
-    return docs.join(found, same, "left").withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
+    return docs.join(found, same, "left").withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
 
 
 def drop_repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,3 +48,10 @@ def test_odd_rows_and_no_rows(spark):
 def test_short_lines_and_lines_of_few_different_words_are_removed_too(spark):
     docs = spark.createDataFrame([(1, "Share\n\nla la la la la la"), (2, "Share\n\nnew\nla la la la la la"), (3, "Share")], "doc_id bigint, text string")
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {1: "Share\n\nla la la la la la", 2: "\nnew", 3: ""}
+
+
+def test_document_of_very_many_short_lines(spark):
+    lines = [f"line {i} of a list" for i in range(0, 200_000, 2)]
+    docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join(["new one"] + lines))], "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(docs, percent=100).collect()}
+    assert found == {1: "\n".join(lines), 2: "new one"}
