@@ -14,7 +14,7 @@ share a word too many once in about two million comparisons.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adlytics.llm.tokens import stored
@@ -83,11 +83,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
     bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(
         F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63))))
     size = F.size("words")
-    # Computed for each line before its first words are spread out.
-    entries = distinct.select(
-        "id", "place.doc_id", "place.line_no", size.alias("size"), bits.alias("bits"),
+    # Worked out once for each line, before its first words are spread out.
+    ready = stored(distinct.select(
+        "id", "place.doc_id", "place.line_no", size.cast("int").alias("size"), bits.alias("bits"),
         F.slice(by_rarity, F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"),
-    ).select("id", "doc_id", "line_no", "size", "bits", F.posexplode("first_words").alias("at", "word"))
+    ), "line-entries")
+
+    def entries(lines: DataFrame) -> DataFrame:
+        """One row for each of a line's first words."""
+        return lines.select(*(c for c in lines.columns if c != "first_words"), F.posexplode("first_words").alias("at", "word"))
 
     def earlier(a: str, b: str) -> Column:
         """Whether line ``a`` comes before line ``b``."""
@@ -110,16 +114,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
         return pairs.join(words.alias("x"), F.col("later") == F.col("x.id")).join(words.alias("y"), F.col("earlier") == F.col("y.id")) \
             .where(100 * common >= percent * (F.size("x.words") + F.size("y.words") - common)).select(F.col("later").alias("id")).distinct()
 
+    pair = [F.col("b.id").alias("later"), F.col("a.id").alias("earlier")]
     # First each line is compared with the earliest ones that share one of its rarest
     # words; that settles nearly all of a large group of similar lines in linear work.
-    rarest = entries.where(F.col("at") < RAREST)
-    earliest = rarest.groupBy("word").agg(F.min(F.struct("doc_id", "line_no", "id", "size", "bits", "at")).alias("e"), F.count(F.lit(1)).alias("n")) \
-        .where("n > 1").select("word", "e.*")
-    pair = [F.col("b.id").alias("later"), F.col("a.id").alias("earlier")]
-    later = stored(confirmed(rarest.alias("b").join(earliest.alias("a"), "word").where(earlier("a", "b") & close("a", "b")).select(*pair)), "line-matches")
-    # The others are compared with all earlier ones.
-    rest = entries.join(later, "id", "left_anti")
-    more = stored(confirmed(entries.alias("a").join(rest.alias("b"), "word").where(earlier("a", "b") & close("a", "b")).select(*pair)), "line-matches")
+    in_order = Window.partitionBy("word").orderBy("doc_id", "line_no", "id")
+    rarest = entries(ready.withColumn("first_words", F.slice("first_words", 1, RAREST)))
+    line = F.struct("id", "doc_id", "line_no", "size", "bits", "at")
+    first = rarest.select(line.alias("b"), F.first(line).over(in_order).alias("a")).where(earlier("a", "b") & close("a", "b"))
+    later = stored(confirmed(first.select(*pair)), "line-matches")
+    # The others are compared with all earlier ones.  Both sides of the join are the
+    # same rows, dealt once; the test for settled lines stays in the join for that.
+    dealt = entries(ready.join(later.withColumn("settled", F.lit(True)), "id", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))).repartition("word")
+    rest = F.when(~F.col("b.settled") & F.col("a.settled").isNotNull(), earlier("a", "b") & close("a", "b"))
+    more = stored(confirmed(dealt.alias("a").join(dealt.alias("b"), "word").where(rest).select(*pair)), "line-matches")
 
     matched = later.unionByName(more).withColumn("matched", F.lit(True))
     firsts = distinct.select("id", "place").join(matched, "id", "left")
