@@ -24,6 +24,7 @@ from adlytics.tables import read_table
 
 BAND_ROWS = 5
 STEP = 16  # MinHash values compared at a time
+SLOTS = 1 << 19  # of the table that tells which documents may be wanted, 8 MB of numbers at most
 BLOCK = 1024  # documents of a large bucket that are compared in one task at a time
 
 
@@ -222,7 +223,11 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 "doc_id": batch["doc_id"].to_numpy(), "shingles": np.split(shingles.view(np.int64), np.cumsum(counts)[:-1]),
             })
 
-    return docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "doc_id bigint, shingles array<bigint>")
+    # Most texts are not wanted, and a table of hashed ids that every task gets keeps
+    # them from being shuffled.  Its size is fixed; the join drops what it lets through.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    likely = docs.withColumn("_slot", slot).join(F.broadcast(wanted.select(slot.alias("_slot")).distinct()), "_slot", "left_semi").drop("_slot")
+    return likely.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "doc_id bigint, shingles array<bigint>")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
