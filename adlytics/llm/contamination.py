@@ -168,8 +168,8 @@ def _parts(benchmark: DataFrame) -> Iterator[tuple[tuple[str, str], ...]]:
     yield tuple(part)
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
-    """``docs`` with a column ``match``: how much of ``text`` occurs in the benchmark ``(item_id, text)``.
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13, match: str = "match") -> DataFrame:
+    """``docs`` with a column named by ``match``: how much of ``text`` occurs in the benchmark ``(item_id, text)``.
 
     A window is a run of ``window`` words of an item, or a whole item with
     fewer words.  ``match`` holds ``n_words``, ``n_hit`` (words inside any
@@ -177,18 +177,18 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13)
     windows) and ``runs`` (maximal runs of such words as first word and end).
 
     A NULL text has no words.  Items without words, an id or a text match
-    nothing.  Repeated documents are each searched; a column ``match`` of
-    ``docs`` is replaced.
+    nothing.  Repeated documents are each searched; a column of ``docs`` with
+    that name is replaced.
     """
     spark = docs.sparkSession
     prepare(spark)
     checkpoint_root(spark)
     kind = "n_words bigint, n_hit bigint, items array<string>, runs array<struct<start:int,end:int>>"
-    found = docs.withColumn("match", F.lit(None).cast(f"struct<{', '.join(':'.join(x.split(' ', 1)) for x in kind.split(', '))}>"))
+    found = docs.withColumn(match, F.lit(None).cast(f"struct<{', '.join(':'.join(x.split(' ', 1)) for x in kind.split(', '))}>"))
     for k, part in enumerate(_parts(benchmark)):
         shared = spark.sparkContext.broadcast(part)
         search = _searcher(shared, window, kind)
-        found = (found.checkpoint() if k else found).withColumn("match", search(F.col("text").cast("string"), F.col("match.items"), F.col("match.runs")))
+        found = (found.checkpoint() if k else found).withColumn(match, search(F.col("text").cast("string"), F.col(f"{match}.items"), F.col(f"{match}.runs")))
     return found
 
 
@@ -220,9 +220,13 @@ def _joined(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return joined
 
 
-def contaminated(share: int = 20):
+OWN = "_benchmark_match"  # so that a document's own columns stay as they are
+
+
+def contaminated(share: int = 20, match: str = "match"):
     """Whether at least one in ``share`` words was found in the benchmark."""
-    return (F.col("match.n_hit") > 0) & (share * F.col("match.n_hit") >= F.col("match.n_words"))
+    hit = F.col(f"{match}.n_hit")
+    return (hit > 0) & (share * hit >= F.col(f"{match}.n_words"))
 
 
 def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 13, share: int = 20) -> DataFrame:
@@ -230,13 +234,13 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
 
     A document goes if at least one in ``share`` of its words was found.
     """
-    found = find_benchmark_text(docs, benchmark, window).where(~contaminated(share))
+    found = find_benchmark_text(docs, benchmark, window, OWN).where(~contaminated(share, OWN))
 
     @pandas_udf("string")
     def without(texts: pd.Series, runs: pd.Series) -> pd.Series:
         return pd.Series([cut(t, [(r["start"], r["end"]) for r in own]) if len(own) else t for t, own in zip(texts, runs)], dtype=object)
 
-    return found.withColumn("text", without(F.col("text"), F.col("match.runs"))).select(*docs.columns)
+    return found.withColumn("text", without(F.col("text"), F.col(f"{OWN}.runs"))).select(*docs.columns)
 
 
 def benchmark_overlap_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,13 +120,15 @@ def fit_quality(labelled: DataFrame, max_rows: int = FIT_ROWS) -> FactorisationM
     """A machine fitted on rows ``(text, label)`` with label 0 or 1; other labels and NULLs are left out.
 
     Only the fit is bounded: with more than ``max_rows`` rows, an even sample
-    of about that many, chosen by a hash of the text, is gathered as features.
+    of about that many is gathered as features.  It is chosen by a hash of the
+    row's ``doc_id`` (if there is one) and text, so that copies of a text are sampled like other rows.
     """
     prepare(labelled.sparkSession)
-    usable = labelled.where("label in (0, 1)").select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
+    key = F.xxhash64(*[c for c in ("doc_id", "text") if c in labelled.columns])
+    usable = labelled.where("label in (0, 1)").select(key.alias("key"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
     total = usable.count()
     if total > max_rows:
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
+        usable = usable.where(F.pmod("key", F.lit(1_000_000)) < int(1_000_000 * max_rows / total))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in text_slices(batches):
@@ -136,7 +138,7 @@ def fit_quality(labelled: DataFrame, max_rows: int = FIT_ROWS) -> FactorisationM
                 "label": part["label"].to_numpy(), "numbers": [x.tobytes() for x in np.split(numbers, cuts)], "values": [x.tobytes() for x in np.split(values, cuts)],
             })
 
-    rows = usable.mapInPandas(extract, "label int, numbers binary, values binary").toPandas()
+    rows = usable.drop("key").mapInPandas(extract, "label int, numbers binary, values binary").toPandas()
     rows = rows.sort_values(["numbers", "values", "label"], ignore_index=True)  # not by arrival
     return FactorisationMachine.fit(
         np.frombuffer(b"".join(rows["numbers"]), np.int32), np.frombuffer(b"".join(rows["values"]), np.float32),

@@ -46,3 +46,9 @@ def test_documents_of_every_kind(spark, monkeypatch):
     assert kept.columns == docs.columns
     assert {r.doc_id: r.text for r in kept.collect()} == {2: None, 3: "", None: "clean words " * 30, 5: "clean words " * 200 + " é rest"}
     assert c.find_benchmark_text(docs, benchmark.limit(0)).where("match.n_hit > 0").count() == 0
+
+
+def test_a_column_named_match_is_kept(spark):
+    docs = spark.createDataFrame([(1, "some words", "own value")], "doc_id bigint, text string, match string")
+    benchmark = spark.createDataFrame([("a", "other words of a test item")], "item_id string, text string")
+    assert [tuple(r) for r in c.remove_benchmark_text(docs, benchmark).collect()] == [(1, "some words", "own value")]
