@@ -21,7 +21,8 @@ from adlytics.llm.tokens import stored
 from adlytics.tables import read_table
 
 RARITY_BITS = 18  # words are counted in this many (as a power of 2) groups
-RAREST = 3  # words of a line that are looked at first
+RAREST = 2  # words of a line that are looked at first
+SLOTS = 1 << 19  # of the table that tells which lines may be in a pair, 8 MB of numbers at most
 
 
 def word_set(line: Column) -> Column:
@@ -93,42 +94,45 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
         """One row for each of a line's first words."""
         return lines.select(*(c for c in lines.columns if c != "first_words"), F.posexplode("first_words").alias("at", "word"))
 
-    def earlier(a: str, b: str) -> Column:
-        """Whether line ``a`` comes before line ``b``."""
-        return F.struct(f"{a}.doc_id", f"{a}.line_no", f"{a}.id") < F.struct(f"{b}.doc_id", f"{b}.line_no", f"{b}.id")
-
-    def close(a: str, b: str) -> Column:
+    def close(sizes: tuple[Column, Column], places: tuple[Column, Column], bits: tuple[Column, Column]) -> Column:
         """Whether sizes, the places of the shared word and the bitmaps allow the similarity."""
-        total = F.col(f"{a}.size") + F.col(f"{b}.size")
+        total = sizes[0] + sizes[1]
         overlap = F.ceil(total * percent / (100 + percent))
-        return (
-            (F.least(F.col(f"{a}.size") - F.col(f"{a}.at"), F.col(f"{b}.size") - F.col(f"{b}.at")) >= overlap)
-            & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= total - 2 * overlap)
-        )
+        return (F.least(sizes[0] - places[0], sizes[1] - places[1]) >= overlap) & (F.bit_count(bits[0].bitwiseXOR(bits[1])) <= total - 2 * overlap)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """The later lines of pairs that match on all their words."""
+        """The later line of each pair that matches on all words."""
         pairs = stored(pairs.distinct(), "line-pairs")
-        words = distinct.select("id", "words")
-        common = F.size(F.array_intersect("x.words", "y.words"))
-        return pairs.join(words.alias("x"), F.col("later") == F.col("x.id")).join(words.alias("y"), F.col("earlier") == F.col("y.id")) \
-            .where(100 * common >= percent * (F.size("x.words") + F.size("y.words") - common)).select(F.col("later").alias("id")).distinct()
+        # Few lines are in a pair.  A table of fixed size, which every task gets,
+        # keeps most others out of the shuffle; the joins drop what it lets through.
+        slot = F.pmod("id", F.lit(SLOTS))
+        likely = pairs.select(F.explode(F.array("x", "y")).alias("id")).select(slot.alias("slot")).distinct()
+        full = distinct.select("id", F.struct("place.doc_id", "place.line_no", "id").alias("place"), "words", slot.alias("slot")).join(F.broadcast(likely), "slot", "left_semi")
+        common = F.size(F.array_intersect("a.words", "b.words"))
+        return pairs.join(full.alias("a"), F.col("x") == F.col("a.id")).join(full.alias("b"), F.col("y") == F.col("b.id")) \
+            .where(100 * common >= percent * (F.size("a.words") + F.size("b.words") - common)) \
+            .select(F.greatest("a.place", "b.place").getField("id").alias("id")).distinct()
 
-    pair = [F.col("b.id").alias("later"), F.col("a.id").alias("earlier")]
     # First each line is compared with the earliest ones that share one of its rarest
     # words; that settles nearly all of a large group of similar lines in linear work.
     in_order = Window.partitionBy("word").orderBy("doc_id", "line_no", "id")
     rarest = entries(ready.withColumn("first_words", F.slice("first_words", 1, RAREST)))
-    line = F.struct("id", "doc_id", "line_no", "size", "bits", "at")
-    first = rarest.select(line.alias("b"), F.first(line).over(in_order).alias("a")).where(earlier("a", "b") & close("a", "b"))
-    later = stored(confirmed(first.select(*pair)), "line-matches")
-    # The others are compared with all earlier ones.  Both sides of the join are the
-    # same rows, dealt once; the test for settled lines stays in the join for that.
-    dealt = entries(ready.join(later.withColumn("settled", F.lit(True)), "id", "left").withColumn("settled", F.coalesce("settled", F.lit(False)))).repartition("word")
-    rest = F.when(~F.col("b.settled") & F.col("a.settled").isNotNull(), earlier("a", "b") & close("a", "b"))
-    more = stored(confirmed(dealt.alias("a").join(dealt.alias("b"), "word").where(rest).select(*pair)), "line-matches")
-
-    matched = later.unionByName(more).withColumn("matched", F.lit(True))
+    line = F.struct("id", "size", "bits", "at")
+    first = rarest.select(line.alias("b"), F.first(line).over(in_order).alias("a")).where("a.id != b.id") \
+        .where(close(*((F.col(f"a.{c}"), F.col(f"b.{c}")) for c in ("size", "at", "bits"))))
+    later = stored(confirmed(first.select(F.least("a.id", "b.id").alias("x"), F.greatest("a.id", "b.id").alias("y"))), "line-matches")
+
+    # The others are compared with all lines.  Both sides of the join are the same
+    # rows, dealt once, with size, place and whether the line is settled in one number.
+    settled = ready.join(later.withColumn("settled", F.lit(1)), "id", "left")
+    dealt = entries(settled).select("word", "id", "bits", (F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("at") * 2 + F.coalesce("settled", F.lit(0))).alias("about")).repartition("word")
+    sizes, places = (tuple(f(F.col(f"{side}.about")) for side in "ab") for f in (
+        lambda about: F.shiftright(about, 32), lambda about: F.shiftright(about.bitwiseAND(0xFFFFFFFF), 1)))
+    is_open = F.col("a.about").bitwiseAND(F.col("b.about")).bitwiseAND(1) == 0
+    pairs = dealt.alias("a").join(dealt.alias("b"), "word").where((F.col("a.id") < F.col("b.id")) & is_open & close(sizes, places, (F.col("a.bits"), F.col("b.bits"))))
+    more = stored(confirmed(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y"))), "line-matches")
+
+    matched = later.unionByName(more).distinct().withColumn("matched", F.lit(True))
     firsts = distinct.select("id", "place").join(matched, "id", "left")
     repeated = F.coalesce(F.col("matched") | (place != F.col("place")), F.lit(False))
     return (
@@ -145,10 +149,14 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1)
     All documents and other columns stay; a text that loses all its lines
     becomes empty, and a NULL text stays NULL.  Equal rows are treated alike.
     """
-    found = repeated_lines(docs, percent, min_words).select(F.col("doc_id").alias("_d"), F.col("text_hash").alias("_t"), F.col("repeated").alias("_repeated"))
+    found = stored(repeated_lines(docs, percent, min_words).select(F.col("doc_id").alias("_d"), F.col("text_hash").alias("_t"), F.col("repeated").alias("_repeated")), "repeated-lines")
+    # Texts that lose nothing are not shuffled, but for the few that share a slot with one that does.
+    slots = F.broadcast(found.select(F.pmod("_t", F.lit(SLOTS)).alias("_slot")).distinct())
+    tagged = docs.withColumn("_slot", F.pmod(F.xxhash64("text"), F.lit(SLOTS)))
     rest = F.array_join(F.zip_with(F.split("text", "\n"), "_repeated", lambda line, repeated: F.when(~repeated, line)), "\n")  # leaves out NULLs
     same = F.col("doc_id").cast("bigint").eqNullSafe(F.col("_d")) & (F.xxhash64("text") == F.col("_t"))
-    return docs.join(found, same, "left").withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(rest)).select(*docs.columns)
+    changed = tagged.join(slots, "_slot", "left_semi").join(found, same, "left").withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(rest))
+    return tagged.join(slots, "_slot", "left_anti").select(*docs.columns).unionByName(changed.select(*docs.columns))
 
 
 def drop_repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
