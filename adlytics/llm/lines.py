@@ -21,7 +21,7 @@ from adlytics.llm.tokens import stored
 from adlytics.tables import read_table
 
 RARITY_BITS = 18  # words are counted in this many (as a power of 2) groups
-RAREST = 2  # words of a line that are looked at first
+RAREST = 3  # words of a line that are looked at first
 SLOTS = 1 << 19  # of the table that tells which lines may be in a pair, 8 MB of numbers at most
 
 
@@ -122,15 +122,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
         .where(close(*((F.col(f"a.{c}"), F.col(f"b.{c}")) for c in ("size", "at", "bits"))))
     later = stored(confirmed(first.select(F.least("a.id", "b.id").alias("x"), F.greatest("a.id", "b.id").alias("y"))), "line-matches")
 
-    # The others are compared with all lines.  Both sides of the join are the same
+    # The others are compared with all earlier lines.  Both sides of the join are the same
     # rows, dealt once, with size, place and whether the line is settled in one number.
     settled = ready.join(later.withColumn("settled", F.lit(1)), "id", "left")
-    dealt = entries(settled).select("word", "id", "bits", (F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("at") * 2 + F.coalesce("settled", F.lit(0))).alias("about")).repartition("word")
+    dealt = entries(settled).select("word", "id", "doc_id", "line_no", "bits", (F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("at") * 2 + F.coalesce("settled", F.lit(0))).alias("about")).repartition("word")
     sizes, places = (tuple(f(F.col(f"{side}.about")) for side in "ab") for f in (
         lambda about: F.shiftright(about, 32), lambda about: F.shiftright(about.bitwiseAND(0xFFFFFFFF), 1)))
-    is_open = F.col("a.about").bitwiseAND(F.col("b.about")).bitwiseAND(1) == 0
-    pairs = dealt.alias("a").join(dealt.alias("b"), "word").where((F.col("a.id") < F.col("b.id")) & is_open & close(sizes, places, (F.col("a.bits"), F.col("b.bits"))))
-    more = stored(confirmed(pairs.select(F.col("a.id").alias("x"), F.col("b.id").alias("y"))), "line-matches")
+    earlier = F.struct("a.doc_id", "a.line_no", "a.id") < F.struct("b.doc_id", "b.line_no", "b.id")
+    is_open = (F.col("b.about") + F.col("a.about") * 0).bitwiseAND(1) == 0  # names both sides, so that the rows are dealt with no filter
+    pairs = dealt.alias("a").join(dealt.alias("b"), "word").where(is_open & earlier & close(sizes, places, (F.col("a.bits"), F.col("b.bits"))))
+    more = stored(confirmed(pairs.select(F.least("a.id", "b.id").alias("x"), F.greatest("a.id", "b.id").alias("y"))), "line-matches")
 
     matched = later.unionByName(more).distinct().withColumn("matched", F.lit(True))
     firsts = distinct.select("id", "place").join(matched, "id", "left")
