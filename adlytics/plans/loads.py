@@ -63,15 +63,22 @@ def fire_calls_to_parquet(spark: SparkSession, csv_path: str, target: str) -> Lo
 
 
 def json_append_and_query(spark: SparkSession, json_path: str, target: str,
-                          columns: list[str] | None = None) -> DataFrame:
+                          columns: list[str] | None = None, missing: dict[str, str] | None = None) -> DataFrame:
     """Appends JSON Lines (inferred types) to a Parquet folder, then queries the
-    folder by path in SQL."""
-    write_parquet(read_json(spark, json_path), target, append=True)
+    folder by path in SQL.
+
+    JSON leaves out NULLs, so nothing can be inferred for a column without a value, or
+    from an empty file.  Such columns of ``missing`` are added with the types given there.
+    """
+    rows = read_json(spark, json_path)
+    absent = {c: F.lit(None).cast(kind) for c, kind in (missing or {}).items() if c not in rows.columns}
+    write_parquet(rows.withColumns(absent) if absent else rows, target, append=True)
     return query_files(spark, "parquet", target, ", ".join(f"`{c}`" for c in columns) if columns else "*")
 
 
 def people_json_to_parquet(spark: SparkSession, json_path: str, target: str) -> DataFrame:
-    return json_append_and_query(spark, json_path, target, PEOPLE_COLUMNS)
+    """Appends people to a Parquet folder and returns all that it holds."""
+    return json_append_and_query(spark, json_path, target, PEOPLE_COLUMNS, dict(zip(PEOPLE_COLUMNS, ["bigint", "string", "bigint"])))
 
 
 def load_declared_json(spark: SparkSession, json_path: str, schema: str, columns: list[str],

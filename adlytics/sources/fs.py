@@ -3,6 +3,8 @@ storage the cluster can read (local disk, HDFS, object stores)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -57,3 +59,29 @@ def glob_parents(spark: SparkSession, pattern: str) -> list[str]:
     if found is None:
         return []
     return sorted(str(status.getPath().getParent()) for status in found)
+
+
+def replace_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file; a reader sees the old content or the new one, never a part.
+
+    The text goes to a new file next to ``path``, which is then renamed.
+    """
+    fs, target = _fs(spark, path)
+    fresh = target.suffix(f".{uuid.uuid4().hex}.tmp")
+    out = fs.create(fresh, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(fs.makeQualified(fresh), fs.makeQualified(target), options)
+
+
+def newest_file(spark: SparkSession, pattern: str) -> str | None:
+    """The matching file that was written last, if any."""
+    fs, p = _fs(spark, pattern)
+    found = fs.globStatus(p)
+    newest = max(found or [], key=lambda status: (status.getModificationTime(), str(status.getPath())), default=None)
+    return None if newest is None else str(newest.getPath())

@@ -142,9 +142,11 @@ def ad_blacklist_job(spark: SparkSession, folder: str, threshold: int = 30) -> D
 
 
 def ad_blacklist_counts_job(spark: SparkSession, folder: str, threshold: int = 30) -> DataFrame:
-    """The running (dt, userid, adid) click totals the blacklist job upserts: every
-    user not on the stored list, a banned user's totals stopping at the batch of
-    the ban (here the whole feed is one batch)."""
+    """Click totals per day, user and ad of all users who are not banned.
+
+    A banned user's totals stop at the batch of the ban, which depends on how
+    the feed is cut into batches, so they are left out.
+    """
     root = new_work_dir(spark, "blacklist-counts")
     tables = jobs.BlacklistTables.at(root)
     stored = read_table(spark, folder, "black_list")
@@ -152,7 +154,7 @@ def ad_blacklist_counts_job(spark: SparkSession, folder: str, threshold: int = 3
         _records(spark, folder), stored, tables, f"{root}/checkpoint", threshold,
         load_stored=lambda session: read_table(session, folder, "black_list"),
     ))
-    return tables.user_ad_count.current(spark)
+    return tables.user_ad_count.current(spark).join(tables.final_black_list(spark), "userid", "left_anti").select("dt", "userid", "adid", "count")
 
 
 def stream_join_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,7 +247,7 @@ SELECT DISTINCT user_id AS userid, 'stream' AS origin FROM daily WHERE n >= 30""
 
 AD_BLACKLIST_COUNTS_SQL = f"""WITH {FEED_CLICKS_SQL}
 SELECT dt, user_id AS userid, ad_id AS adid, count(*)::BIGINT AS count FROM typed t
-WHERE NOT EXISTS (SELECT 1 FROM black_list b WHERE b.userid = t.user_id)
+WHERE user_id NOT IN (SELECT userid FROM black_list UNION ALL SELECT user_id FROM typed GROUP BY dt, user_id, ad_id HAVING count(*) >= 30)
 GROUP BY 1, 2, 3"""
 
 STREAM_JOIN_SQL = """WITH

@@ -16,7 +16,6 @@ sink.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -28,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adlytics.functions.text import split_tokens
 from adlytics.functions.time import floor_to_multiple, utc_datetime_string
 from adlytics.plans.ads import MILLIS, tag_clicks
-from adlytics.sources.fs import glob_parents
+from adlytics.sources.fs import newest_file, replace_file
 from adlytics.streaming.changelog import BATCH, ChangelogTable
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -261,10 +260,10 @@ TREND_SCHEMA = "array<struct<time:string,clicks:bigint>>"
 def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, checkpoint: str,
                    horizon_ms: int = 60_000, step_ms: int = 10_000,
                    trigger: Trigger | None = None) -> StreamingQuery:
-    """Clicks per ``step_ms`` bucket of event time; after each batch a new JSON
-    snapshot below ``snapshot`` replaces the previous one as current
-    (``read_trend``): the buckets of the last ``horizon_ms`` before the end of
-    the newest bucket, in time order.
+    """Clicks per ``step_ms`` bucket of event time, kept in a JSON file below
+    ``snapshot`` that every batch replaces (``read_trend``): the buckets of the
+    last ``horizon_ms`` before the end of the newest bucket, in time order.
+    Each run has a file of its own and leaves those of other runs alone.
 
     ``recent`` keeps, per batch, the bucket totals inside the horizon.  The
     next horizon's totals are the previous ones plus the batch's own bucket
@@ -273,6 +272,8 @@ def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, ch
     ``horizon_ms / step_ms`` stored rows and no state is kept; late clicks
     count in their buckets while those are in the horizon.
     """
+    target = f"{snapshot}/trend-{uuid.uuid4().hex}.json"
+
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         added = batch.groupBy(floor_to_multiple(F.col("epoch_ms"), step_ms).alias("bucket_ms")).agg(
@@ -292,32 +293,21 @@ def ad_click_trend(records: DataFrame, recent: ChangelogTable, snapshot: str, ch
             recent.write_batch(horizon, batch_id)
         finally:
             merged.unpersist()
-        render_trend(recent.read_batch(spark, batch_id), snapshot, batch_id)
+        render_trend(recent.read_batch(spark, batch_id), target)
 
     return _start(stream_clicks(records), checkpoint, trigger, output_mode="append", each_batch=each)
 
 
-def render_trend(recent: DataFrame, snapshot: str, batch_id: int) -> None:
-    """Publishes the JSON array of the (few) recent bucket counts as the snapshot
-    of ``batch_id``; it supersedes the snapshots of earlier batches, which stay
-    in place (nothing is deleted)."""
-    spark = recent.sparkSession
-    if glob_parents(spark, f"{snapshot}/{BATCH}={batch_id}/attempt=*/_SUCCESS"):
-        return
+def render_trend(recent: DataFrame, target: str) -> None:
+    """Replaces the file ``target`` with a JSON array of the (few) recent bucket counts."""
     items = F.struct(utc_datetime_string(F.col("bucket_ms")).alias("time"), F.col("clicks"))
-    rendered = recent.agg(F.to_json(F.sort_array(F.collect_list(items))).alias("value"))
-    target = f"{snapshot}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
-    rendered.coalesce(1).write.mode("errorifexists").text(target)
+    rendered = recent.agg(F.to_json(F.sort_array(F.collect_list(items)))).first()[0]
+    replace_file(recent.sparkSession, target, rendered)
 
 
 def latest_trend_file(spark: SparkSession, snapshot: str) -> str | None:
-    """The folder of the newest committed trend snapshot, if any."""
-    committed = glob_parents(spark, f"{snapshot}/{BATCH}=*/attempt=*/_SUCCESS")
-    if not committed:
-        return None
-    def batch_of(folder: str) -> int:
-        return int(re.search(rf"{BATCH}=(-?\d+)", folder).group(1))
-    return max(committed, key=batch_of)
+    """The trend file of the run that wrote last, if any."""
+    return newest_file(spark, f"{snapshot}/trend-*.json")
 
 
 def read_trend(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -45,6 +45,15 @@ def test_people_json_append_doubles(spark, scratch):
     assert second.count() == 4
 
 
+@pytest.mark.parametrize("people", [[], [{"id": 1, "username": "ann"}]])
+def test_people_without_a_single_age(spark, scratch, people):
+    os.makedirs(f"{scratch}/json")
+    with open(f"{scratch}/json/p.json", "w") as fh:
+        fh.writelines(json.dumps(p) + "\n" for p in people)
+    found = loads.people_json_to_parquet(spark, f"{scratch}/json", f"{scratch}/pq")
+    assert [tuple(r) for r in found.collect()] == [(p["id"], p["username"], None) for p in people]
+
+
 def test_blog_not_null_enforced(spark, scratch):
     os.makedirs(f"{scratch}/blogs")
     good = {"Id": 1, "First": "A", "Last": "B", "Url": "u", "Published": "1/2/2025", "Hits": 3,

@@ -17,6 +17,7 @@ CASES = [
     (b.ad_click_trend_job, b.AD_CLICK_TREND_SQL),
     (b.ad_blacklist_job, b.AD_BLACKLIST_SQL),
     (b.ad_blacklist_counts_job, b.AD_BLACKLIST_COUNTS_SQL),
+    (b.ad_blacklist_counts_job, b.AD_BLACKLIST_COUNTS_SQL),
     (b.stream_join_job, b.STREAM_JOIN_SQL),
     (b.stream_replay_job, b.STREAM_REPLAY_SQL),
     (b.ad_click_sessions_job, b.AD_CLICK_SESSIONS_SQL),
@@ -29,7 +30,7 @@ def test_matches_sql(spark, medium, job, sql):
     assert_same(job(spark, medium), medium, sql)
 
 
-@pytest.mark.parametrize("job, sql", CASES[:3] + CASES[7:10] + CASES[13:])
+@pytest.mark.parametrize("job, sql", CASES[:3] + CASES[7:10] + CASES[14:])
 def test_matches_sql_on_odd_rows(spark, data_root, job, sql):
     folder = f"{data_root}/odd"
     assert_same(job(spark, folder), folder, sql)

@@ -106,8 +106,8 @@ def test_trend_snapshot(spark, scratch):
     buckets = ChangelogTable(f"{scratch}/b", ["bucket_ms"], "bucket_ms BIGINT, clicks BIGINT")
     jobs.finish(jobs.ad_click_trend(_stream(spark, feed), buckets, f"{scratch}/snap", f"{scratch}/ck"))
     latest = jobs.latest_trend_file(spark, f"{scratch}/snap").removeprefix("file:")
-    text = "".join(open(os.path.join(latest, f)).read() for f in os.listdir(latest) if f.endswith(".txt"))
-    assert json.loads(text) == []
+    with open(latest) as file:
+        assert json.load(file) == []
     feed.add(clicks(2, "u", "A", ms=0) + clicks(1, "u", "A", ms=15_000) + clicks(4, "u", "B", ms=75_000))
     jobs.finish(jobs.ad_click_trend(_stream(spark, feed), buckets, f"{scratch}/snap", f"{scratch}/ck"))
     rows = [(r.time, r.clicks) for r in jobs.read_trend(spark, f"{scratch}/snap").collect()]
@@ -119,6 +119,8 @@ def test_trend_snapshot(spark, scratch):
     jobs.finish(jobs.ad_click_trend(_stream(spark, feed), buckets, f"{scratch}/snap", f"{scratch}/ck"))
     rows = [(r.time, r.clicks) for r in jobs.read_trend(spark, f"{scratch}/snap").collect()]
     assert rows == [("2024-10-04 00:01:10", 5), ("2024-10-04 00:01:30", 2)]
+    # Three runs had four batches; each run has one file.
+    assert len([f for f in os.listdir(f"{scratch}/snap") if not f.startswith(".")]) == 3
 
 
 def test_ingest_restart_has_no_repeats(spark, scratch):
