@@ -14,6 +14,8 @@ share a word too many once in about two million comparisons.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,11 @@ def _rarity(lines: DataFrame) -> Column:
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")  # a constant: Spark evaluates it once
 
 
+def _bitmap(flips: Callable[[Column], Column]) -> Column:
+    """A 64-bit map of ``words``, in which each word flips the bit that its last six bits name, if ``flips`` is 1 and not 0."""
+    return F.aggregate("words", F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(F.call_function("shiftleft", flips(w), w)))
+
+
 def _needed(size: Column, percent: int) -> Column:
     """The smallest overlap with which a set of this size can reach the similarity."""
     return F.ceil(size * percent / 100)
@@ -73,20 +80,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     place = F.struct("doc_id", "line_no", "text_hash")
     distinct = stored(
-        _lines(docs).select("id", place.alias("place"), word_set(F.col("line")).alias("words")).where(F.size("words") >= min_words)
-        .groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words")),
+        _lines(docs).select("id", place.alias("place"), word_set(F.col("line")).alias("words"))
+        .groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"))
+        .where(F.size("words") >= min_words),  # here, as Spark would build the sets twice if this came first
         "lines",
     )
 
     levels = _rarity(distinct)
     # A word's hash below its level: the order of the numbers is that of rarity.
     by_rarity = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(levels, _group(w)), 32) + w.cast("bigint").bitwiseAND(0xFFFFFFFF)))
-    bits = F.aggregate("words", F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(
-        F.call_function("shiftleft", F.lit(1).cast("bigint"), w.bitwiseAND(63))))
     size = F.size("words")
+    # Two maps that together are one of 128 bits: two sets differ in at least as many words as those maps in bits.
+    whole = _bitmap(lambda w: F.lit(1).cast("bigint"))
+    half = _bitmap(lambda w: F.shiftright(w, 6).bitwiseAND(1).cast("bigint"))
     # Worked out once for each line, before its first words are spread out.
     ready = stored(distinct.select(
-        "id", "place.doc_id", "place.line_no", size.cast("int").alias("size"), bits.alias("bits"),
+        "id", "place.doc_id", "place.line_no", size.cast("int").alias("size"), whole.alias("whole"), half.alias("half"),
         F.slice(by_rarity, F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"),
     ), "line-entries")
 
@@ -94,11 +103,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
         """One row for each of a line's first words."""
         return lines.select(*(c for c in lines.columns if c != "first_words"), F.posexplode("first_words").alias("at", "word"))
 
-    def close(sizes: tuple[Column, Column], places: tuple[Column, Column], bits: tuple[Column, Column]) -> Column:
-        """Whether sizes, the places of the shared word and the bitmaps allow the similarity."""
-        total = sizes[0] + sizes[1]
-        overlap = F.ceil(total * percent / (100 + percent))
-        return (F.least(sizes[0] - places[0], sizes[1] - places[1]) >= overlap) & (F.bit_count(bits[0].bitwiseXOR(bits[1])) <= total - 2 * overlap)
+    def close(size_a: Column, size_b: Column, at_a: Column, at_b: Column) -> Column:
+        """Whether sizes, the places of the shared word and the bitmaps allow the similarity.
+
+        It needs an overlap of ``percent / (100 + percent)`` of both sizes together;
+        there is no division, as this runs for every two lines that share a word.
+        """
+        total = size_a + size_b
+        whole, half = (F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in ("whole", "half"))
+        differ = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+        return (F.least(size_a - at_a, size_b - at_b) * (100 + percent) >= total * percent) & ((total - differ) * (100 + percent) >= 2 * percent * total)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The later line of each pair that matches on all words."""
@@ -117,20 +131,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
     # words; that settles nearly all of a large group of similar lines in linear work.
     in_order = Window.partitionBy("word").orderBy("doc_id", "line_no", "id")
     rarest = entries(ready.withColumn("first_words", F.slice("first_words", 1, RAREST)))
-    line = F.struct("id", "size", "bits", "at")
+    line = F.struct("id", "size", "whole", "half", "at")
     first = rarest.select(line.alias("b"), F.first(line).over(in_order).alias("a")).where("a.id != b.id") \
-        .where(close(*((F.col(f"a.{c}"), F.col(f"b.{c}")) for c in ("size", "at", "bits"))))
+        .where(close(*(F.col(c) for c in ("a.size", "b.size", "a.at", "b.at"))))
     later = stored(confirmed(first.select(F.least("a.id", "b.id").alias("x"), F.greatest("a.id", "b.id").alias("y"))), "line-matches")
 
-    # The others are compared with all earlier lines.  Both sides of the join are the same
-    # rows, dealt once, with size, place and whether the line is settled in one number.
+    # The others are compared with all lines of earlier documents and of their own.  Both sides of the join
+    # are the same rows, dealt once, with size, place and whether the line is settled in one number.
     settled = ready.join(later.withColumn("settled", F.lit(1)), "id", "left")
-    dealt = entries(settled).select("word", "id", "doc_id", "line_no", "bits", (F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("at") * 2 + F.coalesce("settled", F.lit(0))).alias("about")).repartition("word")
-    sizes, places = (tuple(f(F.col(f"{side}.about")) for side in "ab") for f in (
-        lambda about: F.shiftright(about, 32), lambda about: F.shiftright(about.bitwiseAND(0xFFFFFFFF), 1)))
-    earlier = F.struct("a.doc_id", "a.line_no", "a.id") < F.struct("b.doc_id", "b.line_no", "b.id")
+    about = F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("at") * 2 + F.coalesce("settled", F.lit(0))
+    dealt = entries(settled).select(F.col("word").bitwiseAND(0xFFFFFFFF).alias("word"), "id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "whole", "half", about.alias("about")) \
+        .repartition("word")
+    sizes = [F.shiftright(f"{side}.about", 32) for side in "ab"]
+    places = [F.shiftright(F.col(f"{side}.about").bitwiseAND(0xFFFFFFFF), 1) for side in "ab"]
     is_open = (F.col("b.about") + F.col("a.about") * 0).bitwiseAND(1) == 0  # names both sides, so that the rows are dealt with no filter
-    pairs = dealt.alias("a").join(dealt.alias("b"), "word").where(is_open & earlier & close(sizes, places, (F.col("a.bits"), F.col("b.bits"))))
+    pairs = dealt.alias("a").join(dealt.alias("b"), "word") \
+        .where((F.col("a.doc_id") <= F.col("b.doc_id")) & close(*sizes, *places) & is_open & (F.col("a.id") != F.col("b.id")))
     more = stored(confirmed(pairs.select(F.least("a.id", "b.id").alias("x"), F.greatest("a.id", "b.id").alias("y"))), "line-matches")
 
     matched = later.unionByName(more).distinct().withColumn("matched", F.lit(True))
