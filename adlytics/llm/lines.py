@@ -6,8 +6,9 @@ lines that share such a word are compared, and only if their sizes, the places
 of that word and a bitmap of all words allow the similarity.  What remains is
 verified on the full sets.
 
-Texts are split into words once.  Equal lines are merged, and what is kept of
-each is its first place and its word set; all later steps read that table.
+Equal lines are merged, and what is kept of each is its first place, its rarest
+words and a bitmap.  Word sets take about as much room as the texts, so they are
+never stored: those of the few lines in a possible pair are built again.
 Words stand for their 32-bit hashes, under which two lines of 50 words
 share a word too many once in about two million comparisons.
 """
@@ -36,13 +37,14 @@ def _group(word: Column) -> Column:
     return word.bitwiseAND((1 << RARITY_BITS) - 1)
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """For each group of words, a number that grows with how many of the ``lines (words)`` hold one of them.
+def _rarity(docs: DataFrame) -> Column:
+    """For each group of words, a number that grows with how often the texts of ``docs`` hold one of them.
 
     The array has a fixed size, whatever the number of words.
     """
+    words = docs.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("w"))
     counts = (
-        lines.select(F.explode("words").alias("w")).groupBy(_group(F.col("w")).alias("group"))
+        words.groupBy(_group(F.hash("w")).alias("group"))
         .agg(F.least(F.lit(127), F.floor(F.log2(F.count(F.lit(1))) * 4)).cast("int").alias("level"))
     )
     table = [0] * (1 << RARITY_BITS)
@@ -79,29 +81,25 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     place = F.struct("doc_id", "line_no", "text_hash")
-    distinct = stored(
-        _lines(docs).select("id", place.alias("place"), word_set(F.col("line")).alias("words"))
-        .groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"))
-        .where(F.size("words") >= min_words),  # here, as Spark would build the sets twice if this came first
-        "lines",
-    )
-
-    levels = _rarity(distinct)
+    levels = _rarity(docs)
     # A word's hash below its level: the order of the numbers is that of rarity.
     by_rarity = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(levels, _group(w)), 32) + w.cast("bigint").bitwiseAND(0xFFFFFFFF)))
     size = F.size("words")
     # Two maps that together are one of 128 bits: two sets differ in at least as many words as those maps in bits.
     whole = _bitmap(lambda w: F.lit(1).cast("bigint"))
     half = _bitmap(lambda w: F.shiftright(w, 6).bitwiseAND(1).cast("bigint"))
-    # Worked out once for each line, before its first words are spread out.
-    ready = stored(distinct.select(
-        "id", "place.doc_id", "place.line_no", size.cast("int").alias("size"), whole.alias("whole"), half.alias("half"),
-        F.slice(by_rarity, F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"),
-    ), "line-entries")
+    ready = stored(
+        _lines(docs).select("id", place.alias("place"), word_set(F.col("line")).alias("words"))
+        .select("id", "place", size.cast("int").alias("size"), whole.alias("whole"), half.alias("half"),
+                F.slice(by_rarity, F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"))
+        .groupBy("id").agg(F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("size", "whole", "half", "first_words")))
+        .where(F.col("size") >= min_words),  # here, as Spark would build the sets twice if this came first
+        "lines",
+    )
 
     def entries(lines: DataFrame) -> DataFrame:
         """One row for each of a line's first words."""
-        return lines.select(*(c for c in lines.columns if c != "first_words"), F.posexplode("first_words").alias("at", "word"))
+        return lines.select("place.doc_id", "place.line_no", *(c for c in lines.columns if c not in ("place", "first_words")), F.posexplode("first_words").alias("at", "word"))
 
     def close(size_a: Column, size_b: Column, at_a: Column, at_b: Column) -> Column:
         """Whether sizes, the places of the shared word and the bitmaps allow the similarity.
@@ -121,7 +119,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
         # keeps most others out of the shuffle; the joins drop what it lets through.
         slot = F.pmod("id", F.lit(SLOTS))
         likely = pairs.select(F.explode(F.array("x", "y")).alias("id")).select(slot.alias("slot")).distinct()
-        full = distinct.select("id", F.struct("place.doc_id", "place.line_no", "id").alias("place"), "words", slot.alias("slot")).join(F.broadcast(likely), "slot", "left_semi")
+        full = _lines(docs).withColumn("slot", slot).join(F.broadcast(likely), "slot", "left_semi") \
+            .select("id", F.struct("doc_id", "line_no", "id").alias("place"), word_set(F.col("line")).alias("words")) \
+            .groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"))
         common = F.size(F.array_intersect("a.words", "b.words"))
         return pairs.join(full.alias("a"), F.col("x") == F.col("a.id")).join(full.alias("b"), F.col("y") == F.col("b.id")) \
             .where(100 * common >= percent * (F.size("a.words") + F.size("b.words") - common)) \
@@ -150,7 +150,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
     more = stored(confirmed(pairs.select(F.least("a.id", "b.id").alias("x"), F.greatest("a.id", "b.id").alias("y"))), "line-matches")
 
     matched = later.unionByName(more).distinct().withColumn("matched", F.lit(True))
-    firsts = distinct.select("id", "place").join(matched, "id", "left")
+    firsts = ready.select("id", "place").join(matched, "id", "left")
     repeated = F.coalesce(F.col("matched") | (place != F.col("place")), F.lit(False))
     return (
         _lines(docs).select("id", "doc_id", "text_hash", "line_no").join(firsts, "id", "left")
