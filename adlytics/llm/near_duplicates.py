@@ -183,20 +183,33 @@ def _across(rows: DataFrame, minima: DataFrame, docs: DataFrame, size: int, perc
     """Confirmed links between different components within each bucket.
 
     A bucket's rows are dealt to blocks of bounded size, and each pair of
-    blocks is compared in a task of its own, down to the full shingle sets.
+    blocks is compared by MinHash values in a task of its own.  Only documents
+    that may have a link there are compared again, on their full shingle sets.
     Components that are linked there count as one from then on, so a task
     returns fewer links than it has documents.
     """
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
+    def candidates(group: pd.DataFrame, component: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row with those of other components that it may be linked with; ``component`` may change in between."""
         values = _matrix(group["minima"])
-        ids, block, sets = (group[c].to_numpy() for c in ("doc_id", "block", "shingles"))
-        component = group["component"].to_numpy().copy()
+        ids, block = group["doc_id"].to_numpy(), group["block"].to_numpy()
         one_block = group["first"].iloc[0] == group["second"].iloc[0]
-        found = []
         for i in range(len(group)):
             other = np.flatnonzero((component != component[i]) & ((ids > ids[i]) if one_block else (block > block[i])))
-            near = other[similar(np.broadcast_to(values[i], (len(other), values.shape[1])), values[other], least)]
+            yield i, other[similar(np.broadcast_to(values[i], (len(other), values.shape[1])), values[other], least)]
+
+    def promising(group: pd.DataFrame) -> pd.DataFrame:
+        wanted = np.zeros(len(group), bool)
+        for i, near in candidates(group, group["component"].to_numpy()):
+            wanted[near] = True
+            wanted[i] |= len(near) > 0
+        return group[wanted]
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, sets = group["doc_id"].to_numpy(), group["shingles"].to_numpy()
+        component = group["component"].to_numpy().copy()
+        found = []
+        for i, near in candidates(group, component):
             for j in near:
                 if component[i] == component[j]:
                     continue
@@ -209,8 +222,11 @@ def _across(rows: DataFrame, minima: DataFrame, docs: DataFrame, size: int, perc
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).select(
         "band", "doc_id", "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     ).select("band", "doc_id", "component", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
-    full = _full_sets(docs, rows.select("doc_id").distinct(), size)
-    return dealt.join(minima.join(full, "doc_id"), "doc_id").groupBy("band", "first", "second").applyInPandas(compare, "a bigint, b bigint").distinct()
+    pair = ["band", "first", "second"]
+    compared = dealt.join(minima, "doc_id")
+    left = stored(compared.groupBy(*pair).applyInPandas(promising, compared.schema), "near-candidates")
+    full = _full_sets(docs, left.select("doc_id").distinct(), size)
+    return left.join(full, "doc_id").groupBy(*pair).applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
