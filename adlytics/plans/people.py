@@ -119,6 +119,8 @@ def salary_mean_by_name(salaries: DataFrame, view: str | None = None) -> DataFra
 
     Equal salaries of a name are counted first, with map-side combining, so a
     name that holds a third of all rows sends each salary to Python only once.
+    The salaries of a name are dealt to 64 parts, and the means of the parts,
+    weighted by their counts, give the mean of the name.
     """
     spark = salaries.sparkSession
     register_mean(spark)
@@ -126,8 +128,10 @@ def salary_mean_by_name(salaries: DataFrame, view: str | None = None) -> DataFra
     salaries.createOrReplaceTempView(view)
     return spark.sql(
         f"""
-        WITH counted AS (SELECT name, salary, count(*) AS times FROM `{view}` GROUP BY name, salary)
-        SELECT name, {MEAN}(salary, times) AS mean FROM counted GROUP BY name
+        WITH counted AS (SELECT name, salary, count(*) AS times FROM `{view}` GROUP BY name, salary),
+        sizes AS (SELECT name, pmod(hash(salary), 64) AS part, sum(times) AS times FROM counted WHERE salary IS NOT NULL GROUP BY ALL),
+        means AS (SELECT name, pmod(hash(salary), 64) AS part, {MEAN}(salary, times) AS mean FROM counted GROUP BY name, pmod(hash(salary), 64))
+        SELECT means.name, {MEAN}(mean, coalesce(times, 0)) AS mean FROM means LEFT JOIN sizes ON means.name <=> sizes.name AND means.part = sizes.part GROUP BY means.name
         """
     )
 
