@@ -13,6 +13,7 @@ from adlytics.session import new_work_dir
 from adlytics.tables import read_table
 
 ACTIONS = ["searches", "clicks", "orders", "pays"]
+POINTS_PER_TASK = 100_000  # k-means passes over the points hundreds of times, and each task reports back each time
 
 
 def visitor_segments(lines: DataFrame, k: int = 5, starts: int = 5) -> DataFrame:
@@ -33,10 +34,12 @@ def visitor_segments(lines: DataFrame, k: int = 5, starts: int = 5) -> DataFrame
     points = users.groupBy(*ACTIONS).agg(F.count(F.lit(1)).cast("double").alias("weight")) \
         .withColumn("features", array_to_vector(F.array(*(F.log1p(F.col(name)) for name in ACTIONS)))).persist()
     try:
-        if points.limit(k + 1).count() <= k:  # each of the few points is a segment
+        different = points.count()
+        if different <= k:  # each of the few points is a segment
             number = F.row_number().over(Window.orderBy(*ACTIONS)) - 1
             return users.join(points.limit(k).select(*ACTIONS, number.alias("segment")), ACTIONS).select("user_id", *ACTIONS, "segment")
-        models = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=200, tol=0.0).fit(points) for seed in range(starts)]
+        packed = points.coalesce(different // POINTS_PER_TASK + 1)
+        models = [KMeans(k=k, seed=seed, weightCol="weight", maxIter=200, tol=0.0).fit(packed) for seed in range(starts)]
         best = min(models, key=lambda model: model.summary.trainingCost)
         segments = new_work_dir(spark, "segments")
         best.transform(points).select(*ACTIONS, F.col("prediction").alias("segment")).write.parquet(segments)

@@ -34,3 +34,10 @@ def test_few_users_and_no_lines(spark):
     found = {r.user_id: (r.clicks, r.segment) for r in segments.visitor_segments(lines).collect()}
     assert {u: c for u, (c, _) in found.items()} == {"a": 2, "b": 1} and found["a"][1] != found["b"][1]
     assert segments.visitor_segments(lines.limit(0)).count() == 0
+
+
+def test_few_points_are_one_task(spark, medium, monkeypatch):
+    fit, found = segments.KMeans.fit, []
+    monkeypatch.setattr(segments.KMeans, "fit", lambda self, points: found.append(points.rdd.getNumPartitions()) or fit(self, points))
+    segments.visitor_segments_job(spark, medium)
+    assert set(found) == {1}
