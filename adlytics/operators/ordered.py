@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def last_value_before(df: DataFrame, keys: list[str], stretch: str, order: list[str], value: str, out: str) -> DataFrame:
+def last_value_before(df: DataFrame, keys: list[str], stretch: str, order: list[str], value: str, out: str, once: bool = False) -> DataFrame:
     """Adds ``out``: the last non-NULL ``value`` of the same key on a row before this one in ``order``.
 
     ``stretch`` is a column that never falls when ``order`` rises; all rows that
     share it and the keys are sorted in one task.  Keys and ``stretch`` must not
     be NULL.  Rows that are equal in ``order`` come one after the other in no
-    particular order.
+    particular order; with ``once``, only one of them is kept.
     """
     parts = [*keys, stretch]
-    dealt = df.repartition(*parts)
-    before = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = dealt.withColumn(out, F.last(value, ignorenulls=True).over(before))
+    before = Window.partitionBy(*parts).orderBy(*order)
+    within = df.repartition(*parts).withColumn(out, F.last(value, ignorenulls=True).over(before.rowsBetween(Window.unboundedPreceding, -1)))
+    if once:
+        within = within.withColumn("_same", F.lag(F.struct(*order)).over(before).eqNullSafe(F.struct(*order))).where(~F.col("_same")).drop("_same")
     # One row for each stretch; the last one before it may be several stretches back.
-    ends = dealt.groupBy(*parts).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("_end"))
+    # Rows without a value only show that their stretch exists, so they are dealt without their place.
+    place = F.when(F.col(value).isNotNull(), F.struct(*order)).alias("_place")
+    ends = df.select(*parts, place, value).repartition(*parts).groupBy(*parts).agg(F.max_by(value, "_place").alias("_end"))
     earlier = Window.partitionBy(*keys).orderBy(stretch).rowsBetween(Window.unboundedPreceding, -1)
     carried = ends.withColumn("_carried", F.last("_end", ignorenulls=True).over(earlier)).drop("_end")
     return within.join(carried, parts).withColumn(out, F.coalesce(out, "_carried")).select(*df.columns, out)

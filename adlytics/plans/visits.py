@@ -150,24 +150,34 @@ def search_success(lines: DataFrame) -> DataFrame:
     """Per searched keyword: how many searches led to a click or an order, and the category clicked most.
 
     A click or an order belongs to its session's last search before it.  Equal lines count once.
+    A search is known by its keyword and 96 bits of hashes of its line, as whole lines would be moved again and again.
     """
-    rows = visit_fields(lines.select("line").distinct(), "session_id", "time", "keyword", "click", "orders") \
-        .withColumn("hour", F.substring("time", 1, HOUR))
+    rows = visit_fields(lines, "session_id", "time", "keyword", "click", "orders")
     searched = F.col("keyword") != NO_LIST
-    rows = rows.withColumn("search", F.when(searched, F.struct("keyword", "line")))
-    after = last_value_before(rows, ["session_id"], "hour", ["time", "line"], "search", "of")
     clicked = ~searched & (F.col("click") != NO_CLICK)
     ordered = ~searched & ~clicked & (F.col("orders") != NO_LIST)
+    rows = rows.select(
+        "session_id", F.substring("time", 1, HOUR).alias("hour"), "time", "line",
+        F.when(searched, F.struct("keyword", F.xxhash64("line").alias("long_hash"), F.hash("line").alias("short_hash"))).alias("search"),
+        F.when(clicked, F.col("click")).alias("category"), ordered.alias("ordered"))
+    after = last_value_before(rows, ["session_id"], "hour", ["time", "line"], "search", "of", once=True) \
+        .withColumn("search", F.coalesce("search", "of")).where(F.col("search").isNotNull())
     # One row for each search and category; a search stands for itself, too.
-    events = after.select(F.when(searched, F.col("search")).otherwise(F.col("of")).alias("search"), F.when(clicked, F.col("click")).alias("category"), ordered.alias("ordered")) \
-        .where(F.col("search").isNotNull()).groupBy("search", "category").agg(F.count("category").alias("clicks"), F.max("ordered").alias("ordered"))
-    searches = events.groupBy("search").agg((F.sum("clicks") > 0).alias("clicked"), F.max("ordered").alias("ordered")) \
-        .groupBy(F.col("search.keyword").alias("keyword")).agg(
-            F.count(F.lit(1)).alias("searches"), F.count_if("clicked").alias("clicked"), F.count_if("ordered").alias("ordered"))
-    wanted = events.where(F.col("category").isNotNull()).groupBy(F.col("search.keyword").alias("keyword"), "category").agg(F.sum("clicks").alias("clicks")) \
-        .groupBy("keyword").agg(F.min(F.struct(-F.col("clicks"), "category")).getField("category").alias("top_category"))
-    return searches.join(wanted, "keyword", "left").select(
-        "keyword", "searches", "clicked", "ordered", (F.col("clicked") / F.col("searches")).alias("click_rate"), "top_category")
+    # Most of what follows a search is in one task already, so rows are combined there first.
+    events = after.groupBy("session_id", "hour", "search", "category").agg(F.count("category").alias("clicks"), F.max("ordered").alias("ordered")) \
+        .repartition("search").groupBy("search", "category").agg(F.sum("clicks").alias("clicks"), F.max("ordered").alias("ordered"))
+    # The first row of a search tells what the whole search led to.
+    search = Window.partitionBy("search")
+    first = F.row_number().over(search.orderBy("category")) == 1
+    told = events.select(
+        F.col("search.keyword").alias("keyword"), "category", "clicks", first.alias("first"),
+        (F.sum("clicks").over(search) > 0).alias("clicked"), F.max("ordered").over(search).alias("ordered"))
+    wanted = told.groupBy("keyword", "category").agg(
+        F.count_if("first").alias("searches"), F.count_if(F.col("first") & F.col("clicked")).alias("clicked"),
+        F.count_if(F.col("first") & F.col("ordered")).alias("ordered"), F.sum("clicks").alias("clicks"))
+    most = F.min(F.when(F.col("category").isNotNull(), F.struct(-F.col("clicks"), "category")))
+    return wanted.groupBy("keyword").agg(*(F.sum(c).alias(c) for c in ("searches", "clicked", "ordered")), most.getField("category").alias("top_category")) \
+        .select("keyword", "searches", "clicked", "ordered", (F.col("clicked") / F.col("searches")).alias("click_rate"), "top_category")
 
 
 def unpaid_orders(lines: DataFrame) -> DataFrame:

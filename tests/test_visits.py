@@ -69,3 +69,14 @@ def test_only_existing_dates_and_times_count(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(existing_time(F.col("t")).alias("t"), existing_date(F.substring("t", 1, 10)).alias("d")).collect()
     assert [r.t is not None for r in rows] == [True] + [False] * 6
     assert [r.d for r in rows][:4] == [dt.date(2024, 2, 29), None, dt.date(2024, 2, 29), None]
+
+
+def test_search_success_reads_the_log_twice_at_most(spark, medium):
+    plan = visits.search_success_job(spark, medium)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 2
+
+
+def test_one_of_equal_rows_is_kept(spark):
+    rows = spark.createDataFrame([("a", 0, 1, "x"), ("a", 0, 2, None), ("a", 0, 2, None), ("a", 1, 11, None)], "k string, part int, t int, v string")
+    found = last_value_before(rows, ["k"], "part", ["t"], "v", "before", once=True).collect()
+    assert sorted((r.t, r.before) for r in found) == [(1, None), (2, "x"), (11, "x")]
