@@ -53,10 +53,14 @@ def session_summary(lines: DataFrame) -> DataFrame:
     The first and the last line (by time, then by the whole line) are kept as
     minimum and maximum, which combine within each task; user and pages are cut
     out of them at the end.  Lines without an existing time are ignored.
+
+    Spark sorts the lines of a task to combine them, so they are first dealt to
+    tasks of even size, however large the files are.
     """
     rows = visit_fields(lines, "session_id", "time", "click", "orders", "pays").where(existing_time(F.col("time")).isNotNull())
     kind, place = _kind(F.col("click"), F.col("orders"), F.col("pays")), F.struct("time", "line")
-    found = rows.select("session_id", place.alias("place"), kind.alias("kind")).groupBy("session_id").agg(
+    dealt = rows.select("session_id", "time", "line", kind.alias("kind")).hint("rebalance", "session_id")
+    found = dealt.select("session_id", place.alias("place"), "kind").groupBy("session_id").agg(
         F.min("place").alias("first"), F.max("place").alias("last"), F.count(F.lit(1)).alias("actions"),
         *(F.count_if(F.col("kind") == k).alias(f"{k}s") for k in ("click", "order", "pay")),
     )

@@ -80,3 +80,8 @@ def test_one_of_equal_rows_is_kept(spark):
     rows = spark.createDataFrame([("a", 0, 1, "x"), ("a", 0, 2, None), ("a", 0, 2, None), ("a", 1, 11, None)], "k string, part int, t int, v string")
     found = last_value_before(rows, ["k"], "part", ["t"], "v", "before", once=True).collect()
     assert sorted((r.t, r.before) for r in found) == [(1, None), (2, "x"), (11, "x")]
+
+
+def test_session_lines_are_dealt_before_they_are_sorted(spark, medium):
+    plan = visits.session_summary_job(spark, medium)._jdf.queryExecution().optimizedPlan().toString()
+    assert "RebalancePartitions" in plan
