@@ -25,7 +25,8 @@ from adlytics.tables import read_table
 
 RARITY_BITS = 18  # words are counted in this many (as a power of 2) groups
 RAREST = 3  # words of a line that are looked at first
-SLOTS = 1 << 19  # of the table that tells which lines may be in a pair, 8 MB of numbers at most
+SLOTS = 1 << 21  # of the tables that tell which lines a small table may hold, 32 MB of numbers at most
+LEFT_OUT = 4  # of a line's first words, at most so many are left out of its maps
 
 
 def word_set(line: Column) -> Column:
@@ -40,7 +41,7 @@ def _group(word: Column) -> Column:
 def _rarity(docs: DataFrame) -> Column:
     """For each group of words, a number that grows with how often the texts of ``docs`` hold one of them.
 
-    The array has a fixed size, whatever the number of words.
+    The numbers are multiples of 2^33, so a word's 32-bit hash can be added to them.  The array has a fixed size, whatever the number of words.
     """
     words = docs.select(F.explode(F.split(F.translate("text", "\n", " "), " ")).alias("w"))
     counts = (
@@ -49,7 +50,7 @@ def _rarity(docs: DataFrame) -> Column:
     )
     table = [0] * (1 << RARITY_BITS)
     for group, level in counts.collect():
-        table[group] = level
+        table[group] = level << 33
     return F.split(F.lit(",".join(map(str, table))), ",").cast("array<bigint>")  # a constant: Spark evaluates it once
 
 
@@ -58,6 +59,15 @@ def _bitmap(flips: Callable[[Column], Column]) -> Column:
     return F.aggregate("words", F.lit(0).cast("bigint"), lambda found, w: found.bitwiseXOR(F.call_function("shiftleft", flips(w), w)))
 
 
+def _shorter_maps(column: str, flips: Callable[[Column], Column]) -> Column:
+    """A map made by ``_bitmap``, then the same without the first of ``first_words``, the first two and so on, up to LEFT_OUT."""
+    maps = [F.col(column)]
+    for k in range(LEFT_OUT):
+        word = F.get("first_words", F.lit(k))
+        maps.append(maps[-1].bitwiseXOR(F.call_function("shiftleft", flips(word), word.bitwiseAND(63).cast("int"))))
+    return F.array(*maps)
+
+
 def _needed(size: Column, percent: int) -> Column:
     """The smallest overlap with which a set of this size can reach the similarity."""
     return F.ceil(size * percent / 100)
@@ -66,7 +76,16 @@ def _needed(size: Column, percent: int) -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """One row a line, with its document's hash but not its text; equal lines have the same ``id``."""
     cut = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("lines"))
-    return cut.select("doc_id", "text_hash", F.posexplode("lines").alias("line_no", "line")).withColumn("id", F.xxhash64("line"))
+    return cut.select("doc_id", "text_hash", F.size("lines").alias("n_lines"), F.posexplode("lines").alias("line_no", "line")).withColumn("id", F.xxhash64("line"))
+
+
+def _may_hold(lines: DataFrame, table: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Lines whose ``id`` may be in a small table (``left_semi``), or the others (``left_anti``), without a shuffle.
+
+    Every task gets a table of fixed size at most; a join must drop what it lets through.
+    """
+    slot = F.pmod("id", F.lit(SLOTS)).alias("slot")
+    return lines.withColumn("slot", slot).join(F.broadcast(table.select(slot).distinct()), "slot", how).drop("slot")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:
@@ -83,43 +102,35 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
     place = F.struct("doc_id", "line_no", "text_hash")
     levels = _rarity(docs)
     # A word's hash below its level: the order of the numbers is that of rarity.
-    by_rarity = F.sort_array(F.transform("words", lambda w: F.shiftleft(F.get(levels, _group(w)), 32) + w.cast("bigint").bitwiseAND(0xFFFFFFFF)))
+    by_rarity = F.sort_array(F.transform("words", lambda w: F.get(levels, _group(w)) + w))
     size = F.size("words")
     # Two maps that together are one of 128 bits: two sets differ in at least as many words as those maps in bits.
-    whole = _bitmap(lambda w: F.lit(1).cast("bigint"))
-    half = _bitmap(lambda w: F.shiftright(w, 6).bitwiseAND(1).cast("bigint"))
+    flips = {"whole": lambda w: F.lit(1).cast("bigint"), "half": lambda w: F.shiftright(w, 6).bitwiseAND(1).cast("bigint")}
     ready = stored(
         _lines(docs).select("id", place.alias("place"), word_set(F.col("line")).alias("words"))
-        .select("id", "place", size.cast("int").alias("size"), whole.alias("whole"), half.alias("half"),
+        .select("id", "place", size.cast("int").alias("size"), *(_bitmap(f).alias(c) for c, f in flips.items()),
                 F.slice(by_rarity, F.lit(1), (size - _needed(size, percent) + 1).cast("int")).alias("first_words"))
-        .groupBy("id").agg(F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("size", "whole", "half", "first_words")))
+        .groupBy("id").agg(F.min("place").alias("place"), (F.count(F.lit(1)) > 1).alias("several"), *(F.first(c).alias(c) for c in ("size", "whole", "half", "first_words")))
         .where(F.col("size") >= min_words),  # here, as Spark would build the sets twice if this came first
         "lines",
     )
 
-    def entries(lines: DataFrame) -> DataFrame:
-        """One row for each of a line's first words."""
-        return lines.select("place.doc_id", "place.line_no", *(c for c in lines.columns if c not in ("place", "first_words")), F.posexplode("first_words").alias("at", "word"))
-
-    def close(size_a: Column, size_b: Column, at_a: Column, at_b: Column) -> Column:
+    def close(size_a: Column, size_b: Column, at_a: Column, at_b: Column, left_out: Column | int = 0) -> Column:
         """Whether sizes, the places of the shared word and the bitmaps allow the similarity.
 
         It needs an overlap of ``percent / (100 + percent)`` of both sizes together;
         there is no division, as this runs for every two lines that share a word.
+        ``left_out`` counts words that only one of the lines has and that the maps leave out.
         """
         total = size_a + size_b
         whole, half = (F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}")) for c in ("whole", "half"))
-        differ = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))
+        differ = F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)) + left_out
         return (F.least(size_a - at_a, size_b - at_b) * (100 + percent) >= total * percent) & ((total - differ) * (100 + percent) >= 2 * percent * total)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The later line of each pair that matches on all words."""
         pairs = stored(pairs.distinct(), "line-pairs")
-        # Few lines are in a pair.  A table of fixed size, which every task gets,
-        # keeps most others out of the shuffle; the joins drop what it lets through.
-        slot = F.pmod("id", F.lit(SLOTS))
-        likely = pairs.select(F.explode(F.array("x", "y")).alias("id")).select(slot.alias("slot")).distinct()
-        full = _lines(docs).withColumn("slot", slot).join(F.broadcast(likely), "slot", "left_semi") \
+        full = _may_hold(_lines(docs), pairs.select(F.explode(F.array("x", "y")).alias("id"))) \
             .select("id", F.struct("doc_id", "line_no", "id").alias("place"), word_set(F.col("line")).alias("words")) \
             .groupBy("id").agg(F.min("place").alias("place"), F.first("words").alias("words"))
         common = F.size(F.array_intersect("a.words", "b.words"))
@@ -130,7 +141,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
     # First each line is compared with the earliest ones that share one of its rarest
     # words; that settles nearly all of a large group of similar lines in linear work.
     in_order = Window.partitionBy("word").orderBy("doc_id", "line_no", "id")
-    rarest = entries(ready.withColumn("first_words", F.slice("first_words", 1, RAREST)))
+    rarest = ready.select("place.doc_id", "place.line_no", "id", "size", "whole", "half", F.posexplode(F.slice("first_words", 1, RAREST)).alias("at", "word"))
     line = F.struct("id", "size", "whole", "half", "at")
     first = rarest.select(line.alias("b"), F.first(line).over(in_order).alias("a")).where("a.id != b.id") \
         .where(close(*(F.col(c) for c in ("a.size", "b.size", "a.at", "b.at"))))
@@ -138,26 +149,38 @@ def repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> Da
 
     # The others are compared with all lines of earlier documents and of their own.  Both sides of the join
     # are the same rows, dealt once, with size, place and whether the line is settled in one number.
-    settled = ready.join(later.withColumn("settled", F.lit(1)), "id", "left")
+    # Two lines need to meet only at the first word they share.  All words before it differ, so
+    # they are counted and left out of the maps; that drops most meetings at later words.
+    settled = _may_hold(ready, later, "left_anti").withColumn("settled", F.lit(0)) \
+        .unionByName(_may_hold(ready, later).join(later.withColumn("settled", F.lit(1)), "id", "left"))
     about = F.shiftleft(F.col("size").cast("bigint"), 32) + F.col("at") * 2 + F.coalesce("settled", F.lit(0))
-    dealt = entries(settled).select(F.col("word").bitwiseAND(0xFFFFFFFF).alias("word"), "id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "whole", "half", about.alias("about")) \
+    dealt = settled.select("id", "place", "size", "settled", "first_words", *(_shorter_maps(c, f).alias(c) for c, f in flips.items())) \
+        .select("*", F.posexplode("first_words").alias("at", "word")) \
+        .select(F.col("word").bitwiseAND(0xFFFFFFFF).alias("word"), "id", F.coalesce("place.doc_id", F.lit(-(1 << 63))).alias("doc_id"),
+                *(F.get(c, F.least("at", F.lit(LEFT_OUT))).alias(c) for c in flips), about.alias("about")) \
         .repartition("word")
     sizes = [F.shiftright(f"{side}.about", 32) for side in "ab"]
     places = [F.shiftright(F.col(f"{side}.about").bitwiseAND(0xFFFFFFFF), 1) for side in "ab"]
+    left_out = F.least(places[0], F.lit(LEFT_OUT)) + F.least(places[1], F.lit(LEFT_OUT))
     is_open = (F.col("b.about") + F.col("a.about") * 0).bitwiseAND(1) == 0  # names both sides, so that the rows are dealt with no filter
     pairs = dealt.alias("a").join(dealt.alias("b"), "word") \
-        .where((F.col("a.doc_id") <= F.col("b.doc_id")) & close(*sizes, *places) & is_open & (F.col("a.id") != F.col("b.id")))
+        .where((F.col("a.doc_id") <= F.col("b.doc_id")) & close(*sizes, *places, left_out) & is_open & (F.col("a.id") != F.col("b.id")))
     more = stored(confirmed(pairs.select(F.least("a.id", "b.id").alias("x"), F.greatest("a.id", "b.id").alias("y"))), "line-matches")
 
+    # Lines that occur once and match nothing stay, so only the others are looked up.
     matched = later.unionByName(more).distinct().withColumn("matched", F.lit(True))
-    firsts = ready.select("id", "place").join(matched, "id", "left")
-    repeated = F.coalesce(F.col("matched") | (place != F.col("place")), F.lit(False))
-    return (
-        _lines(docs).select("id", "doc_id", "text_hash", "line_no").join(firsts, "id", "left")
-        .select("doc_id", "text_hash", F.struct("line_no", F.when(F.col("place").isNotNull(), repeated).otherwise(False).alias("repeated")).alias("line"))
-        .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line")).alias("lines"), F.max("line.repeated").alias("any"))
-        .where("any").select("doc_id", "text_hash", F.col("lines.repeated").alias("repeated"))
+    firsts = stored(ready.where("several").select("id", F.col("place").alias("first")).join(matched, "id", "full"), "line-firsts")
+    gone = (
+        _may_hold(_lines(docs), firsts).select("id", "doc_id", "text_hash", "line_no", "n_lines").join(firsts, "id")
+        .where(F.col("matched").isNotNull() | (place != F.col("first")))
+        .groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("gone"), F.first("n_lines").alias("n_lines"))
+    )
+    kept = F.array_except(F.sequence(F.lit(0), F.col("n_lines") - 1), "gone")
+    marks = F.concat(
+        F.transform(kept, lambda i: F.struct(i.alias("line_no"), F.lit(False).alias("repeated"))),
+        F.transform("gone", lambda i: F.struct(i.alias("line_no"), F.lit(True).alias("repeated"))),
     )
+    return gone.select("doc_id", "text_hash", F.sort_array(marks)["repeated"].alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, percent: int = 80, min_words: int = 1) -> DataFrame:

@@ -37,6 +37,21 @@ def test_removes_what_comparing_all_lines_removes(spark):
     assert all(r.words == "kept" for r in rows)
 
 
+def test_long_lines_about_as_similar_as_needed(spark):
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(90)]
+    docs = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(90), rng.randint(3, 9)):
+            words[at] = f"v{rng.randint(0, 300)}"
+        docs.append((i, " ".join(words[: rng.randint(80, 90)])))
+    frame = spark.createDataFrame(docs, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in drop_repeated_lines(frame).collect()}
+    assert found == brute(docs, 80, 1)
+    assert 1 < sum(text != "" for text in found.values()) < 150
+
+
 def test_odd_rows_and_no_rows(spark):
     line = "one two three four five six"
     docs = spark.createDataFrame([(1, None), (2, ""), (3, line), (3, line), (4, f"{line}\n{line}\n\nend"), (5, "x " * 50_000)], "doc_id bigint, text string")
